@@ -8,10 +8,21 @@ folders, stream checkpoints) write under the session's shared work folder
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
+from roomreel.plans import catalog as cat
+from roomreel.plans import dorm_load as dl
+from roomreel.plans import dorm_reports as dr
+from roomreel.plans import rental_activity as ra
 from roomreel.plans import rental_reports as rr
-from roomreel.sources.tables import RentalTables
+from roomreel.plans import revenue as rv
+from roomreel.plans.dorm_load import DormStore, load_runs
+from roomreel.plans.export import export_reports, label_reports
+from roomreel.session import fresh_dir
+from roomreel.sources.dorm_docs import element_violations, parse_elements
+from roomreel.sources.tables import RentalTables, read_table
 
 
 # Film-rental reports -------------------------------------------------------------------
@@ -50,3 +61,269 @@ def top_category_by_city_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     t = RentalTables(spark, data_dir)
     return rr.top_category_by_city_hours(t.city, t.address, t.customer, t.rental, t.inventory,
                                          t.film_category, t.category)
+
+
+def rental_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the seven rental reports as one batch and export them as labelled JSON records."""
+    reports = [films_per_category(spark, data_dir), most_rented_actors(spark, data_dir),
+               top_revenue_category(spark, data_dir), films_not_in_inventory(spark, data_dir),
+               top_actors_in_category(spark, data_dir), customer_activity_by_city(spark, data_dir),
+               top_category_by_city_hours(spark, data_dir)]
+    return export_reports(spark, label_reports(reports), fresh_dir(spark, "rental-export"))
+
+
+# Dorm jobs -------------------------------------------------------------------------------
+
+# The fixed instant the dorm reports measure ages on, and the birthday range report's bounds.
+REPORT_AS_OF = dt.datetime(2025, 2, 28)
+BIRTHDAY_RANGE = (dt.date(2000, 1, 1), dt.date(2000, 12, 31))
+
+_LOADED: dict[tuple[str, str], DormStore] = {}
+
+
+def _dorm_docs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "dorm_docs")
+
+
+def loaded_dorm_store(spark: SparkSession, data_dir: str) -> DormStore:
+    """A store holding every run of ``data_dir``'s dorm_docs, loaded once per application."""
+    key = (spark.sparkContext.applicationId, data_dir)
+    if key not in _LOADED:
+        store = DormStore(fresh_dir(spark, "dorm-store"))
+        load_runs(spark, _dorm_docs(spark, data_dir), store)
+        _LOADED[key] = store
+    return _LOADED[key]
+
+
+def _stored(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    store = loaded_dorm_store(spark, data_dir)
+    return dl.stored_rooms(spark, store), dl.stored_students(spark, store)
+
+
+def dorm_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every run from empty tables; one row per run with what it inserted."""
+    store = DormStore(fresh_dir(spark, "dorm-store"))
+    decisions = load_runs(spark, _dorm_docs(spark, data_dir), store)
+    _LOADED[(spark.sparkContext.applicationId, data_dir)] = store
+    return decisions
+
+
+def dorm_rooms_stored(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stored(spark, data_dir)[0]
+
+
+def dorm_students_stored(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stored(spark, data_dir)[1]
+
+
+def dorm_doc_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return element_violations(parse_elements(_dorm_docs(spark, data_dir)))
+
+
+def room_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dr.room_occupancy(*_stored(spark, data_dir))
+
+
+def youngest_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dr.youngest_rooms(_stored(spark, data_dir)[1], REPORT_AS_OF)
+
+
+def widest_age_gap_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dr.widest_age_gap_rooms(_stored(spark, data_dir)[1])
+
+
+def mixed_sex_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dr.mixed_sex_rooms(_stored(spark, data_dir)[1])
+
+
+def student_ages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dr.student_ages(_stored(spark, data_dir)[1], REPORT_AS_OF)
+
+
+def room_age_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dr.room_age_profile(_stored(spark, data_dir)[1], REPORT_AS_OF)
+
+
+def empty_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dr.empty_rooms(*_stored(spark, data_dir))
+
+
+def age_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dr.age_histogram(_stored(spark, data_dir)[1], REPORT_AS_OF)
+
+
+def students_layout_by_room(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The students table as rewritten bucketed by room after the load."""
+    return dl.students_by_room(spark, loaded_dorm_store(spark, data_dir))
+
+
+def students_birthday_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Students born in 2000, read from the birthday-ordered layout."""
+    store = loaded_dorm_store(spark, data_dir)
+    return dr.birthday_range(dl.students_by_birthday(spark, store), *BIRTHDAY_RANGE)
+
+
+def dorm_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every run, run the four dorm reports on one load and one as_of, export them."""
+    store = DormStore(fresh_dir(spark, "dorm-store"))
+    load_runs(spark, _dorm_docs(spark, data_dir), store)
+    rooms, students = dl.stored_rooms(spark, store), dl.stored_students(spark, store)
+    reports = [dr.room_occupancy(rooms, students),
+               dr.youngest_rooms(students, REPORT_AS_OF),
+               dr.widest_age_gap_rooms(students),
+               dr.mixed_sex_rooms(students)]
+    return export_reports(spark, label_reports(reports), fresh_dir(spark, "dorm-export"))
+
+
+# Revenue, activity and catalogue reports -------------------------------------------------
+
+# Fixed instants the open/overdue reports measure against, and the snapshot instant.
+RENTAL_AS_OF = dt.datetime(2025, 2, 28)
+SNAPSHOT_AT = dt.datetime(2024, 6, 30, 12, 0)
+
+
+def revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rv.revenue_by_month(RentalTables(spark, data_dir).payment)
+
+
+def revenue_by_category_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RentalTables(spark, data_dir)
+    return rv.revenue_by_category_month(t.payment, t.rental, t.inventory, t.film_category, t.category)
+
+
+def revenue_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RentalTables(spark, data_dir)
+    return rv.revenue_by_city(t.payment, t.customer, t.address, t.city)
+
+
+def actor_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RentalTables(spark, data_dir)
+    return rv.actor_revenue(t.payment, t.rental, t.inventory, t.film_actor)
+
+
+def rolling_7day_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rv.rolling_7day_revenue(RentalTables(spark, data_dir).payment)
+
+
+def revenue_rollup_by_store_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RentalTables(spark, data_dir)
+    return rv.revenue_rollup_by_store_month(t.payment, t.rental, t.inventory)
+
+
+def payment_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the de-duplicated payment table and return it as read back."""
+    out = fresh_dir(spark, "payment-dedup")
+    rv.payment_dedup(RentalTables(spark, data_dir).payment).write.mode("overwrite").parquet(out)
+    return spark.read.schema(RentalTables(spark, data_dir).payment.schema).parquet(out)
+
+
+def duplicate_payment_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rv.duplicate_payment_rows(RentalTables(spark, data_dir).payment)
+
+
+def multiply_paid_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rv.multiply_paid_rentals(RentalTables(spark, data_dir).payment)
+
+
+def rentals_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ra.rentals_per_day(RentalTables(spark, data_dir).rental)
+
+
+def open_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ra.open_rentals(RentalTables(spark, data_dir).rental, RENTAL_AS_OF)
+
+
+def overdue_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RentalTables(spark, data_dir)
+    return ra.overdue_rentals(t.rental, t.inventory, t.film, RENTAL_AS_OF)
+
+
+def unpaid_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RentalTables(spark, data_dir)
+    return ra.unpaid_rentals(t.rental, t.payment)
+
+
+def negative_duration_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ra.negative_duration_rentals(RentalTables(spark, data_dir).rental)
+
+
+def customers_without_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RentalTables(spark, data_dir)
+    return ra.customers_without_rentals(t.customer, t.rental)
+
+
+def inactive_customer_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RentalTables(spark, data_dir)
+    return ra.inactive_customer_rentals(t.customer, t.rental)
+
+
+def customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RentalTables(spark, data_dir)
+    return ra.customer_summary(t.customer, t.rental, t.payment)
+
+
+def copies_out_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RentalTables(spark, data_dir)
+    return ra.copies_out_at(t.rental, t.inventory, SNAPSHOT_AT)
+
+
+def peak_concurrent_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RentalTables(spark, data_dir)
+    return ra.peak_concurrent_rentals(t.rental, t.inventory)
+
+
+def customer_rental_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ra.customer_rental_gaps(RentalTables(spark, data_dir).rental)
+
+
+def monthly_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ra.monthly_cohort_retention(RentalTables(spark, data_dir).rental)
+
+
+def film_copy_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RentalTables(spark, data_dir)
+    return cat.film_copy_counts(t.film, t.inventory)
+
+
+def films_never_rented(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RentalTables(spark, data_dir)
+    return cat.films_never_rented(t.film, t.inventory, t.rental)
+
+
+def title_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cat.title_duplicates(RentalTables(spark, data_dir).film)
+
+
+def top_films_by_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RentalTables(spark, data_dir)
+    return cat.top_films_by_rentals(t.film, t.inventory, t.rental)
+
+
+def top_films_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RentalTables(spark, data_dir)
+    return cat.top_films_per_category(t.category, t.film_category, t.film, t.inventory, t.rental)
+
+
+def film_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RentalTables(spark, data_dir)
+    return cat.film_utilization(t.inventory, t.rental)
+
+
+def city_pattern_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cat.city_pattern_groups(RentalTables(spark, data_dir).city)
+
+
+def rental_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cat.rental_hours(RentalTables(spark, data_dir).rental)
+
+
+def category_hours_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RentalTables(spark, data_dir)
+    return cat.category_hours_by_city(t.city, t.address, t.customer, t.rental, t.inventory,
+                                      t.film_category, t.category)
+
+
+def top_category_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RentalTables(spark, data_dir)
+    return cat.top_category_per_city(t.city, t.address, t.customer, t.rental, t.inventory,
+                                     t.film_category, t.category)
