@@ -12,7 +12,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roomreel.plans import approx as apx
 from roomreel.plans import catalog as cat
+from roomreel.plans import costars as cs
 from roomreel.plans import dorm_load as dl
 from roomreel.plans import dorm_reports as dr
 from roomreel.plans import rental_activity as ra
@@ -20,6 +22,7 @@ from roomreel.plans import rental_reports as rr
 from roomreel.plans import revenue as rv
 from roomreel.plans.dorm_load import DormStore, load_runs
 from roomreel.plans.export import export_reports, label_reports
+from roomreel.plans.integrity import integrity_report
 from roomreel.session import fresh_dir
 from roomreel.sources.dorm_docs import element_violations, parse_elements
 from roomreel.sources.tables import RentalTables, read_table
@@ -327,3 +330,37 @@ def top_category_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
     t = RentalTables(spark, data_dir)
     return cat.top_category_per_city(t.city, t.address, t.customer, t.rental, t.inventory,
                                      t.film_category, t.category)
+
+
+def rental_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count key and reference violations; violating rows go to a quarantine folder."""
+    return integrity_report(spark, RentalTables(spark, data_dir), fresh_dir(spark, "rental-quarantine"))
+
+
+# Sketches and graphs ------------------------------------------------------------------------
+
+def distinct_renters_per_film_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RentalTables(spark, data_dir)
+    return apx.distinct_renters_per_film(t.rental, t.inventory)
+
+
+def daily_distinct_customers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return apx.daily_distinct_customers(RentalTables(spark, data_dir).rental)
+
+
+def rental_hours_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RentalTables(spark, data_dir)
+    return apx.rental_hours_quantiles(t.rental, t.inventory, t.film_category, t.category)
+
+
+def actor_costar_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cs.actor_costar_pairs(RentalTables(spark, data_dir).film_actor)
+
+
+def actor_separation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cs.actor_separation(spark, RentalTables(spark, data_dir).film_actor, source=1)
+
+
+def actor_costar_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RentalTables(spark, data_dir)
+    return cs.actor_costar_components(spark, t.actor, t.film_actor)
