@@ -25,7 +25,8 @@ from roomreel.plans.export import export_reports, label_reports
 from roomreel.plans.integrity import integrity_report
 from roomreel.session import fresh_dir
 from roomreel.sources.dorm_docs import element_violations, parse_elements
-from roomreel.sources.tables import RentalTables, read_table
+from roomreel.sources.tables import RentalTables, read_table, table_path
+from roomreel.streaming import jobs as sj
 
 
 # Film-rental reports -------------------------------------------------------------------
@@ -364,3 +365,28 @@ def actor_separation(spark: SparkSession, data_dir: str) -> DataFrame:
 def actor_costar_components(spark: SparkSession, data_dir: str) -> DataFrame:
     t = RentalTables(spark, data_dir)
     return cs.actor_costar_components(spark, t.actor, t.film_actor)
+
+
+# Streaming -------------------------------------------------------------------------------
+
+def rental_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly rental counts from rental read as a stream."""
+    root = fresh_dir(spark, "rental-counts-stream")
+    return sj.hourly_rental_counts(spark, table_path(data_dir, "rental"), f"{root}/table",
+                                   f"{root}/checkpoint")
+
+
+def revenue_by_category_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue per category name from payment read as a stream."""
+    t = RentalTables(spark, data_dir)
+    root = fresh_dir(spark, "category-revenue-stream")
+    return sj.daily_category_revenue(spark, table_path(data_dir, "payment"), t.rental, t.inventory,
+                                     t.film_category, t.category, f"{root}/table",
+                                     f"{root}/checkpoint")
+
+
+def dorm_load_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored students after loading dorm_docs read as a stream, in landing order."""
+    root = fresh_dir(spark, "dorm-stream")
+    return sj.continuous_dorm_load(spark, table_path(data_dir, "dorm_docs"),
+                                   DormStore(f"{root}/store"), f"{root}/checkpoint")
