@@ -390,3 +390,13 @@ def dorm_load_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     root = fresh_dir(spark, "dorm-stream")
     return sj.continuous_dorm_load(spark, table_path(data_dir, "dorm_docs"),
                                    DormStore(f"{root}/store"), f"{root}/checkpoint")
+
+
+def customer_churn_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every rental customer's likelihood of being inactive."""
+    from roomreel.plans.churn import customer_churn_score as score
+    from roomreel.session import work_dir
+
+    work_dir(spark)
+    t = RentalTables(spark, data_dir)
+    return score(t.customer, t.rental, t.payment, RENTAL_AS_OF)

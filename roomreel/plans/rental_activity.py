@@ -264,3 +264,9 @@ SELECT c.cohort_month, CAST(date_diff('month', c.cohort_month, a.month) AS INTEG
        CAST(COUNT(*) AS BIGINT) AS customers
 FROM a JOIN c USING (customer_id) GROUP BY 1, 2
 """
+
+
+HOURLY_RENTAL_COUNTS_SQL = """
+SELECT date_trunc('hour', rental_date) AS window_start, CAST(COUNT(*) AS BIGINT) AS rentals
+FROM rental GROUP BY 1
+"""

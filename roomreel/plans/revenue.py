@@ -176,3 +176,13 @@ SELECT rental_id, CAST(COUNT(DISTINCT payment_id) AS BIGINT) AS payments, CAST(S
 FROM (SELECT DISTINCT * FROM payment WHERE rental_id IS NOT NULL)
 GROUP BY 1 HAVING COUNT(DISTINCT payment_id) >= 2
 """
+
+
+DAILY_CATEGORY_REVENUE_SQL = """
+SELECT CAST(p.payment_date AS DATE) AS day, c.name AS category_name, CAST(SUM(p.amount) AS DECIMAL(22,2)) AS revenue
+FROM payment p JOIN rental r ON p.rental_id = r.rental_id
+JOIN inventory i ON r.inventory_id = i.inventory_id
+JOIN film_category fc ON i.film_id = fc.film_id
+JOIN category c ON fc.category_id = c.category_id
+GROUP BY 1, 2
+"""
