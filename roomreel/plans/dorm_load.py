@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from roomreel.operators.ranking import first_by
+from roomreel.session import stage
 from roomreel.schemas import ROOMS, STUDENTS
 from roomreel.sources.dorm_docs import ROOMS as ROOMS_KIND
 from roomreel.sources.dorm_docs import STUDENTS as STUDENTS_KIND
@@ -113,38 +114,46 @@ def decide_runs(spark: SparkSession, elements: DataFrame, prior_room_ids: DataFr
 
     Returns DataFrames: ``runs`` (run_id, run_at, landed_at, ord, accepted, rules),
     ``rooms`` and ``students`` (new rows to insert, with the inserting run_id) and
-    ``quarantine`` (offending elements of rejected runs with their rule).
+    ``quarantine`` (offending elements of rejected runs with their rule).  Intermediates
+    that several steps reuse are staged as tables in the work folder, which cuts their
+    lineage (a lost executor does not recompute the parse) and keeps each plan small.
     """
-    elements = elements.checkpoint()
+    elements = stage(spark, elements, "dorm-elements")
     runs = _runs_of(elements, by_landing)
     rule_rows = elements.select("run_id", "kind", "pos", "doc", F.explode("rules").alias("rule"))
     run_rules = rule_rows.groupBy("run_id").agg(F.array_sort(F.collect_set("rule")).alias("rules"))
-    clean = runs.join(run_rules, "run_id", "left_anti").select("run_id", "ord").checkpoint()
+    clean = stage(spark, runs.join(run_rules, "run_id", "left_anti").select("run_id", "ord"),
+                  "dorm-clean-runs")
 
     with_ord = elements.join(clean, "run_id")
     rooms_in = with_ord.where(F.col("kind") == ROOMS_KIND).select("run_id", "ord", "pos", "id", "name")
     students_in = with_ord.where(F.col("kind") == STUDENTS_KIND).select(
         "run_id", "ord", "pos", "id", "name", "birthday", "room", "sex")
     # The element a run would insert for each student id: its lowest position.
-    first_in_run = first_by(students_in, ["run_id", "id"], ["pos"], ["ord", "room"])
+    first_in_run = stage(spark, first_by(students_in, ["run_id", "id"], ["pos"], ["ord", "room"]),
+                         "dorm-first-students")
 
     # Room checks that earlier runs decide: the room is not delivered by the same run and
     # neither the student nor the room was stored before this load.
     same_run_rooms = rooms_in.select("run_id", F.col("id").alias("room")).distinct()
-    needs = (first_in_run.where(F.col("room").isNotNull())
-             .join(same_run_rooms, ["run_id", "room"], "left_anti")
-             .join(prior_student_ids, "id", "left_anti")
-             .join(prior_room_ids.select(F.col("id").alias("room")), "room", "left_anti")
-             .select("run_id", "ord", F.col("id").alias("sid"), "room")).checkpoint()
+    needs = stage(spark, first_in_run.where(F.col("room").isNotNull())
+                  .join(same_run_rooms, ["run_id", "room"], "left_anti")
+                  .join(prior_student_ids, "id", "left_anti")
+                  .join(prior_room_ids.select(F.col("id").alias("room")), "room", "left_anti")
+                  .select("run_id", "ord", F.col("id").alias("sid"), "room"), "dorm-room-checks")
     # Only deliveries of the rooms and students named in those checks can change an outcome.
-    room_sources = (rooms_in.join(needs.select(F.col("room").alias("id")).distinct(), "id",
-                                  "left_semi").select("run_id", "ord", "id")).checkpoint()
-    student_sources = (first_in_run.join(needs.select(F.col("sid").alias("id")).distinct(), "id",
-                                         "left_semi").select("run_id", "ord", "id")).checkpoint()
-
+    room_sources = stage(spark, rooms_in.join(needs.select(F.col("room").alias("id")).distinct(),
+                                              "id", "left_semi").select("run_id", "ord", "id"),
+                         "dorm-room-sources")
+    student_sources = stage(spark, first_in_run.join(
+        needs.select(F.col("sid").alias("id")).distinct(), "id", "left_semi"
+    ).select("run_id", "ord", "id"), "dorm-student-sources")
+
+    # Each pass depends on the previous pass's accepted set; staging it as a table keeps
+    # that lineage from growing with the number of passes.
     accepted = clean
     size = accepted.count()
-    while True:
+    while not needs.isEmpty():
         first_room = (room_sources.join(accepted.select("run_id"), "run_id", "left_semi")
                       .groupBy(F.col("id").alias("room")).agg(F.min("ord").alias("room_ord")))
         first_student = (student_sources.join(accepted.select("run_id"), "run_id", "left_semi")
@@ -152,7 +161,8 @@ def decide_runs(spark: SparkSession, elements: DataFrame, prior_room_ids: DataFr
         failing = (needs.join(first_room, "room", "left").join(first_student, "sid", "left")
                    .where(~F.coalesce(F.col("room_ord") < F.col("ord"), F.lit(False))
                           & ~F.coalesce(F.col("sid_ord") < F.col("ord"), F.lit(False))))
-        narrowed = clean.join(failing.select("run_id"), "run_id", "left_anti").checkpoint()
+        narrowed = stage(spark, clean.join(failing.select("run_id"), "run_id", "left_anti"),
+                         "dorm-accepted")
         new_size = narrowed.count()
         accepted = narrowed
         if new_size == size:
@@ -203,8 +213,8 @@ def load_runs(spark: SparkSession, docs: DataFrame, store: DormStore,
     prior_students = stored_students(spark, store).select("id")
     d = decide_runs(spark, elements, prior_rooms, prior_students, by_landing)
 
-    new_rooms = d["rooms"].checkpoint()
-    new_students = d["students"].checkpoint()
+    new_rooms = stage(spark, d["rooms"], "dorm-new-rooms")
+    new_students = stage(spark, d["students"], "dorm-new-students")
     new_rooms.select(*ROOMS.fieldNames()).write.mode("append").parquet(store.rooms)
     new_students.select(*STUDENTS.fieldNames()).write.mode("append").parquet(store.students)
 
@@ -215,6 +225,7 @@ def load_runs(spark: SparkSession, docs: DataFrame, store: DormStore,
                          F.coalesce("rooms_added", F.lit(0)).cast("bigint").alias("rooms_added"),
                          F.coalesce("students_added", F.lit(0)).cast("bigint").alias("students_added"),
                          "rules"))
+    decisions = stage(spark, decisions, "dorm-decisions")
     (d["quarantine"].join(decisions.where(~F.col("accepted")).select("run_id"), "run_id", "left_semi")
      .write.mode("append").parquet(store.quarantine))
     decisions.write.mode("append").parquet(store.runs)

@@ -77,3 +77,15 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def stage(spark: SparkSession, df, purpose: str):
+    """Write ``df`` as a Parquet table in a fresh folder of the work folder and read it back.
+
+    Used for intermediates that later steps read several times: the plan is computed once,
+    the lineage is cut (a lost executor re-reads the table instead of recomputing it), and
+    adaptive execution sees the real size of the table when it plans joins on it.
+    """
+    path = fresh_dir(spark, purpose)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
