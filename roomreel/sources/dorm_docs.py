@@ -97,3 +97,25 @@ def parse_elements(docs: DataFrame) -> DataFrame:
 def element_violations(elements: DataFrame) -> DataFrame:
     """(run_id, kind, pos, rule): one row per element and rule it breaks."""
     return elements.select("run_id", "kind", "pos", F.explode("rules").alias("rule"))
+
+
+def elements_from_files(spark, path: str):
+    """Read landed JSON array files as one row per element: file, kind, pos, doc.
+
+    Each file is one whole-text record (a file is one task, so scale comes from many
+    files); ``from_json`` into ``array<string>`` keeps every element's raw JSON text, so
+    the element rules above see exactly what was received.  ``kind`` is ``rooms`` or
+    ``students`` from the file name; a file that is not a JSON array yields a single
+    element holding its whole text, which the rules then reject as not an object.
+    """
+    files = (spark.read.text(path, wholetext=True)
+             .select(F.col("_metadata.file_path").alias("file"), F.col("value")))
+    elements = F.from_json("value", "array<string>")
+    kind = F.when(F.col("file").endswith("rooms.json"), F.lit(ROOMS)).when(
+        F.col("file").endswith("students.json"), F.lit(STUDENTS))
+    parsed = files.select("file", kind.alias("kind"), "value", elements.alias("items"))
+    good = parsed.where(F.col("items").isNotNull()).select(
+        "file", "kind", F.posexplode("items").alias("pos", "doc"))
+    bad = parsed.where(F.col("items").isNull()).select(
+        "file", "kind", F.lit(0).alias("pos"), F.col("value").alias("doc"))
+    return good.unionByName(bad)
