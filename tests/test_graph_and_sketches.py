@@ -68,3 +68,34 @@ def test_quantiles_within_one_percent(spark, sf001):
     for name, (p50, p90) in exact.items():
         assert abs(got[name][0] - p50) <= 0.01 * abs(p50)
         assert abs(got[name][1] - p90) <= 0.01 * abs(p90)
+
+
+def _brute_pairs(pairs, k):
+    by_group = collections.defaultdict(set)
+    for n, g in pairs:
+        by_group[g].add(n)
+    count = collections.Counter()
+    for members in by_group.values():
+        ms = sorted(members)
+        for i in range(len(ms)):
+            for j in range(i + 1, len(ms)):
+                count[(ms[i], ms[j])] += 1
+    return {(a, b, c) for (a, b), c in count.items() if c >= k}
+
+
+def test_pairs_exact_with_large_casts(spark):
+    import random
+    from roomreel.operators.graph import shared_group_pairs
+    rnd = random.Random(5)
+    pairs = set()
+    for film in range(1, 40):
+        for actor in rnd.sample(range(1, 30), rnd.randint(0, 6)):
+            pairs.add((actor, film))
+    for film in (100, 101, 102, 103):          # large casts
+        for actor in range(1, 60):
+            if film == 100 or actor % (film - 99) == 0:
+                pairs.add((actor, film))
+    df = spark.createDataFrame(sorted(pairs), "actor_id bigint, film_id bigint")
+    for large in (3, 8, 1000):
+        got = {tuple(r) for r in shared_group_pairs(df, "actor_id", "film_id", 3, large).collect()}
+        assert got == _brute_pairs(pairs, 3), large
