@@ -400,3 +400,19 @@ def customer_churn_score(spark: SparkSession, data_dir: str) -> DataFrame:
     work_dir(spark)
     t = RentalTables(spark, data_dir)
     return score(t.customer, t.rental, t.payment, RENTAL_AS_OF)
+
+
+# Further reports --------------------------------------------------------------------------
+
+def staff_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rv.staff_revenue_by_month(RentalTables(spark, data_dir).payment)
+
+
+def rating_mix_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RentalTables(spark, data_dir)
+    return cat.rating_mix_by_city(t.city, t.address, t.customer, t.rental, t.inventory, t.film)
+
+
+def late_fees(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RentalTables(spark, data_dir)
+    return ra.late_fees(t.rental, t.inventory, t.film, RENTAL_AS_OF)

@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomreel.functions.temporal import as_of_column, elapsed_micros, hours_2dp, month_start, whole_days
+from roomreel.functions.temporal import (MICROS_PER_DAY, as_of_column, elapsed_micros, hours_2dp,
+                                        month_start, whole_days)
 from roomreel.operators.running import running_peak
 from roomreel.schemas import TOTAL
 
@@ -270,3 +271,33 @@ HOURLY_RENTAL_COUNTS_SQL = """
 SELECT date_trunc('hour', rental_date) AS window_start, CAST(COUNT(*) AS BIGINT) AS rentals
 FROM rental GROUP BY 1
 """
+
+
+def late_fees(rental: DataFrame, inventory: DataFrame, film: DataFrame,
+              as_of: AsOf = None) -> DataFrame:
+    """(rental_id, customer_id, returned, days_late, late_fee) for overdue rentals: every
+    started day past the due time is charged the film's rental_rate."""
+    now = as_of_column(as_of)
+    due = (rental.join(inventory.select("inventory_id", "film_id"), "inventory_id")
+           .join(film.select("film_id", "rental_duration", "rental_rate"), "film_id")
+           .withColumn("due_date", F.timestamp_add("DAY", F.col("rental_duration"),
+                                                   F.col("rental_date"))))
+    returned = F.col("return_date").isNotNull()
+    late_micros = elapsed_micros(F.col("due_date"), F.when(returned, F.col("return_date")).otherwise(now))
+    days = F.ceil(late_micros.cast("decimal(20,0)") / F.lit(MICROS_PER_DAY)).cast("bigint")
+    return (due.withColumn("late_micros", late_micros).where(F.col("late_micros") > 0)
+            .select("rental_id", "customer_id", returned.alias("returned"), days.alias("days_late"),
+                    (days * F.col("rental_rate")).cast(TOTAL).alias("late_fee")))
+
+
+LATE_FEES_SQL = """
+WITH d AS (
+  SELECT r.rental_id, r.customer_id, r.return_date, f.rental_rate,
+         epoch_us(COALESCE(r.return_date, TIMESTAMP '2025-02-28 00:00:00'))
+           - epoch_us(r.rental_date + f.rental_duration * INTERVAL 1 DAY) AS us
+  FROM rental r JOIN inventory i ON r.inventory_id = i.inventory_id JOIN film f ON i.film_id = f.film_id)
+SELECT rental_id, customer_id, return_date IS NOT NULL AS returned,
+       CAST(ceil(us / 86400000000.0) AS BIGINT) AS days_late,
+       CAST(CAST(ceil(us / 86400000000.0) AS BIGINT) * rental_rate AS DECIMAL(22,2)) AS late_fee
+FROM d WHERE us > 0
+"""

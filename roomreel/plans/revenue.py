@@ -186,3 +186,16 @@ JOIN film_category fc ON i.film_id = fc.film_id
 JOIN category c ON fc.category_id = c.category_id
 GROUP BY 1, 2
 """
+
+
+def staff_revenue_by_month(payment: DataFrame) -> DataFrame:
+    """(staff_id, month, payments, revenue): what each staff member took in per month."""
+    return (payment.groupBy("staff_id", month_start(F.col("payment_date")).alias("month"))
+            .agg(F.count(F.lit(1)).alias("payments"), F.sum("amount").cast(TOTAL).alias("revenue")))
+
+
+STAFF_REVENUE_BY_MONTH_SQL = """
+SELECT staff_id, CAST(date_trunc('month', payment_date) AS DATE) AS month, CAST(COUNT(*) AS BIGINT) AS payments,
+       CAST(SUM(amount) AS DECIMAL(22,2)) AS revenue
+FROM payment GROUP BY 1, 2
+"""

@@ -48,6 +48,9 @@ CASES = {
     "actor_costar_pairs": costars.ACTOR_COSTAR_PAIRS_SQL,
     "rental_counts_stream": rental_activity.HOURLY_RENTAL_COUNTS_SQL,
     "revenue_by_category_stream": revenue.DAILY_CATEGORY_REVENUE_SQL,
+    "staff_revenue_by_month": revenue.STAFF_REVENUE_BY_MONTH_SQL,
+    "rating_mix_by_city": catalog.RATING_MIX_BY_CITY_SQL,
+    "late_fees": rental_activity.LATE_FEES_SQL,
 }
 
 
