@@ -141,33 +141,9 @@ def decide_runs(spark: SparkSession, elements: DataFrame, prior_room_ids: DataFr
                   .join(prior_student_ids, "id", "left_anti")
                   .join(prior_room_ids.select(F.col("id").alias("room")), "room", "left_anti")
                   .select("run_id", "ord", F.col("id").alias("sid"), "room"), "dorm-room-checks")
-    # Only deliveries of the rooms and students named in those checks can change an outcome.
-    room_sources = stage(spark, rooms_in.join(needs.select(F.col("room").alias("id")).distinct(),
-                                              "id", "left_semi").select("run_id", "ord", "id"),
-                         "dorm-room-sources")
-    student_sources = stage(spark, first_in_run.join(
-        needs.select(F.col("sid").alias("id")).distinct(), "id", "left_semi"
-    ).select("run_id", "ord", "id"), "dorm-student-sources")
-
-    # Each pass depends on the previous pass's accepted set; staging it as a table keeps
-    # that lineage from growing with the number of passes.
     accepted = clean
-    size = accepted.count()
-    while not needs.isEmpty():
-        first_room = (room_sources.join(accepted.select("run_id"), "run_id", "left_semi")
-                      .groupBy(F.col("id").alias("room")).agg(F.min("ord").alias("room_ord")))
-        first_student = (student_sources.join(accepted.select("run_id"), "run_id", "left_semi")
-                         .groupBy(F.col("id").alias("sid")).agg(F.min("ord").alias("sid_ord")))
-        failing = (needs.join(first_room, "room", "left").join(first_student, "sid", "left")
-                   .where(~F.coalesce(F.col("room_ord") < F.col("ord"), F.lit(False))
-                          & ~F.coalesce(F.col("sid_ord") < F.col("ord"), F.lit(False))))
-        narrowed = stage(spark, clean.join(failing.select("run_id"), "run_id", "left_anti"),
-                         "dorm-accepted")
-        new_size = narrowed.count()
-        accepted = narrowed
-        if new_size == size:
-            break
-        size = new_size
+    if not needs.isEmpty():
+        accepted = _settle_room_checks(spark, clean, needs, rooms_in, first_in_run)
 
     fk_failures = (needs.join(accepted.select("run_id"), "run_id", "left_anti")
                    .join(first_in_run.select("run_id", F.col("id").alias("sid"), "ord"),
@@ -197,6 +173,41 @@ def decide_runs(spark: SparkSession, elements: DataFrame, prior_room_ids: DataFr
             "quarantine": quarantine}
 
 
+def _settle_room_checks(spark: SparkSession, clean: DataFrame, needs: DataFrame,
+                        rooms_in: DataFrame, first_in_run: DataFrame) -> DataFrame:
+    """The accepted runs among ``clean`` once every room check in ``needs`` is decided.
+
+    Starts from all clean runs and drops runs whose checks fail given the runs still
+    accepted, until nothing changes (acceptance is monotone, so this reaches the same set a
+    run-by-run pass would).
+    """
+    # Only deliveries of the rooms and students named in the checks can change an outcome.
+    room_sources = stage(spark, rooms_in.join(needs.select(F.col("room").alias("id")).distinct(),
+                                              "id", "left_semi").select("run_id", "ord", "id"),
+                         "dorm-room-sources")
+    student_sources = stage(spark, first_in_run.join(
+        needs.select(F.col("sid").alias("id")).distinct(), "id", "left_semi"
+    ).select("run_id", "ord", "id"), "dorm-student-sources")
+    # Each pass depends on the previous pass's accepted set; staging it as a table keeps
+    # that lineage from growing with the number of passes.
+    accepted = clean
+    size = accepted.count()
+    while True:
+        first_room = (room_sources.join(accepted.select("run_id"), "run_id", "left_semi")
+                      .groupBy(F.col("id").alias("room")).agg(F.min("ord").alias("room_ord")))
+        first_student = (student_sources.join(accepted.select("run_id"), "run_id", "left_semi")
+                         .groupBy(F.col("id").alias("sid")).agg(F.min("ord").alias("sid_ord")))
+        failing = (needs.join(first_room, "room", "left").join(first_student, "sid", "left")
+                   .where(~F.coalesce(F.col("room_ord") < F.col("ord"), F.lit(False))
+                          & ~F.coalesce(F.col("sid_ord") < F.col("ord"), F.lit(False))))
+        narrowed = stage(spark, clean.join(failing.select("run_id"), "run_id", "left_anti"),
+                         "dorm-accepted")
+        new_size = narrowed.count()
+        if new_size == size:
+            return narrowed
+        accepted, size = narrowed, new_size
+
+
 def load_runs(spark: SparkSession, docs: DataFrame, store: DormStore,
               by_landing: bool = False) -> DataFrame:
     """Apply every run of ``docs`` not yet in the store's run log, then lay students out.
@@ -229,12 +240,24 @@ def load_runs(spark: SparkSession, docs: DataFrame, store: DormStore,
     (d["quarantine"].join(decisions.where(~F.col("accepted")).select("run_id"), "run_id", "left_semi")
      .write.mode("append").parquet(store.quarantine))
     decisions.write.mode("append").parquet(store.runs)
-    write_layouts(spark, store)
+    inserted = decisions.where(F.col("students_added") > 0).limit(1).count() > 0
+    if inserted or not _layouts_exist(spark, store):
+        write_layouts(spark, store)
     log = run_log(spark, store)
     return (log.join(pending.select("run_id").distinct(), "run_id", "left_semi")
             .select("run_id", "run_at", "accepted", "rooms_added", "students_added"))
 
 
+def _layouts_exist(spark: SparkSession, store: DormStore) -> bool:
+    try:
+        students_by_room(spark, store)
+        students_by_birthday(spark, store).schema
+        spark.read.parquet(store.students_by_birthday)
+    except AnalysisException:
+        return False
+    return True
+
+
 def _bucket_table_name(store: DormStore) -> str:
     import hashlib
     return "students_by_room_" + hashlib.sha1(store.root.encode()).hexdigest()[:12]

@@ -66,3 +66,41 @@ def test_category_revenue_stream_counts_repeats(spark):
                                     f"{root}/out", f"{root}/ckpt", files_per_trigger=1)
     assert {tuple(r) for r in got.collect()} == {(day.date(), "Drama", Decimal("5.50")),
                                                  (day.date(), None, Decimal("1.50"))}
+
+
+def test_dorm_stream_applies_runs_in_landing_order_across_restarts(spark):
+    import json
+
+    from roomreel.plans.dorm_load import DormStore, stored_rooms
+    from roomreel.schemas import DORM_DOCS
+    from tests import dorm_oracle
+
+    def run(run_id, run_at, landed, rooms, students):
+        rows = []
+        for kind, items in (("rooms", rooms), ("students", students)):
+            for pos, item in enumerate(items):
+                rows.append((run_id, run_at, f"landing/{run_id}/{kind}.json", kind, pos,
+                             json.dumps(item), landed + dt.timedelta(seconds=pos)))
+        return rows
+
+    day = dt.datetime(2024, 5, 1)
+    s = lambda i, room: {"id": i, "name": f"S{i}", "birthday": "2001-02-03", "room": room, "sex": "F"}
+    # Run 2 was made after run 1 but lands first; run 3 needs run 1's room 10.
+    r1 = run(1, day, day + dt.timedelta(days=5), [{"id": 10, "name": "Ten"}], [s(1, 10)])
+    r2 = run(2, day + dt.timedelta(days=1), day + dt.timedelta(days=2), [], [s(1, None), s(2, 10)])
+    r3 = run(3, day + dt.timedelta(days=6), day + dt.timedelta(days=7), [], [s(3, 10)])
+    root = fresh_dir(spark, "dorm-stream-test")
+    src = f"{root}/in"
+    store = DormStore(f"{root}/store")
+    land(spark, src, "a", r2, DORM_DOCS)
+    land(spark, src, "b", r1, DORM_DOCS)
+    sj.continuous_dorm_load(spark, src, store, f"{root}/ckpt", files_per_trigger=1)
+    land(spark, src, "c", r3, DORM_DOCS)
+    got = sj.continuous_dorm_load(spark, src, store, f"{root}/ckpt", files_per_trigger=1)
+    rows = [dict(zip(DORM_DOCS.fieldNames(), r)) for r in r1 + r2 + r3]
+    _, students, decisions, _ = dorm_oracle.load(rows, by_landing=True)
+    assert {r.id: tuple(r)[1:] for r in got.collect()} == students
+    assert decisions[2] == (False, 0, 0) and decisions[1][0] and decisions[3][0]
+    assert {r.id for r in stored_rooms(spark, store).collect()} == {10}
+    again = sj.continuous_dorm_load(spark, src, store, f"{root}/ckpt")
+    assert {r.id: tuple(r)[1:] for r in again.collect()} == students
