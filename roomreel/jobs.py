@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roomreel.plans import approx as apx
 from roomreel.plans import catalog as cat
+from roomreel.plans import churn
 from roomreel.plans import costars as cs
 from roomreel.plans import dorm_load as dl
 from roomreel.plans import dorm_reports as dr
@@ -23,7 +24,7 @@ from roomreel.plans import revenue as rv
 from roomreel.plans.dorm_load import DormStore, load_runs
 from roomreel.plans.export import export_reports, label_reports
 from roomreel.plans.integrity import integrity_report
-from roomreel.session import fresh_dir
+from roomreel.session import fresh_dir, work_dir
 from roomreel.sources.dorm_docs import element_violations, parse_elements
 from roomreel.sources.tables import RentalTables, read_table, table_path
 from roomreel.streaming import jobs as sj
@@ -394,12 +395,9 @@ def dorm_load_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_churn_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every rental customer's likelihood of being inactive."""
-    from roomreel.plans.churn import customer_churn_score as score
-    from roomreel.session import work_dir
-
     work_dir(spark)
     t = RentalTables(spark, data_dir)
-    return score(t.customer, t.rental, t.payment, RENTAL_AS_OF)
+    return churn.customer_churn_score(t.customer, t.rental, t.payment, RENTAL_AS_OF)
 
 
 # Further reports --------------------------------------------------------------------------
