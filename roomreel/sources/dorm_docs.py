@@ -119,3 +119,36 @@ def elements_from_files(spark, path: str):
     bad = parsed.where(F.col("items").isNull()).select(
         "file", "kind", F.lit(0).alias("pos"), F.col("value").alias("doc"))
     return good.unionByName(bad)
+
+
+# The element rules stated in DuckDB SQL over dorm_docs, as an independent check.
+DORM_DOC_VIOLATIONS_SQL = r"""
+WITH e AS (SELECT DISTINCT ON (run_id, kind, pos) run_id, kind, pos, doc FROM dorm_docs),
+v AS (SELECT run_id, kind, pos, CASE WHEN json_valid(doc) THEN doc END AS vdoc FROM e),
+p AS (SELECT run_id, kind, pos, COALESCE(json_type(vdoc) = 'OBJECT', false) AS is_obj, vdoc FROM v),
+o AS (SELECT run_id, kind, pos, is_obj, CASE WHEN is_obj THEN vdoc END AS jdoc FROM p),
+k AS (
+  SELECT *, json_keys(jdoc) AS keys,
+         json_extract_string(jdoc, '$.id') AS id, json_extract_string(jdoc, '$.name') AS name,
+         json_extract_string(jdoc, '$.birthday') AS birthday, json_extract_string(jdoc, '$.room') AS room,
+         json_extract_string(jdoc, '$.sex') AS sex
+  FROM o),
+r AS (
+  SELECT run_id, kind, pos, 'not_object' AS rule FROM k WHERE NOT is_obj
+  UNION ALL SELECT run_id, kind, pos, 'missing_key' FROM k WHERE is_obj AND (
+    NOT list_contains(keys, 'id') OR NOT list_contains(keys, 'name') OR (kind = 'students' AND (
+      NOT list_contains(keys, 'birthday') OR NOT list_contains(keys, 'room') OR NOT list_contains(keys, 'sex'))))
+  UNION ALL SELECT run_id, kind, pos, 'null_id' FROM k WHERE is_obj AND list_contains(keys, 'id') AND id IS NULL
+  UNION ALL SELECT run_id, kind, pos, 'bad_id' FROM k WHERE is_obj AND id IS NOT NULL
+    AND NOT (regexp_full_match(id, '-?[0-9]+') AND TRY_CAST(id AS INTEGER) IS NOT NULL)
+  UNION ALL SELECT run_id, kind, pos, 'bad_room' FROM k WHERE is_obj AND kind = 'students' AND room IS NOT NULL
+    AND NOT (regexp_full_match(room, '-?[0-9]+') AND TRY_CAST(room AS INTEGER) IS NOT NULL)
+  UNION ALL SELECT run_id, kind, pos, 'long_name' FROM k WHERE is_obj AND name IS NOT NULL
+    AND length(rtrim(name, ' ')) > 50
+  UNION ALL SELECT run_id, kind, pos, 'bad_sex' FROM k WHERE is_obj AND kind = 'students' AND sex IS NOT NULL
+    AND length(sex) > 1
+  UNION ALL SELECT run_id, kind, pos, 'bad_date' FROM k WHERE is_obj AND kind = 'students' AND birthday IS NOT NULL
+    AND NOT (regexp_full_match(birthday, '[0-9]{4}-[0-9]{2}-[0-9]{2}([T ].*)?')
+             AND TRY_CAST(substr(birthday, 1, 10) AS DATE) IS NOT NULL))
+SELECT run_id, kind, pos, rule FROM r
+"""

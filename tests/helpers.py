@@ -5,7 +5,7 @@ from __future__ import annotations
 import duckdb
 
 RENTAL_VIEWS = ["category", "film", "film_category", "actor", "film_actor", "inventory",
-                "rental", "payment", "rental_customer", "address", "city"]
+                "rental", "payment", "rental_customer", "address", "city", "dorm_docs"]
 
 
 def duckdb_over(data_dir: str, tables=RENTAL_VIEWS):

@@ -4,6 +4,7 @@ import pytest
 
 from roomreel import jobs
 from roomreel.plans import catalog, costars, rental_activity, rental_reports, revenue
+from roomreel.sources import dorm_docs
 from tests.helpers import duckdb_over, rows_of, same_rows
 
 CASES = {
@@ -51,6 +52,7 @@ CASES = {
     "staff_revenue_by_month": revenue.STAFF_REVENUE_BY_MONTH_SQL,
     "rating_mix_by_city": catalog.RATING_MIX_BY_CITY_SQL,
     "late_fees": rental_activity.LATE_FEES_SQL,
+    "dorm_doc_violations": dorm_docs.DORM_DOC_VIOLATIONS_SQL,
 }
 
 
