@@ -34,6 +34,7 @@ def running_peak(df: DataFrame, group: str, order: str, delta: str) -> DataFrame
     """(group, peak, first_reached): the highest running level of each group and the first
     ``order`` value at which it is reached; groups whose level never exceeds 0 drop out."""
     levels = running_total(df, group, order, delta)
-    peaks = levels.groupBy(group).agg(F.max("level").alias("peak")).where(F.col("peak") > 0)
-    return (levels.join(peaks, group).where(F.col("level") == F.col("peak"))
-            .groupBy(group, "peak").agg(F.min(order).alias("first_reached")))
+    # The row with the highest level and, among those, the earliest position.
+    first = F.min_by(F.col(order), F.struct((-F.col("level")).alias("l"), F.col(order).alias("o")))
+    return (levels.groupBy(group).agg(F.max("level").alias("peak"), first.alias("first_reached"))
+            .where(F.col("peak") > 0))
