@@ -102,8 +102,11 @@ def run_log(spark: SparkSession, store: DormStore) -> DataFrame:
 
 
 def _runs_of(elements: DataFrame, by_landing: bool) -> DataFrame:
-    runs = elements.groupBy("run_id").agg(F.min("run_at").alias("run_at"),
-                                          F.max("received_at").alias("landed_at"))
+    """One row per run: run_at, landed_at (latest received row), the ordering key ``ord``
+    and the sorted element rules its elements break (a set of at most eight names)."""
+    runs = elements.groupBy("run_id").agg(
+        F.min("run_at").alias("run_at"), F.max("received_at").alias("landed_at"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("rules")))).alias("rules"))
     first = F.col("landed_at") if by_landing else F.col("run_at")
     return runs.withColumn("ord", F.struct(first.alias("t"), F.col("run_id").alias("id")))
 
@@ -119,19 +122,16 @@ def decide_runs(spark: SparkSession, elements: DataFrame, prior_room_ids: DataFr
     lineage (a lost executor does not recompute the parse) and keeps each plan small.
     """
     elements = stage(spark, elements, "dorm-elements")
-    runs = _runs_of(elements, by_landing)
-    rule_rows = elements.select("run_id", "kind", "pos", "doc", F.explode("rules").alias("rule"))
-    run_rules = rule_rows.groupBy("run_id").agg(F.array_sort(F.collect_set("rule")).alias("rules"))
-    clean = stage(spark, runs.join(run_rules, "run_id", "left_anti").select("run_id", "ord"),
-                  "dorm-clean-runs")
+    runs = stage(spark, _runs_of(elements, by_landing), "dorm-runs")
+    clean = runs.where(F.size("rules") == 0).select("run_id", "ord")
 
     with_ord = elements.join(clean, "run_id")
     rooms_in = with_ord.where(F.col("kind") == ROOMS_KIND).select("run_id", "ord", "pos", "id", "name")
     students_in = with_ord.where(F.col("kind") == STUDENTS_KIND).select(
         "run_id", "ord", "pos", "id", "name", "birthday", "room", "sex")
     # The element a run would insert for each student id: its lowest position.
-    first_in_run = stage(spark, first_by(students_in, ["run_id", "id"], ["pos"], ["ord", "room"]),
-                         "dorm-first-students")
+    first_in_run = stage(spark, first_by(students_in, ["run_id", "id"], ["pos"],
+                                         ["ord", "pos", "room"]), "dorm-first-students")
 
     # Room checks that earlier runs decide: the room is not delivered by the same run and
     # neither the student nor the room was stored before this load.
@@ -146,8 +146,8 @@ def decide_runs(spark: SparkSession, elements: DataFrame, prior_room_ids: DataFr
         accepted = _settle_room_checks(spark, clean, needs, rooms_in, first_in_run)
 
     fk_failures = (needs.join(accepted.select("run_id"), "run_id", "left_anti")
-                   .join(first_in_run.select("run_id", F.col("id").alias("sid"), "ord"),
-                         ["run_id", "sid", "ord"]))
+                   .join(first_in_run.select("run_id", F.col("id").alias("sid"), "pos"),
+                         ["run_id", "sid"]))
     acc_ids = accepted.select("run_id")
     new_rooms = first_by(
         with_ord.where(F.col("kind") == ROOMS_KIND).join(acc_ids, "run_id", "left_semi"),
@@ -158,17 +158,17 @@ def decide_runs(spark: SparkSession, elements: DataFrame, prior_room_ids: DataFr
     ).join(prior_student_ids, "id", "left_anti")
 
     fk_rule = (elements.where(F.col("kind") == STUDENTS_KIND)
-               .join(first_in_run.select("run_id", "id", "ord").join(
-                   fk_failures.select("run_id", F.col("sid").alias("id")), ["run_id", "id"]),
-                   ["run_id", "id"])
+               .join(fk_failures.select("run_id", "pos"), ["run_id", "pos"], "left_semi")
                .select("run_id", "kind", "pos", F.lit(UNKNOWN_ROOM).alias("rule"), "doc"))
-    quarantine = rule_rows.select("run_id", "kind", "pos", "rule", "doc").unionByName(fk_rule)
-    all_rules = quarantine.groupBy("run_id").agg(F.array_sort(F.collect_set("rule")).alias("rules"))
+    rule_rows = elements.select("run_id", "kind", "pos", F.explode("rules").alias("rule"), "doc")
+    quarantine = rule_rows.unionByName(fk_rule)
+    fk_runs = fk_failures.select("run_id").distinct().withColumn("fk", F.lit(True))
+    rules = F.when(F.col("fk"), F.array_sort(F.array_union("rules", F.array(F.lit(UNKNOWN_ROOM))))
+                   ).otherwise(F.col("rules"))
     decided = (runs.join(accepted.select("run_id", F.lit(True).alias("accepted")), "run_id", "left")
-               .join(all_rules, "run_id", "left")
+               .join(fk_runs, "run_id", "left")
                .select("run_id", "run_at", "landed_at", "ord",
-                       F.coalesce("accepted", F.lit(False)).alias("accepted"),
-                       F.coalesce("rules", F.array().cast("array<string>")).alias("rules")))
+                       F.coalesce("accepted", F.lit(False)).alias("accepted"), rules.alias("rules")))
     return {"runs": decided, "rooms": new_rooms, "students": new_students,
             "quarantine": quarantine}
 
