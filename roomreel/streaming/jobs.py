@@ -1,13 +1,16 @@
 """Streaming jobs: hourly rental counts, daily category revenue, and the dorm load.
 
-Each job reads its input table as a file stream, runs to the end of what is available
-(``availableNow``), keeps its progress in a checkpoint folder so a restart resumes without
-skipping or repeating input, and returns the current result table.
+Each job reads its input table as a file stream and keeps its progress in a checkpoint
+folder, so a restart resumes without skipping or repeating input.  ``start_*`` functions
+start the query with any trigger (for example ``{"processingTime": "1 minute"}``) and return
+the running ``StreamingQuery``; the plain functions run to the end of what is available
+(``availableNow``) and return the current result table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from roomreel.plans.dorm_load import DormStore, create_tables_if_absent, load_runs, stored_students
@@ -28,12 +31,28 @@ def _reader(spark: SparkSession, schema, source: str, files_per_trigger: int | N
     return reader.parquet(source)
 
 
+AVAILABLE_NOW = {"availableNow": True}
+
+
 def _run(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
+def start_hourly_rental_counts(spark: SparkSession, rental_source: str, out_dir: str,
+                               checkpoint_dir: str, trigger: dict | None = None,
+                               files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start the hourly rental count stream; see ``hourly_rental_counts``."""
+    counts = (_reader(spark, RENTAL_TABLES["rental"], rental_source, files_per_trigger)
+              .groupBy(F.window("rental_date", "1 hour").alias("w"))
+              .agg(F.count(F.lit(1)).alias("rentals"))
+              .select(F.col("w.start").alias("window_start"), "rentals"))
+    return (counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_dir)
+            .foreachBatch(SnapshotTable(out_dir).write_batch)
+            .trigger(**(trigger or AVAILABLE_NOW)).start())
+
+
 def hourly_rental_counts(spark: SparkSession, rental_source: str, out_dir: str,
                          checkpoint_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """(window_start, rentals) per clock hour of rental_date, as rental rows arrive.
@@ -42,22 +61,17 @@ def hourly_rental_counts(spark: SparkSession, rental_source: str, out_dir: str,
     state holds one counter per hour with rentals, so it grows with the covered time span,
     not with the number of rows.
     """
-    counts = (_reader(spark, RENTAL_TABLES["rental"], rental_source, files_per_trigger)
-              .groupBy(F.window("rental_date", "1 hour").alias("w"))
-              .agg(F.count(F.lit(1)).alias("rentals"))
-              .select(F.col("w.start").alias("window_start"), "rentals"))
-    table = SnapshotTable(out_dir)
-    _run(counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_dir)
-         .foreachBatch(table.write_batch).trigger(availableNow=True).start())
-    return table.read(spark, "window_start timestamp_ntz, rentals bigint")
+    _run(start_hourly_rental_counts(spark, rental_source, out_dir, checkpoint_dir,
+                                    files_per_trigger=files_per_trigger))
+    return SnapshotTable(out_dir).read(spark, "window_start timestamp_ntz, rentals bigint")
 
 
-def daily_category_revenue(spark: SparkSession, payment_source: str, rental: DataFrame,
-                           inventory: DataFrame, film_category: DataFrame, category: DataFrame,
-                           out_dir: str, checkpoint_dir: str,
-                           files_per_trigger: int | None = None) -> DataFrame:
-    """(day, category_name, revenue) as payments stream in; rental, inventory and the
-    category tables are reference data joined to each micro-batch."""
+def start_daily_category_revenue(spark: SparkSession, payment_source: str, rental: DataFrame,
+                                 inventory: DataFrame, film_category: DataFrame,
+                                 category: DataFrame, out_dir: str, checkpoint_dir: str,
+                                 trigger: dict | None = None,
+                                 files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start the daily category revenue stream; see ``daily_category_revenue``."""
     rental_names = (rental.select("rental_id", "inventory_id")
                     .join(inventory.select("inventory_id", "film_id"), "inventory_id")
                     .join(film_category_names(film_category, category), "film_id")
@@ -67,10 +81,34 @@ def daily_category_revenue(spark: SparkSession, payment_source: str, rental: Dat
     revenue = (payments.join(rental_names, "rental_id")
                .groupBy(F.col("payment_date").cast("date").alias("day"), "category_name")
                .agg(F.sum("amount").cast(TOTAL).alias("revenue")))
-    table = SnapshotTable(out_dir)
-    _run(revenue.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_dir)
-         .foreachBatch(table.write_batch).trigger(availableNow=True).start())
-    return table.read(spark, "day date, category_name string, revenue decimal(22,2)")
+    return (revenue.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_dir)
+            .foreachBatch(SnapshotTable(out_dir).write_batch)
+            .trigger(**(trigger or AVAILABLE_NOW)).start())
+
+
+def daily_category_revenue(spark: SparkSession, payment_source: str, rental: DataFrame,
+                           inventory: DataFrame, film_category: DataFrame, category: DataFrame,
+                           out_dir: str, checkpoint_dir: str,
+                           files_per_trigger: int | None = None) -> DataFrame:
+    """(day, category_name, revenue) as payments stream in; rental, inventory and the
+    category tables are reference data joined to each micro-batch."""
+    _run(start_daily_category_revenue(spark, payment_source, rental, inventory, film_category,
+                                      category, out_dir, checkpoint_dir,
+                                      files_per_trigger=files_per_trigger))
+    return SnapshotTable(out_dir).read(spark, "day date, category_name string, revenue decimal(22,2)")
+
+
+def start_continuous_dorm_load(spark: SparkSession, docs_source: str, store: DormStore,
+                               checkpoint_dir: str, trigger: dict | None = None,
+                               files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start the continuous dorm load; see ``continuous_dorm_load``."""
+    docs = _reader(spark, DORM_DOCS, docs_source, files_per_trigger)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        load_runs(spark, batch, store, by_landing=True)
+
+    return (docs.writeStream.option("checkpointLocation", checkpoint_dir)
+            .foreachBatch(apply).trigger(**(trigger or AVAILABLE_NOW)).start())
 
 
 def continuous_dorm_load(spark: SparkSession, docs_source: str, store: DormStore,
@@ -82,12 +120,7 @@ def continuous_dorm_load(spark: SparkSession, docs_source: str, store: DormStore
     log skips runs already applied, so a replayed batch changes nothing.  A micro-batch must
     carry whole runs, which holds when each landed file is one source file.
     """
-    docs = _reader(spark, DORM_DOCS, docs_source, files_per_trigger)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        load_runs(spark, batch, store, by_landing=True)
-
-    _run(docs.writeStream.option("checkpointLocation", checkpoint_dir)
-         .foreachBatch(apply).trigger(availableNow=True).start())
+    _run(start_continuous_dorm_load(spark, docs_source, store, checkpoint_dir,
+                                    files_per_trigger=files_per_trigger))
     create_tables_if_absent(spark, store)
     return stored_students(spark, store)
