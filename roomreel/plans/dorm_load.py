@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from roomreel.operators.ranking import first_by
-from roomreel.session import stage
+from roomreel.session import Staging
 from roomreel.schemas import ROOMS, STUDENTS
 from roomreel.sources.dorm_docs import ROOMS as ROOMS_KIND
 from roomreel.sources.dorm_docs import STUDENTS as STUDENTS_KIND
@@ -112,17 +112,18 @@ def _runs_of(elements: DataFrame, by_landing: bool) -> DataFrame:
 
 
 def decide_runs(spark: SparkSession, elements: DataFrame, prior_room_ids: DataFrame,
-                prior_student_ids: DataFrame, by_landing: bool = False) -> dict[str, DataFrame]:
+                prior_student_ids: DataFrame, staging: Staging,
+                by_landing: bool = False) -> dict[str, DataFrame]:
     """Decide which runs of ``elements`` are accepted, given ids already stored.
 
     Returns DataFrames: ``runs`` (run_id, run_at, landed_at, ord, accepted, rules),
     ``rooms`` and ``students`` (new rows to insert, with the inserting run_id) and
     ``quarantine`` (offending elements of rejected runs with their rule).  Intermediates
-    that several steps reuse are staged as tables in the work folder, which cuts their
-    lineage (a lost executor does not recompute the parse) and keeps each plan small.
+    that several steps reuse are written to ``staging``, which cuts their lineage (a lost
+    executor does not recompute the parse) and keeps each plan small.
     """
-    elements = stage(spark, elements, "dorm-elements")
-    runs = stage(spark, _runs_of(elements, by_landing), "dorm-runs")
+    elements = staging.table(elements, "dorm-elements")
+    runs = staging.table(_runs_of(elements, by_landing), "dorm-runs")
     clean = runs.where(F.size("rules") == 0).select("run_id", "ord")
 
     with_ord = elements.join(clean, "run_id")
@@ -130,20 +131,22 @@ def decide_runs(spark: SparkSession, elements: DataFrame, prior_room_ids: DataFr
     students_in = with_ord.where(F.col("kind") == STUDENTS_KIND).select(
         "run_id", "ord", "pos", "id", "name", "birthday", "room", "sex")
     # The element a run would insert for each student id: its lowest position.
-    first_in_run = stage(spark, first_by(students_in, ["run_id", "id"], ["pos"],
-                                         ["ord", "pos", "room"]), "dorm-first-students")
+    first_in_run = staging.table(
+        first_by(students_in, ["run_id", "id"], ["pos"], ["ord", "pos", "room"]),
+        "dorm-first-students")
 
     # Room checks that earlier runs decide: the room is not delivered by the same run and
     # neither the student nor the room was stored before this load.
     same_run_rooms = rooms_in.select("run_id", F.col("id").alias("room")).distinct()
-    needs = stage(spark, first_in_run.where(F.col("room").isNotNull())
-                  .join(same_run_rooms, ["run_id", "room"], "left_anti")
-                  .join(prior_student_ids, "id", "left_anti")
-                  .join(prior_room_ids.select(F.col("id").alias("room")), "room", "left_anti")
-                  .select("run_id", "ord", F.col("id").alias("sid"), "room"), "dorm-room-checks")
+    needs = staging.table(
+        first_in_run.where(F.col("room").isNotNull())
+        .join(same_run_rooms, ["run_id", "room"], "left_anti")
+        .join(prior_student_ids, "id", "left_anti")
+        .join(prior_room_ids.select(F.col("id").alias("room")), "room", "left_anti")
+        .select("run_id", "ord", F.col("id").alias("sid"), "room"), "dorm-room-checks")
     accepted = clean
     if not needs.isEmpty():
-        accepted = _settle_room_checks(spark, clean, needs, rooms_in, first_in_run)
+        accepted = _settle_room_checks(staging, clean, needs, rooms_in, first_in_run)
 
     fk_failures = (needs.join(accepted.select("run_id"), "run_id", "left_anti")
                    .join(first_in_run.select("run_id", F.col("id").alias("sid"), "pos"),
@@ -173,7 +176,7 @@ def decide_runs(spark: SparkSession, elements: DataFrame, prior_room_ids: DataFr
             "quarantine": quarantine}
 
 
-def _settle_room_checks(spark: SparkSession, clean: DataFrame, needs: DataFrame,
+def _settle_room_checks(staging: Staging, clean: DataFrame, needs: DataFrame,
                         rooms_in: DataFrame, first_in_run: DataFrame) -> DataFrame:
     """The accepted runs among ``clean`` once every room check in ``needs`` is decided.
 
@@ -182,12 +185,12 @@ def _settle_room_checks(spark: SparkSession, clean: DataFrame, needs: DataFrame,
     run-by-run pass would).
     """
     # Only deliveries of the rooms and students named in the checks can change an outcome.
-    room_sources = stage(spark, rooms_in.join(needs.select(F.col("room").alias("id")).distinct(),
-                                              "id", "left_semi").select("run_id", "ord", "id"),
-                         "dorm-room-sources")
-    student_sources = stage(spark, first_in_run.join(
-        needs.select(F.col("sid").alias("id")).distinct(), "id", "left_semi"
-    ).select("run_id", "ord", "id"), "dorm-student-sources")
+    room_sources = staging.table(
+        rooms_in.join(needs.select(F.col("room").alias("id")).distinct(), "id", "left_semi")
+        .select("run_id", "ord", "id"), "dorm-room-sources")
+    student_sources = staging.table(
+        first_in_run.join(needs.select(F.col("sid").alias("id")).distinct(), "id", "left_semi")
+        .select("run_id", "ord", "id"), "dorm-student-sources")
     # Each pass depends on the previous pass's accepted set; staging it as a table keeps
     # that lineage from growing with the number of passes.
     accepted = clean
@@ -200,8 +203,8 @@ def _settle_room_checks(spark: SparkSession, clean: DataFrame, needs: DataFrame,
         failing = (needs.join(first_room, "room", "left").join(first_student, "sid", "left")
                    .where(~F.coalesce(F.col("room_ord") < F.col("ord"), F.lit(False))
                           & ~F.coalesce(F.col("sid_ord") < F.col("ord"), F.lit(False))))
-        narrowed = stage(spark, clean.join(failing.select("run_id"), "run_id", "left_anti"),
-                         "dorm-accepted")
+        narrowed = staging.table(
+            clean.join(failing.select("run_id"), "run_id", "left_anti"), "dorm-accepted")
         new_size = narrowed.count()
         if new_size == size:
             return narrowed
@@ -222,10 +225,11 @@ def load_runs(spark: SparkSession, docs: DataFrame, store: DormStore,
     elements = parse_elements(pending)
     prior_rooms = stored_rooms(spark, store).select("id")
     prior_students = stored_students(spark, store).select("id")
-    d = decide_runs(spark, elements, prior_rooms, prior_students, by_landing)
+    staging = Staging(spark, "dorm-load-staging")
+    d = decide_runs(spark, elements, prior_rooms, prior_students, staging, by_landing)
 
-    new_rooms = stage(spark, d["rooms"], "dorm-new-rooms")
-    new_students = stage(spark, d["students"], "dorm-new-students")
+    new_rooms = staging.table(d["rooms"], "dorm-new-rooms")
+    new_students = staging.table(d["students"], "dorm-new-students")
     new_rooms.select(*ROOMS.fieldNames()).write.mode("append").parquet(store.rooms)
     new_students.select(*STUDENTS.fieldNames()).write.mode("append").parquet(store.students)
 
@@ -236,11 +240,12 @@ def load_runs(spark: SparkSession, docs: DataFrame, store: DormStore,
                          F.coalesce("rooms_added", F.lit(0)).cast("bigint").alias("rooms_added"),
                          F.coalesce("students_added", F.lit(0)).cast("bigint").alias("students_added"),
                          "rules"))
-    decisions = stage(spark, decisions, "dorm-decisions")
+    decisions = staging.table(decisions, "dorm-decisions")
     (d["quarantine"].join(decisions.where(~F.col("accepted")).select("run_id"), "run_id", "left_semi")
      .write.mode("append").parquet(store.quarantine))
     decisions.write.mode("append").parquet(store.runs)
     inserted = decisions.where(F.col("students_added") > 0).limit(1).count() > 0
+    staging.drop()
     if inserted or not _layouts_exist(spark, store):
         write_layouts(spark, store)
     log = run_log(spark, store)

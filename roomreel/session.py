@@ -79,13 +79,27 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return path
 
 
-def stage(spark: SparkSession, df, purpose: str):
-    """Write ``df`` as a Parquet table in a fresh folder of the work folder and read it back.
+class Staging:
+    """Intermediate tables of one job run, written under one folder the run creates.
 
-    Used for intermediates that later steps read several times: the plan is computed once,
+    ``table`` writes a DataFrame as Parquet and reads it back: the plan is computed once,
     the lineage is cut (a lost executor re-reads the table instead of recomputing it), and
-    adaptive execution sees the real size of the table when it plans joins on it.
+    adaptive execution sees the table's real size when it plans joins on it.  ``drop``
+    removes the run's own staging folder once nothing reads it any more.
     """
-    path = fresh_dir(spark, purpose)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self.spark = spark
+        self.root = fresh_dir(spark, purpose)
+        self._count = 0
+
+    def table(self, df, name: str):
+        self._count += 1
+        path = f"{self.root}/{self._count:03d}-{name}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def drop(self) -> None:
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.root)
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
