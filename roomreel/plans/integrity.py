@@ -73,3 +73,27 @@ def integrity_report(spark: SparkSession, tables: RentalTables, quarantine_dir:
     checks = spark.createDataFrame([(n,) for n in check_names()], "check string")
     return (checks.join(counts, "check", "left")
             .select("check", F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations")))
+
+
+def _integrity_sql() -> str:
+    parts = []
+    for t, k in SINGLE_KEYS:
+        parts.append(f"SELECT 'duplicate_key:{t}.{k}' AS \"check\", COUNT(*) AS violations FROM "
+                     f"(SELECT {k} FROM {t} WHERE {k} IS NOT NULL GROUP BY {k} HAVING COUNT(*) > 1)")
+    for t, (a, b) in PAIR_KEYS:
+        parts.append(f"SELECT 'duplicate_key:{t}.{a}+{b}', COUNT(*) FROM (SELECT {a}, {b} FROM {t} "
+                     f"WHERE {a} IS NOT NULL AND {b} IS NOT NULL GROUP BY {a}, {b} HAVING COUNT(*) > 1)")
+    for t, k in SINGLE_KEYS:
+        parts.append(f"SELECT 'null_key:{t}.{k}', COUNT(*) FROM {t} WHERE {k} IS NULL")
+    for c, fk, p, pk in REFERENCES:
+        parts.append(f"SELECT 'orphan:{c}.{fk}', COUNT(*) FROM {c} x WHERE x.{fk} IS NOT NULL "
+                     f"AND NOT EXISTS (SELECT 1 FROM {p} y WHERE y.{pk} = x.{fk})")
+    parts.append("SELECT 'repeated_row:payment', COALESCE(SUM(n - 1), 0) FROM (SELECT COUNT(*) AS n "
+                 "FROM payment GROUP BY payment_id, customer_id, staff_id, rental_id, amount, payment_date)")
+    parts.append("SELECT 'return_before_rental:rental', COUNT(*) FROM rental WHERE return_date < rental_date")
+    union = "\nUNION ALL ".join(parts)
+    return f'SELECT "check", CAST(violations AS BIGINT) AS violations FROM (\n{union})'
+
+
+# Every integrity check as its own aggregate, stated in DuckDB SQL over the rental tables.
+RENTAL_INTEGRITY_SQL = _integrity_sql()
