@@ -215,16 +215,18 @@ GROUP BY c.store_id, p.peak
 """
 
 
-def customer_rental_gaps(rental: DataFrame) -> DataFrame:
+def customer_rental_gaps(rental: DataFrame, bucket_unit: str = "hour") -> DataFrame:
     """For every rental, the same customer's previous rental (by rental_date, then
     rental_id) and the microseconds since it.
 
-    A customer's rentals are ordered inside day buckets, and each bucket's first rental looks
-    up the last rental of the customer's previous non-empty bucket; so a customer holding a
-    large share of all rentals is spread over many tasks instead of one window partition.
+    A customer's rentals are ordered inside time buckets (clock hours by default), and each
+    bucket's first rental looks up the last rental of the customer's previous non-empty
+    bucket; so a customer holding a large share of all rentals is spread over many small
+    sorts instead of one window partition.  Only the per-bucket table, one row per customer
+    and bucket with rentals, is ordered per customer.
     """
     r = rental.select("rental_id", "customer_id", "rental_date",
-                      F.col("rental_date").cast("date").alias("bucket"))
+                      F.date_trunc(bucket_unit, F.col("rental_date")).alias("bucket"))
     within = Window.partitionBy("customer_id", "bucket").orderBy("rental_date", "rental_id")
     r = (r.withColumn("prev_id", F.lag("rental_id").over(within))
          .withColumn("prev_date", F.lag("rental_date").over(within)))
