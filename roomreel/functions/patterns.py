@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 # The two city groups: names beginning with a capital A, and names holding a hyphen-minus.
 STARTS_WITH_A = "Starts with A"
