@@ -190,8 +190,8 @@ def peak_concurrent_rentals(rental: DataFrame, inventory: DataFrame) -> DataFram
         F.struct(F.col("rental_date").alias("t"), F.lit(1).alias("d")),
         F.struct(F.col("return_date").alias("t"), F.lit(-1).alias("d")))).alias("e")
     ).where(F.col("e.t").isNotNull()).select("inventory_id", "e.t", "e.d")
-    per_copy = events.groupBy("inventory_id", "t").agg(F.sum("d").alias("d"))
-    per_store = (per_copy.join(inventory.select("inventory_id", "store_id"), "inventory_id")
+    # Instants are nearly unique per copy, so events go straight to their store's totals.
+    per_store = (events.join(inventory.select("inventory_id", "store_id"), "inventory_id")
                  .groupBy("store_id", "t").agg(F.sum("d").alias("d")))
     return running_peak(per_store, "store_id", "t", "d").select(
         "store_id", F.col("peak").cast("bigint").alias("peak"),
