@@ -66,24 +66,37 @@ def hourly_rental_counts(spark: SparkSession, rental_source: str, out_dir: str,
     return SnapshotTable(out_dir).read(spark, "window_start timestamp_ntz, rentals bigint")
 
 
+REVENUE_SCHEMA = "day date, category_name string, revenue decimal(22,2)"
+
+
 def start_daily_category_revenue(spark: SparkSession, payment_source: str, rental: DataFrame,
                                  inventory: DataFrame, film_category: DataFrame,
                                  category: DataFrame, out_dir: str, checkpoint_dir: str,
                                  trigger: dict | None = None,
                                  files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the daily category revenue stream; see ``daily_category_revenue``."""
-    rental_names = (rental.select("rental_id", "inventory_id")
+    table = SnapshotTable(out_dir)
+    names = film_category_names(film_category, category)
+
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        # Each micro-batch is a batch plan, so adaptive execution sizes its joins: the
+        # batch's per-rental totals are small and meet the reference tables without
+        # shuffling them.
+        paid = (batch.where(F.col("rental_id").isNotNull())
+                .groupBy("rental_id", F.col("payment_date").cast("date").alias("day"))
+                .agg(F.sum("amount").alias("amount")))
+        credited = (paid.join(rental.select("rental_id", "inventory_id"), "rental_id")
                     .join(inventory.select("inventory_id", "film_id"), "inventory_id")
-                    .join(film_category_names(film_category, category), "film_id")
-                    .select("rental_id", "category_name"))
-    payments = (_reader(spark, RENTAL_TABLES["payment"], payment_source, files_per_trigger)
-                .where(F.col("rental_id").isNotNull()))
-    revenue = (payments.join(rental_names, "rental_id")
-               .groupBy(F.col("payment_date").cast("date").alias("day"), "category_name")
-               .agg(F.sum("amount").cast(TOTAL).alias("revenue")))
-    return (revenue.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_dir)
-            .foreachBatch(SnapshotTable(out_dir).write_batch)
-            .trigger(**(trigger or AVAILABLE_NOW)).start())
+                    .join(names, "film_id")
+                    .select("day", "category_name", F.col("amount").alias("revenue")))
+        merged = (table.read_before(spark, batch_id, REVENUE_SCHEMA).unionByName(credited)
+                  .groupBy("day", "category_name")
+                  .agg(F.sum("revenue").cast(TOTAL).alias("revenue")))
+        table.write_batch(merged, batch_id)
+
+    payments = _reader(spark, RENTAL_TABLES["payment"], payment_source, files_per_trigger)
+    return (payments.writeStream.option("checkpointLocation", checkpoint_dir)
+            .foreachBatch(add_batch).trigger(**(trigger or AVAILABLE_NOW)).start())
 
 
 def daily_category_revenue(spark: SparkSession, payment_source: str, rental: DataFrame,
@@ -91,11 +104,12 @@ def daily_category_revenue(spark: SparkSession, payment_source: str, rental: Dat
                            out_dir: str, checkpoint_dir: str,
                            files_per_trigger: int | None = None) -> DataFrame:
     """(day, category_name, revenue) as payments stream in; rental, inventory and the
-    category tables are reference data joined to each micro-batch."""
+    category tables are reference data read with each micro-batch, and each batch's
+    totals are added to the previous version of the result."""
     _run(start_daily_category_revenue(spark, payment_source, rental, inventory, film_category,
                                       category, out_dir, checkpoint_dir,
                                       files_per_trigger=files_per_trigger))
-    return SnapshotTable(out_dir).read(spark, "day date, category_name string, revenue decimal(22,2)")
+    return SnapshotTable(out_dir).read(spark, REVENUE_SCHEMA)
 
 
 def start_continuous_dorm_load(spark: SparkSession, docs_source: str, store: DormStore,
