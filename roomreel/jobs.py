@@ -414,3 +414,9 @@ def rating_mix_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_fees(spark: SparkSession, data_dir: str) -> DataFrame:
     t = RentalTables(spark, data_dir)
     return ra.late_fees(t.rental, t.inventory, t.film, RENTAL_AS_OF)
+
+
+def dorm_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace every received dorm element to what the load did with it."""
+    store = loaded_dorm_store(spark, data_dir)
+    return dl.run_audit(parse_elements(_dorm_docs(spark, data_dir)), dl.run_log(spark, store))

@@ -294,3 +294,29 @@ def students_by_room(spark: SparkSession, store: DormStore) -> DataFrame:
 
 def students_by_birthday(spark: SparkSession, store: DormStore) -> DataFrame:
     return spark.read.schema(STUDENTS).parquet(store.students_by_birthday)
+
+
+INSERTED, REPEATED_IN_RUN, ALREADY_STORED, REJECTED_RUN = (
+    "inserted", "repeated_in_run", "already_stored", "rejected_run")
+
+
+def run_audit(elements: DataFrame, runs: DataFrame, by_landing: bool = False) -> DataFrame:
+    """(run_id, kind, pos, id, outcome) for every distinct element of a load from empty
+    tables: ``inserted``, ``repeated_in_run`` (a lower position of the same run carries the
+    id), ``already_stored`` (an earlier accepted run stored the id) or ``rejected_run``.
+
+    ``runs`` holds (run_id, accepted) as the run log records them.
+    """
+    decided = _runs_of(elements, by_landing).join(runs.select("run_id", "accepted"), "run_id")
+    e = elements.join(decided.select("run_id", "ord", "accepted"), "run_id")
+    ok = e.where(F.col("accepted"))
+    winners = (first_by(ok, ["kind", "id"], ["ord", "pos"], ["run_id", "pos"])
+               .withColumn("winner", F.lit(True)))
+    first_in_run = (ok.groupBy("run_id", "kind", "id").agg(F.min("pos").alias("first_pos")))
+    outcome = (F.when(~F.col("accepted"), F.lit(REJECTED_RUN))
+               .when(F.col("winner"), F.lit(INSERTED))
+               .when(F.col("pos") > F.col("first_pos"), F.lit(REPEATED_IN_RUN))
+               .otherwise(F.lit(ALREADY_STORED)))
+    return (e.join(winners, ["run_id", "kind", "id", "pos"], "left")
+            .join(first_in_run, ["run_id", "kind", "id"], "left")
+            .select("run_id", "kind", "pos", "id", outcome.alias("outcome")))

@@ -67,11 +67,19 @@ def _fit(name):
     return name[:50] if name is not None and len(name) > 50 else name
 
 
-def load(rows, by_landing=False):
+def _reject(audit, run_id, info):
+    if audit is not None:
+        for kind in ("rooms", "students"):
+            for pos, _ in info[kind]:
+                audit[(run_id, kind, pos)] = "rejected_run"
+
+
+def load(rows, by_landing=False, audit=None):
     """rows: dicts with run_id, run_at, kind, pos, doc, received_at.
 
     Returns (rooms {id: name}, students {id: tuple}, decisions {run_id: (accepted, r, s)},
-    violations set of (run_id, kind, pos, rule))."""
+    violations set of (run_id, kind, pos, rule)).  ``audit`` (when given a dict) receives
+    {(run_id, kind, pos): outcome} for every element."""
     elements = {}
     for r in rows:
         elements.setdefault((r["run_id"], r["kind"], r["pos"]), r)
@@ -96,6 +104,7 @@ def load(rows, by_landing=False):
                 parsed[kind].append(obj)
         if bad:
             decisions[run_id] = (False, 0, 0)
+            _reject(audit, run_id, info)
             continue
         run_rooms = {_int32(o["id"]) for o in parsed["rooms"]}
         seen, ok = set(), True
@@ -111,18 +120,27 @@ def load(rows, by_landing=False):
                 ok = False
         if not ok:
             decisions[run_id] = (False, 0, 0)
+            _reject(audit, run_id, info)
             continue
-        nr = ns = 0
-        for o in parsed["rooms"]:
-            rid = _int32(o["id"])
-            if rid not in rooms:
-                rooms[rid] = _fit(o["name"])
-                nr += 1
-        for o in parsed["students"]:
-            sid = _int32(o["id"])
-            if sid not in students:
-                students[sid] = (_fit(o["name"]), _date(o["birthday"]) if o["birthday"] is not None else None,
-                                 _int32(o["room"]) if o["room"] is not None else None, o["sex"])
-                ns += 1
-        decisions[run_id] = (True, nr, ns)
+        counts = {"rooms": 0, "students": 0}
+        seen = {"rooms": set(), "students": set()}
+        for kind, table in (("rooms", rooms), ("students", students)):
+            ordered = sorted(info[kind], key=lambda t: t[0])
+            for (pos, _), o in zip(ordered, parsed[kind]):
+                oid = _int32(o["id"])
+                outcome = ("repeated_in_run" if oid in seen[kind] else
+                           "already_stored" if oid in table else "inserted")
+                seen[kind].add(oid)
+                if audit is not None:
+                    audit[(run_id, kind, pos)] = outcome
+                if outcome != "inserted":
+                    continue
+                counts[kind] += 1
+                if kind == "rooms":
+                    table[oid] = _fit(o["name"])
+                else:
+                    table[oid] = (_fit(o["name"]),
+                                  _date(o["birthday"]) if o["birthday"] is not None else None,
+                                  _int32(o["room"]) if o["room"] is not None else None, o["sex"])
+        decisions[run_id] = (True, counts["rooms"], counts["students"])
     return rooms, students, decisions, violations

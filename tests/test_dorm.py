@@ -202,3 +202,14 @@ def test_layouts_hold_the_stored_students(spark, golden):
 
 def test_each_run_gets_its_own_folder(spark):
     assert fresh_dir(spark, "x") != fresh_dir(spark, "x")
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_run_audit_matches_run_at_a_time_rules(spark, data_root, folder):
+    from roomreel import jobs
+
+    data_dir = f"{data_root}/{folder}"
+    audit = {}
+    dorm_oracle.load(pq.read_table(f"{data_dir}/dorm_docs.parquet").to_pylist(), audit=audit)
+    got = {(r.run_id, r.kind, r.pos): r.outcome for r in jobs.dorm_run_audit(spark, data_dir).collect()}
+    assert got == audit
