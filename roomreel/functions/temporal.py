@@ -22,14 +22,18 @@ MICROS_PER_CENTIHOUR = MICROS_PER_HOUR // 100
 
 
 def as_of_column(as_of: dt.datetime | dt.date | str | None) -> Column:
-    """A fixed reference instant, or the query's current local time when ``None``."""
+    """A fixed reference instant, or the query's current local time when ``None``.
+
+    The instant is passed as ISO text and cast to ``timestamp_ntz``, which involves no time
+    zone; a Python datetime literal would be shifted by the process and session zones.
+    """
     if as_of is None:
         return F.localtimestamp()
     if isinstance(as_of, str):
         as_of = dt.datetime.fromisoformat(as_of)
     if isinstance(as_of, dt.date) and not isinstance(as_of, dt.datetime):
         as_of = dt.datetime.combine(as_of, dt.time())
-    return F.lit(as_of).cast("timestamp_ntz")
+    return F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def completed_years(start: Column, end: Column) -> Column:

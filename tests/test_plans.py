@@ -52,3 +52,13 @@ def test_results_do_not_depend_on_partition_count(spark, data_root, name):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert same_rows(few, many)
+
+
+def test_fixed_dates_do_not_depend_on_the_session_zone(spark, sf001):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        shifted = rows_of(jobs.open_rentals(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert same_rows(shifted, rows_of(jobs.open_rentals(spark, sf001)))
