@@ -401,6 +401,7 @@ def customer_churn_score(spark: SparkSession, data_dir: str) -> DataFrame:
     t = RentalTables(spark, data_dir)
     return churn.customer_churn_score(t.customer, t.rental, t.payment, RENTAL_AS_OF)
 
+
 def staff_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return rv.staff_revenue_by_month(RentalTables(spark, data_dir).payment)
 
