@@ -12,7 +12,7 @@ import argparse
 import inspect
 import sys
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from roomreel import jobs
 from roomreel.session import build_session
@@ -45,10 +45,12 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in job_names() or not args.data_dir or not args.out:
         parser.error("give a job name (see --list), a data folder and --out")
+    already_running = SparkSession.getActiveSession() is not None
     spark = build_session(args.master, app_name=f"roomreel-{args.job}")
     result = getattr(jobs, args.job)(spark, args.data_dir)
     result.write.mode("overwrite").format(args.format).save(args.out)
-    spark.stop()
+    if not already_running:
+        spark.stop()
     return 0
 
 
