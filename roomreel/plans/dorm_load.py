@@ -255,8 +255,7 @@ def load_runs(spark: SparkSession, docs: DataFrame, store: DormStore,
 
 def _layouts_exist(spark: SparkSession, store: DormStore) -> bool:
     try:
-        students_by_room(spark, store)
-        students_by_birthday(spark, store).schema
+        spark.read.parquet(store.students_by_room)
         spark.read.parquet(store.students_by_birthday)
     except AnalysisException:
         return False
