@@ -30,3 +30,29 @@ def test_array_files_round_trip_to_elements(spark):
     rules = {(r.kind, r.pos): list(r.rules) for r in parse_elements(checked).collect()}
     assert rules[("rooms", 0)] == [] and rules[("rooms", 1)] == ["not_object"]
     assert rules[("students", 0)] == ["not_object"]
+
+
+def test_landed_files_load_end_to_end(spark):
+    from pyspark.sql import functions as F
+
+    from roomreel.plans import dorm_load as dl
+
+    root = fresh_dir(spark, "landing-e2e").removeprefix("file:")
+    os.makedirs(f"{root}/run-1", exist_ok=True)
+    with open(f"{root}/run-1/rooms.json", "w", encoding="utf-8") as f:
+        json.dump([{"id": 1, "name": "A"}, {"id": 1, "name": "Later"}], f)
+    with open(f"{root}/run-1/students.json", "w", encoding="utf-8") as f:
+        json.dump([{"id": "5", "name": "Zoé", "birthday": "2004-02-29", "room": 1, "sex": "f"}], f)
+    elements = elements_from_files(spark, f"{root}/run-1/*.json")
+    docs = elements.select(F.lit(1).cast("bigint").alias("run_id"),
+                           F.lit("2024-01-01 00:00:00").cast("timestamp_ntz").alias("run_at"),
+                           "file", "kind", F.col("pos").cast("int").alias("pos"), "doc",
+                           F.lit("2024-01-01 00:00:05").cast("timestamp_ntz").alias("received_at"))
+    store = dl.DormStore(fresh_dir(spark, "landing-store"))
+    decisions = [tuple(r) for r in dl.load_runs(spark, docs, store).select(
+        "accepted", "rooms_added", "students_added").collect()]
+    assert decisions == [(True, 1, 1)]
+    assert [tuple(r) for r in dl.stored_rooms(spark, store).collect()] == [(1, "A")]
+    import datetime as dt
+    assert [tuple(r) for r in dl.stored_students(spark, store).collect()] == [
+        (5, "Zoé", dt.date(2004, 2, 29), 1, "f")]
