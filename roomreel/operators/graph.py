@@ -45,32 +45,49 @@ def bfs_levels(spark: SparkSession, memberships: DataFrame, node: str, group: st
     return reached
 
 
-def min_label_components(spark: SparkSession, memberships: DataFrame, node: str,
-                         group: str) -> DataFrame:
-    """(node, component): the smallest node id connected to each node through shared groups.
-
-    Labels spread node -> group -> node as minimums; after each spread every node also
-    adopts the label of its label (a shortcut that halves long chains), so rounds grow with
-    the logarithm of the path lengths rather than with them.
+def edge_components(spark: SparkSession, edges: DataFrame, a: str, b: str) -> DataFrame:
+    """(node, component) for every node on an edge between two different nodes: the smallest
+    node connected to it.
+
+    Each round points every node's larger neighbours, and then its smaller ones, at the
+    smallest neighbour.  Edges only ever move towards smaller nodes, so a group ends as a star
+    around its smallest node after a number of rounds that grows with the logarithm of its
+    longest path.  Nodes are never joined on a shared label: a join's hot key is the centre of
+    a star, with one row on the other side, which adaptive execution can split.
     """
     work_dir(spark)
-    edges = _edges(memberships, node, group).checkpoint()
-    labels = edges.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
+    links = (edges.where(F.col(a) != F.col(b))
+             .select(F.greatest(a, b).alias("v"), F.least(a, b).alias("u")).distinct().checkpoint())
+    mark = F.sum(F.xxhash64("v", "u").cast("decimal(38,0)"))
+    before = links.agg(F.count(F.lit(1)), mark).first()
     while True:
-        group_min = (edges.join(labels, "node").groupBy("grp")
-                     .agg(F.min("label").alias("glabel")))
-        spread = (edges.join(group_min, "grp").groupBy("node")
-                  .agg(F.min("glabel").alias("label")))
-        parent = spread.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        shortcut = (spread.join(parent, "label", "left")
-                    .select("node", F.least("label", F.coalesce("grand", "label")).alias("label")))
-        new = shortcut.checkpoint()
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "node")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = new
-        if changed == 0:
+        both = links.select(F.col("v").alias("node"), F.col("u").alias("other")).unionByName(
+            links.select(F.col("u").alias("node"), F.col("v").alias("other")))
+        least = both.groupBy("node").agg(F.least(F.min("other"), F.first("node")).alias("m"))
+        larger = (both.join(least, "node").where(F.col("other") > F.col("node"))
+                  .select(F.col("other").alias("v"), F.col("m").alias("u")).distinct())
+        least = larger.groupBy("v").agg(F.min("u").alias("m"))
+        smaller = (larger.join(least, "v")
+                   .select(F.explode(F.array(F.struct("v", F.col("m").alias("u")),
+                                             F.struct(F.col("u").alias("v"), F.col("m").alias("u")))).alias("e"))
+                   .select("e.v", "e.u").where(F.col("v") != F.col("u")).distinct())
+        links = smaller.checkpoint()
+        after = links.agg(F.count(F.lit(1)), mark).first()
+        if after == before:
             break
-    return labels.select(F.col("node"), F.col("label").alias("component"))
+        before = after
+    centres = links.select("u").distinct().select(F.col("u").alias("node"), F.col("u").alias("component"))
+    return links.select(F.col("v").alias("node"), F.col("u").alias("component")).unionByName(centres)
+
+
+def min_label_components(spark: SparkSession, memberships: DataFrame, node: str,
+                         group: str) -> DataFrame:
+    """(node, component): the smallest node id connected to each node through shared groups."""
+    edges = _edges(memberships, node, group)
+    first = edges.groupBy("grp").agg(F.min("node").alias("first"))
+    found = edge_components(spark, edges.join(first, "grp"), "node", "first")
+    return (edges.select("node").distinct().join(found, "node", "left")
+            .select("node", F.coalesce("component", "node").alias("component")))
 
 
 def shared_group_pairs(memberships: DataFrame, node: str, group: str, min_shared: int,
