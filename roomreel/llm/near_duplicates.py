@@ -8,9 +8,12 @@ symbol left out, and all pairs within that distance meet under a common key.  (A
 a pair of texts misses all 60 keys once in about 100,000 pairs, and more alike pairs less.)
 
 Texts with equal sets are one node of the search.  Under each key, nodes are first compared
-with the smallest one only; confirmed links merge most of a large group at once.  Only keys
-that still hold several groups have their remaining pairs compared.  Every link is confirmed
-on the full shingle sets.
+with the most central one only, the node that shares the most keys with others: in a group of
+copies that is the text they were made from, so confirmed links merge the group at once.  Where
+a key still holds several groups, its nodes are compared across groups by their rarest
+shingles.  Sets that are alike must share one among their rarest quarter, early enough that what
+follows can make up the overlap; texts that merely have a passage in common share none, or one
+that comes too late.  Every link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roomreel.llm.text import batch_words, mix, shingle_set, similar_sets, text_slices
@@ -29,7 +32,7 @@ from roomreel.session import Staging
 CHUNKS, CHUNK_SYMBOLS = 12, 5
 SYMBOLS = CHUNKS * CHUNK_SYMBOLS
 MAX_DIFFERENT = 34  # of 60; texts that are 75 % alike differ in 15 on average, 3.4 either way
-_MARKS = 4          # 64-bit columns holding 4 bits of every symbol, 15 symbols each
+_MARKS = 4          # 64-bit columns holding 4 bits of every symbol, 15 symbols a column
 _MEMBERS_A_TASK = 256
 
 _U64, _U32 = np.uint64, np.uint32
@@ -40,7 +43,7 @@ _KEY_SEED = _random.integers(0, 2**63, (CHUNKS, CHUNK_SYMBOLS), dtype=_U64)
 
 
 def minhash(shingles: np.ndarray) -> np.ndarray:
-    """The signature of a non-empty set of shingle hashes: SYMBOLS unsigned 16-bit values."""
+    """The signature of a non-empty set of shingle hashes, as unsigned 16-bit values."""
     x = (shingles >> _U64(32)).astype(_U32)
     least = np.full(SYMBOLS, 2**32 - 1, _U32)
     for at in range(0, len(x), 2048):
@@ -144,6 +147,34 @@ def _confirmed(staging: Staging, docs: DataFrame, pairs: DataFrame, percent: int
     return staging.table(together.mapInArrow(_compare(percent), "a bigint, b bigint").distinct(), "links")
 
 
+def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in text_slices(batch):
+            words, bounds = batch_words(part.column("text"))
+            sets = [shingle_set(words[a:b]).view(np.int64) for a, b in zip(bounds, bounds[1:])]
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))], ["node", "shingles"])
+
+
+def _rarest_shingles(texts: DataFrame, percent: int) -> DataFrame:
+    """(node, shingle, rank): of each text, so many of its rarest shingles that two texts that
+    are ``percent`` % alike have one of them in common; the rarest has rank 1."""
+    rows = (texts.mapInArrow(_shingle_rows, "node bigint, shingles array<bigint>")
+            .select("node", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")))
+    common = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts"))
+    rank = F.row_number().over(Window.partitionBy("node").orderBy("texts", "shingle"))
+    return (rows.join(common, "shingle").withColumn("rank", rank)
+            .where((F.col("rank") <= F.floor(F.col("size") * (100 - percent) / 100) + 1) & (F.col("texts") > 1))
+            .select("node", "shingle", "rank"))
+
+
+def _may_overlap(a: str, b: str, percent: int) -> Column:
+    """Whether two sets whose first common shingle has these ranks can still be alike."""
+    n, m = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
+    most = 1 + F.least(n - F.col(f"{a}.rank"), m - F.col(f"{b}.rank"))
+    return (100 + percent) * most >= percent * (n + m)
+
+
 def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = 75) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every row of ``docs``.
 
@@ -168,31 +199,37 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = 75) ->
                                        *(f"mark{k}" for k in range(_MARKS))).dropDuplicates(["node"]), "about")
 
     entries = nodes.select(F.col("doc_id").alias("node"), F.explode("keys").alias("key"))
-    shared = (entries.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last"))
-              .where(F.col("first") < F.col("last")).select("key", "first"))
+    shared = entries.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
     members = staging.table(entries.join(shared, "key"), "members")
+    weights = members.groupBy("node").agg(F.sum("n").alias("weight"))
+    most_central = F.max_by("node", F.struct("weight", -F.col("node"))).alias("first")
+    centres = members.join(weights, "node").groupBy("key").agg(most_central)
 
     def allowed(pairs: DataFrame) -> DataFrame:
         return (pairs.join(about.alias("x"), F.col("a") == F.col("x.node"))
                 .join(about.alias("y"), F.col("b") == F.col("y.node"))
                 .where(_near("x", "y")).select("a", "b"))
 
-    with_first = members.where(F.col("first") < F.col("node")).select(F.col("first").alias("a"), F.col("node").alias("b"))
+    with_first = members.join(centres, "key").where(F.col("first") != F.col("node")).select(
+        F.col("first").alias("a"), F.col("node").alias("b"))
     tried = staging.table(allowed(with_first.distinct()), "first-pairs")
     links = _confirmed(staging, texts, tried, percent)
     groups = staging.table(edge_components(spark, links, "a", "b"), "groups")
 
-    # Keys whose nodes are not yet all in one group: compare across the groups.
+    # Nodes under keys that are not yet all in one group: compare across the groups.
     placed = members.join(groups, "node", "left").select(
         "key", "node", F.coalesce("component", "node").alias("grp"))
     mixed = (placed.groupBy("key").agg(F.min("grp").alias("low"), F.max("grp").alias("high"))
              .where(F.col("low") < F.col("high")).select("key"))
-    rest = staging.table(placed.join(mixed, "key").join(about, "node"), "rest")
-    x, y = rest.alias("x"), rest.alias("y")
-    across = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.node") < F.col("y.node"))
-                    & (F.col("x.grp") != F.col("y.grp")) & _near("x", "y"))
+    rest = staging.table(placed.join(mixed, "key").select("node", "grp").distinct().join(about, "node"), "rest")
+    texts = staging.table(texts.join(rest.select(F.col("node").alias("doc_id")), "doc_id", "left_semi"), "rest-texts")
+    rarest = staging.table(_rarest_shingles(texts, percent).join(rest, "node"), "rarest")
+    x, y = rarest.alias("x"), rarest.alias("y")
+    across = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.node") < F.col("y.node"))
+                    & (F.col("x.grp") != F.col("y.grp")) & _near("x", "y") & _may_overlap("x", "y", percent))
     across = across.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
-    untried = staging.table(across.join(tried, ["a", "b"], "left_anti"), "other-pairs")
+    in_order = tried.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    untried = staging.table(across.join(in_order, ["a", "b"], "left_anti"), "other-pairs")
     if not untried.isEmpty():
         links = links.unionByName(_confirmed(staging, texts, untried, percent))
         groups = staging.table(edge_components(spark, links, "a", "b"), "all-groups")
