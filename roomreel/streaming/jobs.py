@@ -20,13 +20,15 @@ from roomreel.streaming.snapshots import SnapshotTable
 
 
 def _reader(spark: SparkSession, schema, source: str, files_per_trigger: int | None):
-    """A file stream over ``source``: a folder, or ``folder/pattern`` to pick matching files
-    from a folder holding other tables too."""
+    """A file stream over ``source``: a folder of Parquet files, a single file, or
+    ``folder/pattern`` to pick matching files from a folder holding other tables too."""
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     folder, _, pattern = source.rstrip("/").rpartition("/")
-    if any(ch in pattern for ch in "*?[") or pattern.endswith(".parquet"):
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if any(ch in pattern for ch in "*?[") or files.exists(path) and files.getFileStatus(path).isFile():
         return reader.option("pathGlobFilter", pattern).parquet(folder)
     return reader.parquet(source)
 
