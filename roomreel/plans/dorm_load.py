@@ -144,11 +144,11 @@ def decide_runs(spark: SparkSession, elements: DataFrame, prior_room_ids: DataFr
         .join(prior_student_ids, "id", "left_anti")
         .join(prior_room_ids.select(F.col("id").alias("room")), "room", "left_anti")
         .select("run_id", "ord", F.col("id").alias("sid"), "room"), "dorm-room-checks")
-    accepted = clean
+    accepted, failing = clean, needs
     if not needs.isEmpty():
-        accepted = _settle_room_checks(staging, clean, needs, rooms_in, first_in_run)
+        accepted, failing = _settle_room_checks(staging, clean, needs, rooms_in, first_in_run)
 
-    fk_failures = (needs.join(accepted.select("run_id"), "run_id", "left_anti")
+    fk_failures = (failing.select("run_id", "sid")
                    .join(first_in_run.select("run_id", F.col("id").alias("sid"), "pos"),
                          ["run_id", "sid"]))
     acc_ids = accepted.select("run_id")
@@ -177,8 +177,9 @@ def decide_runs(spark: SparkSession, elements: DataFrame, prior_room_ids: DataFr
 
 
 def _settle_room_checks(staging: Staging, clean: DataFrame, needs: DataFrame,
-                        rooms_in: DataFrame, first_in_run: DataFrame) -> DataFrame:
-    """The accepted runs among ``clean`` once every room check in ``needs`` is decided.
+                        rooms_in: DataFrame, first_in_run: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The accepted runs among ``clean`` once every room check in ``needs`` is decided, and
+    the checks that failed.
 
     Starts from all clean runs and drops runs whose checks fail given the runs still
     accepted, until nothing changes (acceptance is monotone, so this reaches the same set a
@@ -207,7 +208,7 @@ def _settle_room_checks(staging: Staging, clean: DataFrame, needs: DataFrame,
             clean.join(failing.select("run_id"), "run_id", "left_anti"), "dorm-accepted")
         new_size = narrowed.count()
         if new_size == size:
-            return narrowed
+            return narrowed, staging.table(failing, "dorm-failed-checks")
         accepted, size = narrowed, new_size
 
 

@@ -55,7 +55,9 @@ def parse_elements(docs: DataFrame) -> DataFrame:
     when clean), id INT, name STRING (fitted), birthday DATE, room INT, sex STRING.
     """
     keys = F.json_object_keys("doc")
-    is_object = keys.isNotNull() & F.col("doc").rlike(r"\}\s*$")
+    # Read as the only element of an array, a text with anything after its object is malformed.
+    alone = F.from_json(F.concat(F.lit("["), "doc", F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
+    is_object = keys.isNotNull() & (F.size(alone) == 1) & F.get(alone, F.lit(0)).isNotNull()
     j = F.col("_j")
     student = F.col("kind") == F.lit(STUDENTS)
 
