@@ -42,8 +42,15 @@ def completed_years(start: Column, end: Column) -> Column:
 
 
 def elapsed_micros(start: Column, end: Column) -> Column:
-    """Exact signed microseconds from ``start`` to ``end``."""
-    return F.timestamp_diff("MICROSECOND", start, end)
+    """Exact signed microseconds from ``start`` to ``end``.
+
+    The timestamps have no zone and are subtracted as they are, so no clock change of the
+    session's time zone can add or lose an hour.
+    """
+    span = end.cast("timestamp_ntz") - start.cast("timestamp_ntz")
+    part = lambda unit: F.extract(F.lit(unit), span)
+    seconds = (part("DAY").cast("bigint") * 24 + part("HOUR")) * 3600 + part("MINUTE") * 60
+    return seconds * MICROS_PER_SECOND + (part("SECOND") * MICROS_PER_SECOND).cast("bigint")
 
 
 def micros_for_sum(micros: Column) -> Column:

@@ -24,7 +24,7 @@ from roomreel.plans import revenue as rv
 from roomreel.plans.dorm_load import DormStore, load_runs
 from roomreel.plans.export import export_reports, label_reports
 from roomreel.plans.integrity import integrity_report
-from roomreel.session import fresh_dir, work_dir
+from roomreel.session import fresh_dir, lasting_dir, work_dir
 from roomreel.sources.dorm_docs import element_violations, parse_elements
 from roomreel.sources.tables import RentalTables, read_table, table_path
 from roomreel.streaming import jobs as sj
@@ -74,7 +74,7 @@ def rental_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
                top_revenue_category(spark, data_dir), films_not_in_inventory(spark, data_dir),
                top_actors_in_category(spark, data_dir), customer_activity_by_city(spark, data_dir),
                top_category_by_city_hours(spark, data_dir)]
-    return export_reports(spark, label_reports(reports), fresh_dir(spark, "rental-export"))
+    return export_reports(spark, label_reports(reports), lasting_dir(spark, "rental-export", data_dir))
 
 
 # Dorm jobs -------------------------------------------------------------------------------
@@ -91,13 +91,15 @@ def _dorm_docs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def loaded_dorm_store(spark: SparkSession, data_dir: str) -> DormStore:
-    """A store holding every run of ``data_dir``'s dorm_docs, loaded once per application."""
-    key = (spark.sparkContext.applicationId, data_dir)
-    if key not in _LOADED:
-        store = DormStore(fresh_dir(spark, "dorm-store"))
-        load_runs(spark, _dorm_docs(spark, data_dir), store)
-        _LOADED[key] = store
-    return _LOADED[key]
+    """A store holding every run of ``data_dir``'s dorm_docs; runs that came since the last
+    call are loaded first."""
+    key, docs = (spark.sparkContext.applicationId, data_dir), _dorm_docs(spark, data_dir)
+    store = _LOADED.setdefault(key, DormStore(fresh_dir(spark, "dorm-store")))
+    dl.create_tables_if_absent(spark, store)
+    new = docs.select("run_id").join(dl.run_log(spark, store).select("run_id"), "run_id", "left_anti")
+    if not new.isEmpty():
+        load_runs(spark, docs, store)
+    return store
 
 
 def _stored(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -177,7 +179,7 @@ def dorm_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
                dr.youngest_rooms(students, REPORT_AS_OF),
                dr.widest_age_gap_rooms(students),
                dr.mixed_sex_rooms(students)]
-    return export_reports(spark, label_reports(reports), fresh_dir(spark, "dorm-export"))
+    return export_reports(spark, label_reports(reports), lasting_dir(spark, "dorm-export", data_dir))
 
 
 # Revenue, activity and catalogue reports -------------------------------------------------

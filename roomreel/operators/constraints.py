@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -19,13 +19,14 @@ def _as_json(cols: Sequence[str]) -> Column:
 
 
 def duplicate_keys(df: DataFrame, keys: Sequence[str], check: str) -> DataFrame:
-    """One row per key value held by more than one row (weight 1), non-null keys only."""
+    """The rows of every non-null key held by more than one row; each key counts once."""
     present = df
     for k in keys:
         present = present.where(F.col(k).isNotNull())
     dups = present.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)
-    return dups.select(F.lit(check).alias("check"), F.lit(1).cast("bigint").alias("weight"),
-                       _as_json([*keys, "rows"]).alias("row"))
+    rows = present.join(dups.select(*keys), list(keys)).select(*keys, _as_json(df.columns).alias("row"))
+    first = F.row_number().over(Window.partitionBy(*keys).orderBy("row")) == 1
+    return rows.select(F.lit(check).alias("check"), first.cast("bigint").alias("weight"), "row")
 
 
 def null_keys(df: DataFrame, key: str, check: str) -> DataFrame:

@@ -18,12 +18,13 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     return df.orderBy(*order).limit(k)
 
 
-def top_dense_ranks(df: DataFrame, order: Sequence[Column], n: int,
-                    rank_col: str = "_rank") -> DataFrame:
-    """Rows whose dense rank in ``order`` is at most ``n``: ties share a rank, ranks have no
-    gaps, so more than ``n`` rows may come back."""
-    ranked = df.withColumn(rank_col, F.dense_rank().over(Window.orderBy(*order)))
-    return ranked.where(F.col(rank_col) <= n).drop(rank_col)
+def top_dense_ranks(df: DataFrame, by: str, n: int) -> DataFrame:
+    """Rows whose dense rank by falling ``by`` is at most ``n``: ties share a rank, ranks have no
+    gaps, so more than ``n`` rows may come back.
+
+    Only the distinct values of ``by`` are put in order; ties stay where they are."""
+    best = df.select(by).distinct().orderBy(F.desc(by)).limit(n)
+    return df.join(best, by, "left_semi")
 
 
 def top_rows_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column],

@@ -68,7 +68,8 @@ def violations(t: RentalTables) -> DataFrame:
 def integrity_report(spark: SparkSession, tables: RentalTables, quarantine_dir: str) -> DataFrame:
     """(check, violations) for every check; violating rows land in ``quarantine_dir``."""
     violations(tables).write.mode("overwrite").partitionBy("check").parquet(quarantine_dir)
-    written = spark.read.parquet(quarantine_dir)
+    # Clean tables leave an empty folder, which has no schema of its own.
+    written = spark.read.schema("weight bigint, row string, check string").parquet(quarantine_dir)
     counts = written.groupBy("check").agg(F.sum("weight").alias("violations"))
     checks = spark.createDataFrame([(n,) for n in check_names()], "check string")
     return (checks.join(counts, "check", "left")

@@ -73,9 +73,8 @@ def city_category_hours(city: DataFrame, address: DataFrame, customer: DataFrame
                                                       F.col("return_date"))).alias("micros")))
     per_cust_copy = (returned.groupBy("customer_id", "inventory_id")
                      .agg(F.count(F.lit(1)).alias("rentals"), F.sum("micros").alias("micros")))
-    cities = (customer.select("customer_id", "address_id")
-              .join(address.select("address_id", "city_id"), "address_id")
-              .select("customer_id", "city_id"))
+    # ``city`` may be filtered: rentals of customers elsewhere end at this join.
+    cities = customer_cities(customer, address, city).select("customer_id", "city_id")
     per_city_copy = (per_cust_copy.join(cities, "customer_id")
                      .groupBy("city_id", "inventory_id")
                      .agg(F.sum("rentals").alias("rentals"), F.sum("micros").alias("micros")))

@@ -7,6 +7,7 @@ storage; only a ``local`` master may fall back to a fresh folder on the local di
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -81,6 +82,14 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+def lasting_dir(spark: SparkSession, purpose: str, source: str) -> str:
+    """The folder for ``purpose`` and the input ``source``, the same in every application that
+    uses the same ``spark.checkpoint.dir``."""
+    work_dir(spark)
+    base = spark.conf.get("spark.checkpoint.dir", None) or work_dir(spark)
+    return f"{base.rstrip('/')}/{purpose}-{hashlib.sha1(source.encode()).hexdigest()[:12]}"
+
+
 class Staging:
     """Intermediate tables of one job run, written under one folder the run creates.
 
