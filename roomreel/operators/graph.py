@@ -8,7 +8,7 @@ and the loop ends when a round changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roomreel.session import work_dir
@@ -90,57 +90,22 @@ def min_label_components(spark: SparkSession, memberships: DataFrame, node: str,
             .select("node", F.coalesce("component", "node").alias("component")))
 
 
-def shared_group_pairs(memberships: DataFrame, node: str, group: str, min_shared: int,
-                       large_group: int = 64) -> DataFrame:
+def shared_group_pairs(memberships: DataFrame, node: str, group: str, min_shared: int) -> DataFrame:
     """(a, b, shared) for node pairs a < b in at least ``min_shared`` common groups.
 
-    Exact, without enumerating the pairs of a large group.  Nodes in fewer than
-    ``min_shared`` groups cannot qualify and are dropped.  Groups of at most ``large_group``
-    members ("small") are paired by a self-join, which costs at most ``large_group``
-    pairs per member.  Every node gets a signature: the sorted array of the large groups it
-    belongs to.  Pairs found through small groups add the overlap of their signatures;
-    pairs that share only large groups are found by comparing distinct signatures (a
-    large group whose members share one signature yields one comparison, not a quadratic
-    number of node pairs) and expanded to node pairs only when the overlap qualifies, so
-    every emitted pair is a result row.
+    Groups are ordered by size, and every node leaves out its ``min_shared - 1`` largest when
+    candidate pairs are looked for.  A pair that shares ``min_shared`` groups has that many
+    minus one above the smallest of them, so both nodes keep at least that one.  Candidates are
+    then counted over all groups.
     """
     m = memberships.select(F.col(node).alias("n"), F.col(group).alias("g")).distinct()
-    busy = m.groupBy("n").agg(F.count(F.lit(1)).alias("k")).where(F.col("k") >= min_shared)
-    m = m.join(busy.select("n"), "n", "left_semi")
-    sizes = m.groupBy("g").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") >= 2)
-    small = m.join(sizes.where(F.col("size") <= large_group).select("g"), "g", "left_semi")
-    large = m.join(sizes.where(F.col("size") > large_group).select("g"), "g", "left_semi")
-    sigs = large.groupBy("n").agg(F.array_sort(F.collect_list("g")).alias("sig"))
-
-    # Pairs meeting in at least one small group, plus the large groups they also share.
-    via_small = (small.select("g", F.col("n").alias("a"))
-                 .join(small.select("g", F.col("n").alias("b")), "g")
-                 .where(F.col("a") < F.col("b"))
-                 .groupBy("a", "b").agg(F.count(F.lit(1)).alias("in_small")))
-    sig_a = sigs.select(F.col("n").alias("a"), F.col("sig").alias("sig_a"))
-    sig_b = sigs.select(F.col("n").alias("b"), F.col("sig").alias("sig_b"))
-    overlap = F.coalesce(F.size(F.array_intersect("sig_a", "sig_b")), F.lit(0))
-    first = (via_small.join(sig_a, "a", "left").join(sig_b, "b", "left")
-             .select("a", "b", (F.col("in_small") + overlap).alias("shared"))
-             .where(F.col("shared") >= min_shared))
-
-    # Pairs sharing only large groups: compare distinct signatures, then expand.
-    members = sigs.where(F.size("sig") >= min_shared)
-    distinct_sigs = members.select("sig").distinct()
-    by_group = distinct_sigs.select("sig", F.explode("sig").alias("g"))
-    sig_pairs = (by_group.select(F.col("sig").alias("s1"), "g")
-                 .join(by_group.select(F.col("sig").alias("s2"), "g"), "g")
-                 .where(F.col("s1") < F.col("s2")).select("s1", "s2").distinct()
-                 .withColumn("shared", F.size(F.array_intersect("s1", "s2")))
-                 .where(F.col("shared") >= min_shared))
-    same_sig = distinct_sigs.select(F.col("sig").alias("s1"), F.col("sig").alias("s2"),
-                                    F.size("sig").alias("shared"))
-    left_nodes = members.select(F.col("n").alias("a"), F.col("sig").alias("s1"))
-    right_nodes = members.select(F.col("n").alias("b"), F.col("sig").alias("s2"))
-    across = (sig_pairs.join(left_nodes, "s1").join(right_nodes, "s2")
-              .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "shared"))
-    within = (same_sig.join(left_nodes, "s1").join(right_nodes, "s2")
-              .where(F.col("a") < F.col("b")).select("a", "b", "shared"))
-    second = (across.unionByName(within)
-              .join(via_small.select("a", "b"), ["a", "b"], "left_anti"))
-    return first.unionByName(second)
+    sizes = m.groupBy("g").agg(F.count(F.lit(1)).alias("size"))
+    largest_first = Window.partitionBy("n").orderBy(F.desc("size"), F.desc("g"))
+    kept = (m.join(sizes, "g").withColumn("rank", F.row_number().over(largest_first))
+            .where(F.col("rank") >= min_shared).select("n", "g"))
+    pairs = (kept.select("g", F.col("n").alias("a")).join(kept.select("g", F.col("n").alias("b")), "g")
+             .where(F.col("a") < F.col("b")).select("a", "b").distinct())
+    return (pairs.join(m.select(F.col("n").alias("a"), "g"), "a")
+            .join(m.select(F.col("n").alias("b"), "g"), ["b", "g"])
+            .groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"))
+            .where(F.col("shared") >= min_shared))

@@ -93,26 +93,3 @@ def birthday_range(students: DataFrame, lo: dt.date | str, hi: dt.date | str) ->
     lo_d = dt.date.fromisoformat(lo) if isinstance(lo, str) else lo
     hi_d = dt.date.fromisoformat(hi) if isinstance(hi, str) else hi
     return students.where((F.col("birthday") >= F.lit(lo_d)) & (F.col("birthday") <= F.lit(hi_d)))
-
-
-# The four classic dorm reports stated in DuckDB SQL over the stored ``rooms`` and
-# ``students`` tables, with ages on 2025-02-28, as an independent check.
-ROOM_OCCUPANCY_SQL = """
-SELECT r.name AS room_name, CAST(COUNT(s.id) AS BIGINT) AS number_of_students
-FROM rooms r JOIN students s ON r.id = s.room
-GROUP BY r.id, r.name ORDER BY number_of_students, r.id
-"""
-
-YOUNGEST_ROOMS_SQL = """
-SELECT room, CAST(floor(avg(date_part('year', age(TIMESTAMP '2025-02-28 00:00:00', birthday)))) AS BIGINT) AS avg_age
-FROM students GROUP BY room ORDER BY avg_age ASC NULLS LAST, room ASC NULLS LAST LIMIT 5
-"""
-
-WIDEST_AGE_GAP_ROOMS_SQL = """
-SELECT room, CAST(date_part('year', age(max(birthday), min(birthday))) AS BIGINT) AS difference_age
-FROM students GROUP BY room ORDER BY difference_age DESC NULLS FIRST, room ASC NULLS LAST LIMIT 5
-"""
-
-MIXED_SEX_ROOMS_SQL = """
-SELECT room FROM students GROUP BY room HAVING COUNT(DISTINCT sex) > 1
-"""

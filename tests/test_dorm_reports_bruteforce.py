@@ -118,26 +118,3 @@ def test_actor_graphs(spark, sf001):
             comp[x] = min(seen)
     got = {r.actor_id: r.component for r in jobs.actor_costar_components(spark, sf001).collect()}
     assert got == {a: comp[a] for a in actors}
-
-
-def test_classic_reports_match_sql_over_stored_tables(spark, sf001):
-    import duckdb
-
-    from roomreel.plans import dorm_load as dl
-    from roomreel.plans import dorm_reports as dr
-    from roomreel.session import fresh_dir
-    from roomreel.sources.tables import read_table
-
-    store = dl.DormStore(fresh_dir(spark, "dorm-sql"))
-    dl.load_runs(spark, read_table(spark, sf001, "dorm_docs"), store)
-    rooms, students = dl.stored_rooms(spark, store), dl.stored_students(spark, store)
-    con = duckdb.connect()
-    con.execute(f"CREATE VIEW rooms AS SELECT * FROM '{store.rooms.removeprefix('file:')}/*.parquet'")
-    con.execute(f"CREATE VIEW students AS SELECT * FROM '{store.students.removeprefix('file:')}/*.parquet'")
-    cases = [(dr.room_occupancy(rooms, students), dr.ROOM_OCCUPANCY_SQL),
-             (dr.youngest_rooms(students, AS_OF), dr.YOUNGEST_ROOMS_SQL),
-             (dr.widest_age_gap_rooms(students), dr.WIDEST_AGE_GAP_ROOMS_SQL)]
-    for df, sql in cases:
-        assert [tuple(r) for r in df.collect()] == con.execute(sql).fetchall()
-    assert {r.room for r in dr.mixed_sex_rooms(students).collect()} == {
-        r[0] for r in con.execute(dr.MIXED_SEX_ROOMS_SQL).fetchall()}

@@ -96,6 +96,7 @@ def test_pairs_exact_with_large_casts(spark):
             if film == 100 or actor % (film - 99) == 0:
                 pairs.add((actor, film))
     df = spark.createDataFrame(sorted(pairs), "actor_id bigint, film_id bigint")
-    for large in (3, 8, 1000):
-        got = {tuple(r) for r in shared_group_pairs(df, "actor_id", "film_id", 3, large).collect()}
+    for ansi in ("true", "false"):
+        spark.conf.set("spark.sql.ansi.enabled", ansi)
+        got = {tuple(r) for r in shared_group_pairs(df, "actor_id", "film_id", 3).collect()}
         assert got == _brute_pairs(pairs, 3), large

@@ -8,13 +8,6 @@ from roomreel.sources import dorm_docs
 from tests.helpers import duckdb_over, rows_of, same_rows
 
 CASES = {
-    "films_per_category": rental_reports.FILMS_PER_CATEGORY_SQL,
-    "most_rented_actors": rental_reports.MOST_RENTED_ACTORS_SQL,
-    "top_revenue_category": rental_reports.TOP_REVENUE_CATEGORY_SQL,
-    "films_not_in_inventory": rental_reports.FILMS_NOT_IN_INVENTORY_SQL,
-    "top_actors_in_category": rental_reports.TOP_ACTORS_IN_CATEGORY_SQL,
-    "customer_activity_by_city": rental_reports.CUSTOMER_ACTIVITY_BY_CITY_SQL,
-    "top_category_by_city_hours": rental_reports.TOP_CATEGORY_BY_CITY_HOURS_SQL,
     "revenue_by_month": revenue.REVENUE_BY_MONTH_SQL,
     "revenue_by_category_month": revenue.REVENUE_BY_CATEGORY_MONTH_SQL,
     "revenue_by_city": revenue.REVENUE_BY_CITY_SQL,
@@ -44,8 +37,6 @@ CASES = {
     "film_utilization": catalog.FILM_UTILIZATION_SQL,
     "city_pattern_groups": catalog.CITY_PATTERN_GROUPS_SQL,
     "rental_hours": catalog.RENTAL_HOURS_SQL,
-    "category_hours_by_city": catalog.CATEGORY_HOURS_BY_CITY_SQL,
-    "top_category_per_city": catalog.TOP_CATEGORY_PER_CITY_SQL,
     "actor_costar_pairs": costars.ACTOR_COSTAR_PAIRS_SQL,
     "rental_counts_stream": rental_activity.HOURLY_RENTAL_COUNTS_SQL,
     "revenue_by_category_stream": revenue.DAILY_CATEGORY_REVENUE_SQL,

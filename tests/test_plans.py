@@ -29,9 +29,9 @@ def test_top_k_keeps_k_rows_per_task(spark, sf001):
     assert "TakeOrderedAndProject" in plan
 
 
-def test_rank_limit_runs_before_the_shuffle(spark, sf001):
+def test_ties_are_not_ranked_in_one_task(spark, sf001):
     plan = executed_plan(jobs.top_actors_in_category(spark, sf001))
-    assert "WindowGroupLimit" in plan and "Partial" in plan
+    assert "Window" not in plan and "TakeOrderedAndProject" in plan
 
 
 def test_scans_read_only_needed_columns(spark, sf001):
