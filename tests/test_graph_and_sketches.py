@@ -99,4 +99,4 @@ def test_pairs_exact_with_large_casts(spark):
     for ansi in ("true", "false"):
         spark.conf.set("spark.sql.ansi.enabled", ansi)
         got = {tuple(r) for r in shared_group_pairs(df, "actor_id", "film_id", 3).collect()}
-        assert got == _brute_pairs(pairs, 3), large
+        assert got == _brute_pairs(pairs, 3)
