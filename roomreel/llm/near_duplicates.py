@@ -201,6 +201,9 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = 75) ->
     entries = nodes.select(F.col("doc_id").alias("node"), F.explode("keys").alias("key"))
     shared = entries.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
     members = staging.table(entries.join(shared, "key"), "members")
+    # Only these texts are looked at again; they are picked out once.
+    sharing = staging.table(members.select(F.col("node").alias("doc_id")).distinct(), "sharing")
+    texts = staging.table(texts.join(sharing, "doc_id", "left_semi"), "texts")
     weights = members.groupBy("node").agg(F.sum("n").alias("weight"))
     most_central = F.max_by("node", F.struct("weight", -F.col("node"))).alias("first")
     centres = members.join(weights, "node").groupBy("key").agg(most_central)
@@ -222,8 +225,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = 75) ->
     mixed = (placed.groupBy("key").agg(F.min("grp").alias("low"), F.max("grp").alias("high"))
              .where(F.col("low") < F.col("high")).select("key"))
     rest = staging.table(placed.join(mixed, "key").select("node", "grp").distinct().join(about, "node"), "rest")
-    texts = staging.table(texts.join(rest.select(F.col("node").alias("doc_id")), "doc_id", "left_semi"), "rest-texts")
-    rarest = staging.table(_rarest_shingles(texts, percent).join(rest, "node"), "rarest")
+    open_texts = texts.join(rest.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
+    rarest = staging.table(_rarest_shingles(open_texts, percent).join(rest, "node"), "rarest")
     x, y = rarest.alias("x"), rarest.alias("y")
     across = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.node") < F.col("y.node"))
                     & (F.col("x.grp") != F.col("y.grp")) & _near("x", "y") & _may_overlap("x", "y", percent))
