@@ -30,7 +30,7 @@ CLASSES = 256       # classes of all other words
 END = -1            # stands for the end of a text among words; its low byte is no class of words
 STATES, ROUNDS = 8, 4
 WINDOW = 256        # training reads long texts in windows of so many words
-SEED_TEXTS = 400    # texts from which the states' first word distributions are taken
+SEED_TEXTS = 200    # texts from which the states' first word distributions are taken
 
 
 @dataclass
@@ -181,8 +181,11 @@ def _expect(shared):
 def _first_model(seeds: list[np.ndarray], unigram: np.ndarray, states: int) -> Model:
     """States that each lean towards the words of one seed text, chosen far from one another."""
     n = len(unigram)
-    counts = np.stack([np.bincount(s, minlength=n) for s in seeds]) if seeds else np.zeros((1, n))
-    likes = np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))
+    counts = np.zeros((max(1, len(seeds)), n), np.float32)
+    for row, symbols in zip(counts, seeds):
+        row += np.bincount(symbols, minlength=n)
+    likes = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
+    np.sqrt(likes, out=likes)
     chosen = [int(np.argmax((counts > 0).sum(axis=1)))]
     while len(chosen) < min(states, len(likes)):
         # Add up each text's likeness to the chosen ones; long texts say more about their kind.
