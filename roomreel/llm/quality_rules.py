@@ -12,7 +12,7 @@ on at most 3 ** len(RULES) pattern counts, whatever the size of the corpus.
 
 from __future__ import annotations
 
-from math import exp, log, prod
+from math import log, prod
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
