@@ -3,7 +3,7 @@
 import pytest
 
 from roomreel import jobs
-from roomreel.plans import catalog, costars, integrity, rental_activity, rental_reports, revenue
+from roomreel.plans import catalog, costars, integrity, rental_activity, revenue
 from roomreel.sources import dorm_docs
 from tests.helpers import duckdb_over, rows_of, same_rows
 
