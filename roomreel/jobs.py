@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roomreel.plans import approx as apx
 from roomreel.plans import catalog as cat
@@ -98,7 +99,7 @@ def loaded_dorm_store(spark: SparkSession, data_dir: str) -> DormStore:
     dl.create_tables_if_absent(spark, store)
     new = docs.select("run_id").join(dl.run_log(spark, store).select("run_id"), "run_id", "left_anti")
     if not new.isEmpty():
-        load_runs(spark, docs, store)
+        load_runs(spark, docs, store, changed=new.distinct())
     return store
 
 
@@ -111,6 +112,7 @@ def dorm_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every run from empty tables; one row per run with what it inserted."""
     store = DormStore(fresh_dir(spark, "dorm-store"))
     decisions = load_runs(spark, _dorm_docs(spark, data_dir), store)
+    dl.lay_out_students(spark, store)
     _LOADED[(spark.sparkContext.applicationId, data_dir)] = store
     return decisions
 
@@ -422,3 +424,26 @@ def dorm_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace every received dorm element to what the load did with it."""
     store = loaded_dorm_store(spark, data_dir)
     return dl.run_audit(parse_elements(_dorm_docs(spark, data_dir)), dl.run_log(spark, store))
+
+
+def dorm_outdated_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored rooms and students that later accepted files contradict, field by field."""
+    store = loaded_dorm_store(spark, data_dir)
+    return dl.outdated_records(parse_elements(_dorm_docs(spark, data_dir)), dl.run_log(spark, store),
+                               *_stored(spark, data_dir))
+
+
+def film_stockouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RentalTables(spark, data_dir)
+    return ra.film_stockouts(t.rental, t.inventory, RENTAL_AS_OF)
+
+
+def rental_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write one wide row per rental, split by month, and return the table as read back."""
+    t = RentalTables(spark, data_dir)
+    wide = cat.rental_wide_table(t.rental, t.inventory, t.film, t.film_category, t.category,
+                                 t.customer, t.address, t.city, t.payment)
+    out = fresh_dir(spark, "rental-wide")
+    (wide.withColumn("month", F.date_format("rental_date", "yyyy-MM"))
+     .hint("rebalance", F.col("month")).write.mode("overwrite").partitionBy("month").parquet(out))
+    return spark.read.schema(wide.schema).parquet(out).select(wide.columns)

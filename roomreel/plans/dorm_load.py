@@ -14,14 +14,21 @@ re-evaluates all runs at once with joins until the accepted set stops shrinking.
 limit equals the sequential result, and each pass is a set-based Spark job whose size is
 bounded by the student rows that need a room check; in practice it settles in one or two
 passes.
+
+Every row a load writes carries the load's name, and the load counts only once its name is in
+the list of complete loads, which is written last.  A load that stops halfway therefore leaves
+nothing that readers or a later load can see.
 """
 
 from __future__ import annotations
 
+import hashlib
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from roomreel.operators.ranking import first_by
@@ -35,8 +42,12 @@ UNKNOWN_ROOM = "unknown_room"
 
 RUN_LOG_SCHEMA = ("run_id bigint, run_at timestamp_ntz, landed_at timestamp_ntz, "
                   "accepted boolean, rooms_added bigint, students_added bigint, "
-                  "rules array<string>")
-QUARANTINE_SCHEMA = "run_id bigint, kind string, pos int, rule string, doc string"
+                  "rules array<string>, load string")
+QUARANTINE_SCHEMA = "run_id bigint, kind string, pos int, rule string, doc string, load string"
+LAYOUT_SCHEMA = "loads bigint, buckets int"
+# Which run stored a row, and in which load.
+_ORIGIN = [StructField("run_id", LongType()), StructField("load", StringType())]
+STUDENTS_PER_BUCKET = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -44,8 +55,6 @@ class DormStore:
     """Locations of the stored dorm tables under one root folder."""
 
     root: str
-    # Buckets of the room layout; fixed per store so later sessions can re-register it.
-    room_buckets: int = 32
 
     @property
     def rooms(self) -> str:
@@ -59,6 +68,14 @@ class DormStore:
     def runs(self) -> str:
         return f"{self.root}/runs"
 
+    @property
+    def loads(self) -> str:
+        return f"{self.root}/loads"
+
+    @property
+    def layouts(self) -> str:
+        return f"{self.root}/layouts"
+
     @property
     def quarantine(self) -> str:
         return f"{self.root}/quarantine"
@@ -81,24 +98,45 @@ def _read_or_create(spark: SparkSession, path: str, schema) -> DataFrame:
         return spark.read.schema(schema).parquet(path)
 
 
+def _with_origin(schema: StructType) -> StructType:
+    return StructType([*schema.fields, *_ORIGIN])
+
+
 def create_tables_if_absent(spark: SparkSession, store: DormStore) -> None:
-    """Create the rooms, students and run-log tables when they do not exist; keep them
-    unchanged when they do."""
-    _read_or_create(spark, store.rooms, ROOMS)
-    _read_or_create(spark, store.students, STUDENTS)
+    """Create the store's tables when they do not exist; keep them unchanged when they do."""
+    _read_or_create(spark, store.rooms, _with_origin(ROOMS))
+    _read_or_create(spark, store.students, _with_origin(STUDENTS))
     _read_or_create(spark, store.runs, RUN_LOG_SCHEMA)
+    _read_or_create(spark, store.quarantine, QUARANTINE_SCHEMA)
+    _read_or_create(spark, store.loads, "load string")
+
+
+def run_log(spark: SparkSession, store: DormStore) -> DataFrame:
+    """The latest decision about every run, with the load that made it."""
+    complete = spark.read.schema("load string").parquet(store.loads)
+    log = spark.read.schema(RUN_LOG_SCHEMA).parquet(store.runs).join(complete, "load", "left_semi")
+    latest = log.groupBy("run_id").agg(F.max("load").alias("load"))
+    return log.join(latest, ["run_id", "load"], "left_semi")
+
+
+def _rows_in_force(spark: SparkSession, store: DormStore, path: str, schema) -> DataFrame:
+    """Rows of a table that the latest decision about their run wrote."""
+    return (spark.read.schema(schema).parquet(path)
+            .join(run_log(spark, store).select("run_id", "load"), ["run_id", "load"], "left_semi"))
 
 
 def stored_rooms(spark: SparkSession, store: DormStore) -> DataFrame:
-    return spark.read.schema(ROOMS).parquet(store.rooms)
+    return _rows_in_force(spark, store, store.rooms, _with_origin(ROOMS)).select(ROOMS.fieldNames())
 
 
 def stored_students(spark: SparkSession, store: DormStore) -> DataFrame:
-    return spark.read.schema(STUDENTS).parquet(store.students)
+    return _rows_in_force(spark, store, store.students, _with_origin(STUDENTS)).select(STUDENTS.fieldNames())
 
 
-def run_log(spark: SparkSession, store: DormStore) -> DataFrame:
-    return spark.read.schema(RUN_LOG_SCHEMA).parquet(store.runs)
+def quarantined(spark: SparkSession, store: DormStore) -> DataFrame:
+    """(run_id, kind, pos, rule, doc): elements of rejected runs that broke a rule."""
+    return _rows_in_force(spark, store, store.quarantine, QUARANTINE_SCHEMA).select(
+        "run_id", "kind", "pos", "rule", "doc")
 
 
 def _runs_of(elements: DataFrame, by_landing: bool) -> DataFrame:
@@ -212,28 +250,56 @@ def _settle_room_checks(staging: Staging, clean: DataFrame, needs: DataFrame,
         accepted, size = narrowed, new_size
 
 
-def load_runs(spark: SparkSession, docs: DataFrame, store: DormStore,
-              by_landing: bool = False) -> DataFrame:
-    """Apply every run of ``docs`` not yet in the store's run log, then lay students out.
-
-    Writes in the order rooms, students, run log, so a rerun after a stop at any point finds
-    the same stored rows and adds nothing twice.  Returns the decisions of this call's runs:
-    run_id, run_at, accepted, rooms_added, students_added.
+def _due_runs(docs: DataFrame, log: DataFrame, by_landing: bool, changed: DataFrame | None) -> DataFrame:
+    """(run_id): the runs to decide; see ``load_runs``."""
+    if changed is None:
+        return docs.select("run_id").distinct().join(log, "run_id", "left_anti")
+    logged = F.col("landed_at" if by_landing else "run_at")
+    arrived = F.max("received_at") if by_landing else F.min("run_at")
+    now = docs.join(changed, "run_id", "left_semi").groupBy("run_id").agg(arrived.alias("t"))
+    before = log.join(changed, "run_id", "left_semi").select("run_id", logged.alias("t"))
+    first = (now.unionByName(before).orderBy("t", "run_id").limit(1)
+             .select(F.col("t").alias("first_t"), F.col("run_id").alias("first_id")))
+    # One row, which every logged run is compared with.
+    later = log.join(F.broadcast(first), (logged > F.col("first_t"))
+                     | ((logged == F.col("first_t")) & (F.col("run_id") >= F.col("first_id"))), "left_semi")
+    return changed.select("run_id").unionByName(later.select("run_id")).distinct()
+
+
+def load_runs(spark: SparkSession, docs: DataFrame, store: DormStore, by_landing: bool = False,
+              changed: DataFrame | None = None) -> DataFrame:
+    """Decide runs of ``docs`` and store what the accepted ones add.
+
+    By default these are the runs that the store has not decided yet, applied after all it has.
+    With ``changed``, a table of run ids, ``docs`` holds every element received so far: the
+    changed runs take their place in the order of runs, and runs after them are decided again.
+
+    The load's name is written last, so a stop at any point changes nothing and a rerun starts
+    from the same stored rows.  Returns this call's decisions: run_id, run_at, accepted,
+    rooms_added, students_added.
     """
     create_tables_if_absent(spark, store)
-    done = run_log(spark, store).select("run_id")
-    pending = docs.join(done, "run_id", "left_anti")
-    elements = parse_elements(pending)
-    prior_rooms = stored_rooms(spark, store).select("id")
-    prior_students = stored_students(spark, store).select("id")
     staging = Staging(spark, "dorm-load-staging")
-    d = decide_runs(spark, elements, prior_rooms, prior_students, staging, by_landing)
-
+    due = staging.table(_due_runs(docs, run_log(spark, store), by_landing, changed), "due-runs")
+    load = f"{spark.read.parquet(store.loads).count():012d}-{uuid.uuid4().hex[:12]}"
+    decided_now = (spark.read.schema(RUN_LOG_SCHEMA).parquet(store.runs).where(F.col("load") == load)
+                   .select("run_id", "run_at", "accepted", "rooms_added", "students_added"))
+    if due.isEmpty():
+        staging.drop()
+        return decided_now
+
+    undisturbed = staging.table(run_log(spark, store).select("run_id", "load")
+                                .join(due, "run_id", "left_anti"), "undisturbed")
+
+    def prior_ids(path: str, schema: StructType) -> DataFrame:
+        rows = spark.read.schema(_with_origin(schema)).parquet(path)
+        return rows.join(undisturbed, ["run_id", "load"], "left_semi").select("id")
+
+    elements = parse_elements(docs.join(due, "run_id", "left_semi"))
+    d = decide_runs(spark, elements, prior_ids(store.rooms, ROOMS), prior_ids(store.students, STUDENTS),
+                    staging, by_landing)
     new_rooms = staging.table(d["rooms"], "dorm-new-rooms")
     new_students = staging.table(d["students"], "dorm-new-students")
-    new_rooms.select(*ROOMS.fieldNames()).write.mode("append").parquet(store.rooms)
-    new_students.select(*STUDENTS.fieldNames()).write.mode("append").parquet(store.students)
-
     added_rooms = new_rooms.groupBy("run_id").agg(F.count(F.lit(1)).alias("rooms_added"))
     added_students = new_students.groupBy("run_id").agg(F.count(F.lit(1)).alias("students_added"))
     decisions = (d["runs"].join(added_rooms, "run_id", "left").join(added_students, "run_id", "left")
@@ -242,60 +308,89 @@ def load_runs(spark: SparkSession, docs: DataFrame, store: DormStore,
                          F.coalesce("students_added", F.lit(0)).cast("bigint").alias("students_added"),
                          "rules"))
     decisions = staging.table(decisions, "dorm-decisions")
-    (d["quarantine"].join(decisions.where(~F.col("accepted")).select("run_id"), "run_id", "left_semi")
-     .write.mode("append").parquet(store.quarantine))
-    decisions.write.mode("append").parquet(store.runs)
-    inserted = decisions.where(F.col("students_added") > 0).limit(1).count() > 0
+    rejected = d["quarantine"].join(decisions.where(~F.col("accepted")), "run_id", "left_semi")
+
+    _append(new_rooms.select(*ROOMS.fieldNames(), "run_id"), store.rooms, load)
+    _append(new_students.select(*STUDENTS.fieldNames(), "run_id"), store.students, load)
+    _append(rejected, store.quarantine, load)
+    _append(decisions, store.runs, load)
+    _append(spark.range(1).select(), store.loads, load)
     staging.drop()
-    if inserted or not _layouts_exist(spark, store):
-        write_layouts(spark, store)
-    log = run_log(spark, store)
-    return (log.join(pending.select("run_id").distinct(), "run_id", "left_semi")
-            .select("run_id", "run_at", "accepted", "rooms_added", "students_added"))
+    return spark.read.schema(RUN_LOG_SCHEMA).parquet(store.runs).where(F.col("load") == load).select(
+        decided_now.columns)
 
 
-def _layouts_exist(spark: SparkSession, store: DormStore) -> bool:
-    try:
-        spark.read.parquet(store.students_by_room)
-        spark.read.parquet(store.students_by_birthday)
-    except AnalysisException:
-        return False
-    return True
+def _append(rows: DataFrame, path: str, load: str) -> None:
+    rows.withColumn("load", F.lit(load)).write.mode("append").parquet(path)
 
 
 def _bucket_table_name(store: DormStore) -> str:
-    import hashlib
     return "students_by_room_" + hashlib.sha1(store.root.encode()).hexdigest()[:12]
 
 
-def write_layouts(spark: SparkSession, store: DormStore) -> None:
-    """Rewrite the stored students laid out by room (bucketed) and by birthday (range
-    partitioned and sorted), so room joins and groupings skip the shuffle and birthday
-    ranges skip files."""
-    n = store.room_buckets
+def lay_out_students(spark: SparkSession, store: DormStore) -> int:
+    """Write the stored students by room (bucketed) and by birthday (sorted ranges), unless
+    that was done since the last load; returns the number of room buckets.
+
+    Room joins and groupings then skip the shuffle, and birthday ranges skip files.  The
+    number of buckets follows the number of students, and a bucket that one crowded room fills
+    is written by several tasks.
+    """
+    loads = spark.read.parquet(store.loads).count()
+    current = _read_or_create(spark, store.layouts, LAYOUT_SCHEMA).where(F.col("loads") == loads).first()
+    if current:
+        return current.buckets
     students = stored_students(spark, store)
-    (students.repartition(n, "room").write.mode("overwrite").bucketBy(n, "room").sortBy("room")
+    buckets = max(8, -(-students.count() // STUDENTS_PER_BUCKET))
+    in_bucket = students.withColumn("bucket", F.pmod(F.hash("room"), F.lit(buckets)))
+    (in_bucket.hint("rebalance", F.col("bucket")).drop("bucket")
+     .write.mode("overwrite").bucketBy(buckets, "room").sortBy("room")
      .option("path", store.students_by_room).saveAsTable(_bucket_table_name(store)))
-    (students.repartitionByRange(n, "birthday").sortWithinPartitions("birthday")
+    (students.repartitionByRange("birthday").sortWithinPartitions("birthday")
      .write.mode("overwrite").parquet(store.students_by_birthday))
+    (spark.createDataFrame([(loads, buckets)], LAYOUT_SCHEMA).write.mode("append").parquet(store.layouts))
+    return buckets
 
 
 def students_by_room(spark: SparkSession, store: DormStore) -> DataFrame:
     """The students table bucketed by room, registered in the session catalog when needed."""
-    name = _bucket_table_name(store)
+    buckets, name = lay_out_students(spark, store), _bucket_table_name(store)
     if not spark.catalog.tableExists(name):
-        n = store.room_buckets
         spark.sql(f"CREATE TABLE IF NOT EXISTS {name} "
                   f"(id INT, name STRING, birthday DATE, room INT, sex STRING) USING parquet "
-                  f"CLUSTERED BY (room) SORTED BY (room) INTO {n} BUCKETS "
+                  f"CLUSTERED BY (room) SORTED BY (room) INTO {buckets} BUCKETS "
                   f"LOCATION '{store.students_by_room}'")
     return spark.table(name)
 
 
 def students_by_birthday(spark: SparkSession, store: DormStore) -> DataFrame:
+    lay_out_students(spark, store)
     return spark.read.schema(STUDENTS).parquet(store.students_by_birthday)
 
 
+def outdated_records(elements: DataFrame, runs: DataFrame, rooms: DataFrame, students: DataFrame) -> DataFrame:
+    """(kind, id, field, stored_value, latest_value, latest_run_id): fields of stored records
+    that the last accepted run carrying the record's id gives another value.
+
+    ``runs`` is the run log.  Within a run the lowest position counts, as it does in a load.
+    """
+    fields = ["name", "birthday", "room", "sex"]
+    accepted = runs.where("accepted").select("run_id", F.col("run_at").alias("applied_at"))
+    texts = F.struct(*(F.col(f).cast("string").alias(f) for f in fields))
+    latest = (elements.join(accepted, "run_id").groupBy("kind", "id").agg(
+        F.max_by(F.struct("run_id", texts.alias("values")),
+                 F.struct("applied_at", "run_id", -F.col("pos"))).alias("latest")))
+    stored = rooms.withColumn("kind", F.lit(ROOMS_KIND)).unionByName(
+        students.withColumn("kind", F.lit(STUDENTS_KIND)), allowMissingColumns=True)
+    compared = F.explode(F.array(*(F.struct(
+        F.lit(f).alias("field"), F.col(f"stored.{f}").alias("stored_value"),
+        F.col(f"latest.values.{f}").alias("latest_value")) for f in fields)))
+    return (stored.select("kind", "id", texts.alias("stored")).join(latest, ["kind", "id"])
+            .select("kind", "id", compared.alias("c"), F.col("latest.run_id").alias("latest_run_id"))
+            .select("kind", "id", "c.*", "latest_run_id")
+            .where(~F.col("stored_value").eqNullSafe(F.col("latest_value"))))
+
+
 INSERTED, REPEATED_IN_RUN, ALREADY_STORED, REJECTED_RUN = (
     "inserted", "repeated_in_run", "already_stored", "rejected_run")
 

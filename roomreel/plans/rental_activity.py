@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomreel.functions.temporal import (MICROS_PER_DAY, as_of_column, elapsed_micros, hours_2dp,
-                                        month_start, whole_days)
-from roomreel.operators.running import running_peak
+                                        micros_for_sum, month_start, whole_days)
+from roomreel.operators.running import running_peak, running_total
 from roomreel.schemas import TOTAL
 
 AsOf = dt.datetime | str | None
@@ -303,3 +303,39 @@ SELECT rental_id, customer_id, return_date IS NOT NULL AS returned,
        CAST(CAST(ceil(us / 86400000000.0) AS BIGINT) * rental_rate AS DECIMAL(22,2)) AS late_fee
 FROM d WHERE us > 0
 """
+
+
+def film_stockouts(rental: DataFrame, inventory: DataFrame, as_of) -> DataFrame:
+    """(film_id, store_id, copies, stockouts, hours_sold_out): how often and how long every copy
+    of a film in a store was out at once.
+
+    A copy is out from its rental to its return, or to ``as_of`` while it is not returned, and
+    once however many of its rentals overlap.  Sold-out periods that touch are one.
+    """
+    spans = (rental.select("inventory_id", F.col("rental_date").alias("start"),
+                           F.coalesce("return_date", as_of_column(as_of)).alias("end"))
+             .where(F.col("end") > F.col("start")))
+    events = (spans.select("inventory_id", F.explode(F.array(
+        F.struct(F.col("start").alias("t"), F.lit(1).alias("d")),
+        F.struct(F.col("end").alias("t"), F.lit(-1).alias("d")))).alias("e"))
+        .groupBy("inventory_id", "e.t").agg(F.sum("e.d").alias("d")))
+    # A copy changes between in and out where its number of open rentals leaves or reaches 0.
+    open_rentals = running_total(events, "inventory_id", "t", "d", "month")
+    before = F.col("level") - F.col("d")
+    changes = open_rentals.select("inventory_id", "t", (
+        (F.col("level") > 0).cast("int") - (before > 0).cast("int")).alias("d")).where("d != 0")
+    stock = inventory.select("inventory_id", F.struct("film_id", "store_id").alias("shelf"))
+    copies = stock.groupBy("shelf").agg(F.count(F.lit(1)).alias("copies"))
+    out = running_total(changes.join(stock, "inventory_id").groupBy("shelf", "t").agg(F.sum("d").alias("d"))
+                        .where("d != 0"), "shelf", "t", "d", "month")
+    # A period begins where the last copy goes out and ends at the shelf's next change, so its
+    # length is the sum of its ends minus the sum of its beginnings.
+    level = out.join(copies, "shelf").select("shelf", "t", (
+        (F.col("level") == F.col("copies")).cast("int")
+        - (F.col("level") - F.col("d") == F.col("copies")).cast("int")).alias("edge")).where("edge != 0")
+    since_epoch = micros_for_sum(elapsed_micros(F.lit("1970-01-01").cast("timestamp_ntz"), F.col("t")))
+    sold_out = level.groupBy("shelf").agg(F.count_if(F.col("edge") > 0).alias("stockouts"),
+                                          F.sum(-F.col("edge") * since_epoch).alias("micros"))
+    return copies.join(sold_out, "shelf", "left").select(
+        "shelf.film_id", "shelf.store_id", "copies", F.coalesce("stockouts", F.lit(0)).alias("stockouts"),
+        hours_2dp(F.coalesce("micros", F.lit(0))).alias("hours_sold_out"))

@@ -120,8 +120,14 @@ def start_continuous_dorm_load(spark: SparkSession, docs_source: str, store: Dor
     """Start the continuous dorm load; see ``continuous_dorm_load``."""
     docs = _reader(spark, DORM_DOCS, docs_source, files_per_trigger)
 
+    landed = f"{store.root}/landed"
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        load_runs(spark, batch, store, by_landing=True)
+        # A replayed batch replaces its own rows.
+        batch.write.mode("overwrite").parquet(f"{landed}/batch={batch_id}")
+        rows = spark.read.schema(DORM_DOCS).parquet(landed)
+        changed = rows.where(F.col("batch") == batch_id).select("run_id").distinct()
+        load_runs(spark, rows.drop("batch"), store, by_landing=True, changed=changed)
 
     return (docs.writeStream.option("checkpointLocation", checkpoint_dir)
             .foreachBatch(apply).trigger(**(trigger or AVAILABLE_NOW)).start())
@@ -131,10 +137,10 @@ def continuous_dorm_load(spark: SparkSession, docs_source: str, store: DormStore
                          checkpoint_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """Apply dorm runs as their files land, in landing order, and return stored students.
 
-    Each micro-batch is loaded with the batch rules (all or nothing per run, new ids only),
-    its runs ordered by landing time (latest received row) then run id.  The store's run
-    log skips runs already applied, so a replayed batch changes nothing.  A micro-batch must
-    carry whole runs, which holds when each landed file is one source file.
+    Each run is loaded by the batch rules (all or nothing, new ids only) in the order in which
+    runs have landed in full, then by run id.  Landed elements are kept: when more of a run
+    arrives, or a run lands late, it and the runs after it are decided again.  A replayed
+    micro-batch changes nothing.
     """
     _run(start_continuous_dorm_load(spark, docs_source, store, checkpoint_dir,
                                     files_per_trigger=files_per_trigger))

@@ -163,12 +163,47 @@ def test_rerun_and_restart_change_nothing(spark):
     _, again = load(spark, rows, store)
     assert again == {} and stored(spark, store) == before
 
-    # A stop after the rooms of run 2 were appended but before anything else was written.
-    partial = dl.DormStore(fresh_dir(spark, "dorm-partial"))
-    load(spark, docs_rows(1, ROOMS, STUDENTS), partial)
-    spark.createDataFrame([(5, "R5")], "id int, name string").write.mode("append").parquet(partial.rooms)
-    load(spark, rows, partial)
-    assert stored(spark, partial) == before
+
+@pytest.mark.parametrize("writes", [1, 3, 4])
+def test_a_stopped_load_leaves_nothing_behind(spark, monkeypatch, writes):
+    """Run 2 is rejected, as it names room 5, which only run 3 brings; a stop after any of the
+    load's writes must not make room 5 look stored."""
+    student = {"id": 30, "name": "S", "birthday": "2001-01-01", "room": 5, "sex": "F"}
+    rows = (docs_rows(1, ROOMS, STUDENTS) + docs_rows(2, [], [student])
+            + docs_rows(3, [{"id": 5, "name": "R5"}], []))
+    append, done = dl._append, []
+
+    def stop_after(*args):
+        if len(done) == writes:
+            raise KeyboardInterrupt
+        done.append(args)
+        append(*args)
+
+    store = dl.DormStore(fresh_dir(spark, "dorm-stopped"))
+    monkeypatch.setattr(dl, "_append", stop_after)
+    with pytest.raises(KeyboardInterrupt):
+        load(spark, rows, store)
+    monkeypatch.setattr(dl, "_append", append)
+    assert stored(spark, store) == ({}, {})
+    _, decisions = load(spark, rows, store)
+    assert decisions == {1: (True, 4, 6), 2: (False, 0, 0), 3: (True, 1, 0)}
+    rooms, students = stored(spark, store)
+    assert sorted(rooms) == [1, 2, 3, 4, 5] and sorted(students) == [1, 2, 3, 4, 5, 6]
+    assert [tuple(r)[:4] for r in dl.quarantined(spark, store).collect()] == [(2, "students", 0, "unknown_room")]
+
+
+def test_outdated_records(spark):
+    rows = (docs_rows(1, ROOMS, STUDENTS)
+            + docs_rows(2, [{"id": 2, "name": "e"}, {"id": 2, "name": "later copy"}, {"id": 4, "name": "Full"}],
+                        [STUDENTS[1] | {"room": 2, "sex": None}])
+            + docs_rows(3, [{"id": 4, "name": "Empty"}], [])
+            + docs_rows(4, [{"id": 3, "name": "rejected"}, {"id": None, "name": "R"}], []))
+    store, _ = load(spark, rows)
+    got = dl.outdated_records(parse_elements(spark.createDataFrame(rows, DORM_DOCS)), dl.run_log(spark, store),
+                              dl.stored_rooms(spark, store), dl.stored_students(spark, store))
+    assert {tuple(r) for r in got.collect()} == {
+        ("rooms", 2, "name", "É", "e", 2), ("students", 2, "room", "1", "2", 2),
+        ("students", 2, "sex", "M", None, 2)}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

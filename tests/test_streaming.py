@@ -104,3 +104,28 @@ def test_dorm_stream_applies_runs_in_landing_order_across_restarts(spark):
     assert {r.id for r in stored_rooms(spark, store).collect()} == {10}
     again = sj.continuous_dorm_load(spark, src, store, f"{root}/ckpt")
     assert {r.id: tuple(r)[1:] for r in again.collect()} == students
+
+
+def test_dorm_stream_decides_runs_that_arrive_in_pieces(spark, data_root):
+    """One landed file per kind and run gives the same students as all rows at once."""
+    import random
+
+    from roomreel.plans.dorm_load import DormStore
+    from roomreel.schemas import DORM_DOCS
+    from tests import dorm_oracle
+
+    rows = pq.read_table(f"{data_root}/sf0.001/dorm_docs.parquet").to_pylist()
+    _, students, _, _ = dorm_oracle.load(rows, by_landing=True)
+    root = fresh_dir(spark, "dorm-pieces")
+    store = DormStore(f"{root}/store")
+    pieces = [[], [], [], []]
+    piece = {}
+    rng = random.Random(3)
+    for r in rows:
+        at = piece.setdefault((r["run_id"], r["kind"]), rng.randrange(4))
+        pieces[at].append(tuple(r[c] for c in DORM_DOCS.fieldNames()))
+    for i, part in enumerate(pieces):
+        land(spark, f"{root}/in", f"part{i}", part, DORM_DOCS)
+        if i % 2:  # two files a start, then a restart
+            got = sj.continuous_dorm_load(spark, f"{root}/in", store, f"{root}/ckpt", files_per_trigger=1)
+    assert {r.id: tuple(r)[1:] for r in got.collect()} == students
