@@ -57,7 +57,9 @@ NOTICES = {
 FAMILIES = sorted(NOTICES)
 UNKNOWN = len(FAMILIES)
 
-SAMPLE_TEXTS = 300   # texts whose paragraphs teach the model what is no licence
+SAMPLE_TEXTS = 300   # texts that teach the model what is no licence, by at most
+SAMPLE_LINES = 20    # paragraphs each, drawn at random from those of at most
+SAMPLE_CHARS = 2000  # characters
 FEATURES = 1 << 15
 MIN_SHARE = 0.6      # of a notice's word pairs that a paragraph must contain
 _U64 = np.uint64
@@ -177,12 +179,14 @@ def scan_licences(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """(doc_id, paragraph, family, probability, notice_share): every paragraph of ``docs`` that
     is a licence notice; ``paragraph`` counts the text's lines from 0.
 
-    The model is trained first, on NOTICES and on the paragraphs of SAMPLE_TEXTS texts.  All
-    texts are then scanned whole.  Null and empty texts have no notices; repeated rows are
+    The model is trained first, on NOTICES and on up to SAMPLE_LINES paragraphs of each of
+    SAMPLE_TEXTS texts.  All texts are then scanned whole.  Null and empty texts have no notices; repeated rows are
     reported each time, rows without an id with a null one.
     """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    sample = texts.select("text").where(F.col("text").isNotNull()).limit(SAMPLE_TEXTS).collect()
-    model = train_licence_model([line for r in sample for line in r.text[:20_000].split("\n")])
+    short = F.filter(F.split("text", "\n"), lambda line: F.length(line) <= SAMPLE_CHARS)
+    sample = (texts.where(F.col("text").isNotNull()).limit(SAMPLE_TEXTS)
+              .select(F.slice(F.shuffle(short, seed=7), 1, SAMPLE_LINES).alias("lines")).collect())
+    model = train_licence_model([line for r in sample for line in r.lines])
     return texts.mapInArrow(_scan(spark.sparkContext.broadcast(model)),
                             "doc_id bigint, paragraph int, family string, probability double, notice_share double")
