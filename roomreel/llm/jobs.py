@@ -19,7 +19,7 @@ from roomreel.llm.packing import pack_documents
 from roomreel.llm.quality_rules import judge_quality
 from roomreel.llm.token_store import read_token_store, write_token_store
 from roomreel.llm.tokens import tokenizer_path
-from roomreel.session import fresh_dir
+from roomreel.session import Staging, fresh_dir
 from roomreel.sources.tables import table_path
 
 
@@ -45,7 +45,9 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of the corpus, in documents and tokens, under every context limit."""
-    return context_limits(length_histogram(_table(spark, data_dir, "documents"), tokenizer_path()))
+    histogram = length_histogram(_table(spark, data_dir, "documents"), tokenizer_path())
+    # Written first: the limits read it more than once, and texts are to be encoded only once.
+    return context_limits(Staging(spark, "lengths").table(histogram, "histogram"))
 
 
 def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
