@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from roomreel.session import Staging
 
 _INK = r"[^\x20\x09-\x0D]"
+_SURE = 1.645  # standard errors; chance alone puts a line this far over a share once in 20 times
 
 
 def _hash(line: Column) -> Column:
@@ -21,8 +22,8 @@ def _hash(line: Column) -> Column:
 
 
 def boilerplate_lines(docs: DataFrame, host: str, ratio: float, min_pages: int) -> DataFrame:
-    """(host, lines): per host, the hashes of lines on more than ``ratio`` of its pages and on
-    at least ``min_pages``.
+    """(host, lines): per host, the hashes of lines on at least ``min_pages`` of its pages and
+    surely on more than ``ratio`` of them: the lower confidence bound of the share is above it.
 
     A host has at most (mean distinct lines a page) / ratio such lines, so the array stays
     short however many pages there are.
@@ -35,18 +36,19 @@ def boilerplate_lines(docs: DataFrame, host: str, ratio: float, min_pages: int)
     seen = (pages.select("host", "page", F.explode("lines").alias("line")).distinct()
             .groupBy("host", "line").agg(F.count(F.lit(1)).alias("on_pages"))
             .where(F.col("on_pages") >= min_pages))
+    chance = _SURE * F.sqrt(ratio * (1 - ratio) * F.col("pages"))
     return (seen.join(totals, F.col("host").eqNullSafe(F.col("site")))
-            .where(F.col("on_pages") > ratio * F.col("pages"))
+            .where(F.col("on_pages") > ratio * F.col("pages") + chance)
             .groupBy("host").agg(F.collect_list("line").alias("lines")))
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, host: str = "source",
-                     ratio: float = 0.02, min_pages: int = 10) -> DataFrame:
+                     ratio: float = 0.02, min_pages: int = 3) -> DataFrame:
     """``docs`` with boilerplate lines taken out of ``text``; all rows and columns stay.
 
-    A line goes if over ``ratio`` of its host's distinct pages contain it; on fewer than
-    ``min_pages`` pages a share says nothing and every line stays.  Rows without a host form
-    one site of their own.  Blank lines stay.  A null text stays null; a text of nothing but
+    A line goes if surely over ``ratio`` of its host's distinct pages contain it.  The fewer
+    pages a host has, the higher the share that this takes; a line on fewer than ``min_pages``
+    pages isn't repeated and stays.  Rows without a host form one site of their own.  Blank lines stay.  A null text stays null; a text of nothing but
     boilerplate becomes empty.  Texts are never moved between tasks as long as the table of
     boilerplate lines, a few rows a host, is small enough for Spark to broadcast.
     """

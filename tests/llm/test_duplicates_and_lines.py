@@ -66,6 +66,14 @@ def test_site_lines_go_and_copied_pages_keep_their_text(spark):
     assert got[200] == "Home | About\nelsewhere" and got[201] is None and len(got) == len(rows)
 
 
+@pytest.mark.parametrize("pages, on_pages, goes", [(4, 4, True), (50, 2, False), (50, 7, True), (400, 7, False),
+                                                   (400, 40, True)])
+def test_share_of_pages_decides_on_sites_of_every_size(spark, pages, on_pages, goes):
+    rows = [(i, f"own text {i}" + "\nHome | About" * (i < on_pages), "en", "a", None) for i in range(pages)]
+    got = [r.text for r in drop_boilerplate(spark, spark.createDataFrame(rows, SCHEMA)).collect()]
+    assert sum("Home" in text for text in got) == (0 if goes else on_pages)
+
+
 def test_line_dedup_keeps_rows_and_columns(spark):
     docs = clashing(spark, odd_texts())
     got = drop_boilerplate(spark, docs)
