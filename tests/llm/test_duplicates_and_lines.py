@@ -74,6 +74,16 @@ def test_share_of_pages_decides_on_sites_of_every_size(spark, pages, on_pages, g
     assert sum("Home" in text for text in got) == (0 if goes else on_pages)
 
 
+def test_slightly_edited_copies_of_a_page_keep_their_text(spark):
+    rng = random.Random(9)
+    article = [sentence(rng, 12) for _ in range(20)]
+    texts = [[*article[:i % 20], f"edited line {i}", *article[i % 20 + 1:]] for i in range(30)]
+    texts += [[sentence(rng, 12) for _ in range(3)] for _ in range(270)]
+    rows = [(i, "\n".join(["Home | About", *lines]), "en", "a", None) for i, lines in enumerate(texts)]
+    got = {r.doc_id: r.text for r in drop_boilerplate(spark, spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {i: "\n".join(lines) for i, lines in enumerate(texts)}
+
+
 def test_line_dedup_keeps_rows_and_columns(spark):
     docs = clashing(spark, odd_texts())
     got = drop_boilerplate(spark, docs)
