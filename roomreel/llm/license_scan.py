@@ -1,10 +1,11 @@
 """Find licence notices in texts and name their family.
 
-Every paragraph goes through a logistic regression over its words and word pairs, trained on
+Every line goes through a logistic regression over its words and word pairs, trained on
 the notices below and on ordinary paragraphs of the corpus.  One class stands for everything
 that is no known licence; how sure the model must be before a paragraph leaves that class is
 set on ordinary paragraphs that it wasn't trained on.  What passes is confirmed by the share of
-a known notice's word pairs that the paragraph contains.
+a known notice's word pairs that the line contains.  Notices are often wrapped, so neighbouring
+lines are also read as one paragraph, and the stretch most like a notice is judged the same way.
 """
 
 from __future__ import annotations
@@ -63,6 +64,8 @@ SAMPLE_CHARS = 2000  # characters
 FEATURES = 1 << 15
 MIN_SHARE = 0.6      # of a notice's word pairs that a paragraph must contain
 _U64 = np.uint64
+# Marks before the lines of a comment or quotation.
+_MARKS = batch_words(pa.array(["# ## * ** // /// /* /** */ -- ; ;; % %% ! > | <!-- --> .. dnl rem"]))[0]
 
 
 def _features(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -87,6 +90,11 @@ class LicenceModel:
         notices = [(FAMILIES.index(f), n) for f in FAMILIES for n in NOTICES[f]]
         words, bounds = batch_words(pa.array([n for _, n in notices]))
         self.notices = [(f, _pairs(words[a:b])) for (f, _), a, b in zip(notices, bounds, bounds[1:])]
+        # All notices' pairs in order, and the notice each belongs to.
+        pairs = np.concatenate([n for _, n in self.notices])
+        order = np.argsort(pairs, kind="stable")
+        self.pairs = pairs[order]
+        self.pair_notice = np.repeat(np.arange(len(self.notices)), [len(n) for _, n in self.notices])[order]
 
     def probabilities(self, words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Of every class, for each paragraph."""
@@ -122,6 +130,55 @@ class LicenceModel:
                     for f, notice in self.notices if f == family), default=0.0)
 
 
+def joined_lines(words: np.ndarray, bounds: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words without the comment marks that lines begin with, the line of each, and each line's
+    paragraph: neighbouring lines of a text up to one without words."""
+    begin = bounds[:-1][np.diff(bounds) > 0]
+    keep = np.ones(len(words), bool)
+    keep[begin[np.isin(words[begin], _MARKS)]] = False
+    line = np.repeat(np.arange(len(text)), np.diff(bounds))[keep]
+    empty = np.bincount(line, minlength=len(text)) == 0
+    return words[keep], line, np.cumsum(empty | (np.diff(text, prepend=-1) != 0))
+
+
+def notices_in_paragraphs(model: LicenceModel, words: np.ndarray, line: np.ndarray,
+                          paragraph: np.ndarray) -> Iterator[tuple[int, int, float, float]]:
+    """(first line, family, probability, share) of each family's best notice in each paragraph,
+    wherever its lines break and whatever stands around it."""
+    if len(words) < 2:
+        return
+    pairs = mix(words[:-1] * _U64(3) + words[1:])
+    inside = paragraph[line]
+    low, high = (np.searchsorted(model.pairs, pairs, side) for side in ("left", "right"))
+    at = np.flatnonzero((high > low) & (inside[1:] == inside[:-1]))
+    times = (high - low)[at]
+    place = np.repeat(at, times)
+    notice = model.pair_notice[np.arange(len(place)) - np.repeat(np.cumsum(times) - times, times) + np.repeat(low[at], times)]
+    group = inside[place].astype(np.int64) * len(model.notices) + notice
+    order = np.argsort(group, kind="stable")
+    place, group = place[order], group[order]
+    starts = np.flatnonzero(np.diff(group, prepend=-1))
+    sizes = np.array([len(n) for _, n in model.notices])
+    enough = np.diff(starts, append=len(group)) >= MIN_SHARE * sizes[group[starts] % len(sizes)]
+    best = {}
+    for a, b in zip(starts[enough].tolist(), np.append(starts, len(group))[1:][enough].tolist()):
+        family, known = model.notices[group[a] % len(sizes)]
+        # The stretch of up to twice the notice's length that holds most of its pairs.
+        found = place[a:b]
+        ends = np.searchsorted(found, found + 2 * len(known))
+        first = int(np.argmax(ends - np.arange(len(found))))
+        stretch = words[found[first]:found[ends[first] - 1] + 2]
+        share = len(np.intersect1d(_pairs(stretch), known, assume_unique=True)) / len(known)
+        if share < MIN_SHARE:
+            continue
+        chances = model.probabilities(stretch, np.array([0, len(stretch)]))[0]
+        if 1 - chances[UNKNOWN] >= model.least and chances[:UNKNOWN].argmax() == family:
+            key, row = (int(inside[found[first]]), family), (int(line[found[first]]), family, float(chances[family]), share)
+            if key not in best or share > best[key][3]:
+                best[key] = row
+    yield from best.values()
+
+
 def train_licence_model(ordinary: list[str]) -> LicenceModel:
     """A model of NOTICES against ``ordinary`` paragraphs; every second one of these is kept
     out of training to set the least probability of a licence."""
@@ -160,12 +217,17 @@ def _scan(shared):
                 chances = model.probabilities(words, bounds)
                 family = chances[:, :UNKNOWN].argmax(axis=1)
                 sure = (1 - chances[:, UNKNOWN] >= model.least) & (np.diff(bounds) > 0)
-                ids, rows = part.column("doc_id").to_pylist(), []
+                ids, rows, named = part.column("doc_id").to_pylist(), [], set()
+                joined, line, paragraph = joined_lines(words, bounds, owner)
                 for i in np.flatnonzero(sure).tolist():
                     share = model.notice_share(words[bounds[i]:bounds[i + 1]], family[i])
                     if share >= MIN_SHARE:
                         rows.append((ids[owner[i]], i - int(first[owner[i]]), FAMILIES[family[i]],
                                      float(chances[i, family[i]]), share))
+                        named.add((int(paragraph[i]), int(family[i])))
+                for i, kind, chance, share in notices_in_paragraphs(model, joined, line, paragraph):
+                    if (int(paragraph[i]), kind) not in named:
+                        rows.append((ids[owner[i]], i - int(first[owner[i]]), FAMILIES[kind], chance, share))
                 columns = list(zip(*rows)) or [[]] * 5
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, kind) for c, kind in zip(
@@ -176,8 +238,8 @@ def _scan(shared):
 
 
 def scan_licences(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """(doc_id, paragraph, family, probability, notice_share): every paragraph of ``docs`` that
-    is a licence notice; ``paragraph`` counts the text's lines from 0.
+    """(doc_id, paragraph, family, probability, notice_share): every licence notice in ``docs``,
+    on one line or wrapped over several; ``paragraph`` is the line it begins on, counted from 0.
 
     The model is trained first, on NOTICES and on up to SAMPLE_LINES paragraphs of each of
     SAMPLE_TEXTS texts.  All texts are then scanned whole.  Null and empty texts have no notices; repeated rows are

@@ -4,6 +4,7 @@ import itertools
 import math
 import os
 import random
+import textwrap
 import zlib
 
 import numpy as np
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from roomreel.llm.html_text import extract_pages, page_text
 from roomreel.llm.language_model import Model, expected_counts, log_probabilities, score_texts
 from roomreel.llm.length_histogram import context_limits, length_histogram, length_quantile, tokens_under
-from roomreel.llm.license_scan import scan_licences
+from roomreel.llm.license_scan import NOTICES, scan_licences
 from roomreel.llm.packing import best_fit, cross, evolve, pack_documents
 from roomreel.llm.token_store import EliasFano, TokenShard, read_token_store, write_token_store
 from roomreel.llm.tokens import text_encoder, tokenizer_path
@@ -160,6 +161,19 @@ def test_licence_notices_are_named_and_prose_is_not(spark):
     assert scan_licences(spark, frame(spark, [])).collect() == []
 
 
+def test_wrapped_notices_of_every_family_are_named(spark):
+    rng = random.Random(12)  # the copyright line below is made up for the test
+    rows = [(i, "\n".join(sentence(rng, 20) for _ in range(5))) for i in range(60)]
+    expected = set()
+    for family, notices in NOTICES.items():
+        lines = textwrap.wrap(max(notices, key=len), 30 if family in ("reserved", "CC0") else 40)
+        for before, mark in (("intro\n\n", ""), ("/*\n * Copyright (c) 2020 Ann\n *\n", " * "), (sentence(rng, 90) + "\n", "# ")):
+            rows.append((len(rows), before + "\n".join(mark + line for line in lines) + "\n" + mark + sentence(rng, 30)))
+            expected.add((rows[-1][0], family))
+    got = scan_licences(spark, frame(spark, rows)).collect()
+    assert {(r.doc_id, r.family) for r in got} == expected
+
+
 @pytest.mark.parametrize("html, text", [
     (None, None), ("", ""), ("a &amp; b<br>c", "a & b\nc"), ("<p>one<p>two", "one\n\ntwo"),
     ("<head><title>t</title><body>x", "x"), ("x<script>no</script><div hidden>no</div>y", "xy"),
