@@ -8,6 +8,7 @@ met first (the frequent ones) and asks the tokenizer only for the others, a batc
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -24,14 +25,16 @@ def tokenizer_path(folder: str | None = None, name: str = BYTE_TOKENIZER) -> str
 
 
 class TextEncoder:
-    """Encodes texts without special tokens; their strings in a text are ordinary text."""
+    """Encodes texts as the tokenizer does by itself, adding no special tokens.  Where a text
+    contains the string of an added token, that token's id stands for it."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = re.compile("|".join(added) or r"(?!)")
         size = self.tokenizer.get_vocab_size()
         # In a byte-level vocabulary the letter \u0120 stands for the space byte.
         self.after_space = np.array([(self.tokenizer.id_to_token(i) or "").startswith("\u0120")
@@ -57,7 +60,9 @@ class TextEncoder:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers; none for a null text."""
         kept = self.kept
-        cut = [(text or "").split(" ") for text in texts]
+        # Added tokens are found before a text is cut into words.  A text with one is encoded
+        # whole, so here a run of blanks stands for it.
+        cut = [("  " if self.added.search(text or "") else text or "").split(" ") for text in texts]
         # The first piece has no space before it; it is kept under its text with a mark.
         for pieces in cut:
             pieces[0] = "\0 " + pieces[0]

@@ -6,6 +6,7 @@ import os
 import random
 import textwrap
 import zlib
+from functools import lru_cache
 
 import numpy as np
 import pytest
@@ -24,13 +25,21 @@ from tests.llm.corpus import clashing, frame, odd_texts, sentence
 needs_tokenizer = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no tokenizer files")
 
 
+@lru_cache
+def fresh_tokenizer():
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(tokenizer_path())
+
+
 def direct_ids(text):
-    return text_encoder(tokenizer_path()).tokenizer.encode(text or "", add_special_tokens=False).ids
+    return fresh_tokenizer().encode(text or "", add_special_tokens=False).ids
 
 
 @needs_tokenizer
 def test_encoding_by_pieces_gives_the_same_ids():
     texts = [t for _, t in odd_texts()] + ["a  b", "a\n b", "a \n b", " a", "\n \n a", "it's  'a\t\tb", "<|endoftext|> x",
+                                           "a <|endoftext|> x", "a<|endoftext|>", "a <|endoftext| > x",
                                            "\0 a \0 b", "a　 b  c", "日本語 の 文", "  "]
     got = text_encoder(tokenizer_path()).encode(texts)
     assert [np.frombuffer(g, "<u4").tolist() for g in got] == [direct_ids(t) for t in texts]
