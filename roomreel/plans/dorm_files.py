@@ -1,8 +1,9 @@
-"""Load one rooms and one students JSON file, given by path, into a lasting store."""
+"""Load one rooms and one students JSON file, or folder of such files, into a lasting store."""
 
 from __future__ import annotations
 
 import datetime as dt
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,20 +18,27 @@ from roomreel.sources.dorm_docs import ROOMS, STUDENTS
 
 
 def read_array_file(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    """(file, kind, pos, doc): the elements of a file that holds one JSON array.
+    """(file, kind, pos, doc): the elements of a file that holds one JSON array, or of a folder
+    of such files, in the order of their names.
 
-    Raises ``ValueError`` for an empty file, invalid JSON or anything but an array; Spark itself
-    reports a missing file.
+    A file is parsed by one task, so large inputs should come as folders.  Raises ``ValueError``
+    for an empty file, invalid JSON or anything but an array; Spark itself reports a missing file.
     """
-    text = spark.read.text(path, wholetext=True)
+    text = spark.read.text(path, wholetext=True).select("value", F.col("_metadata.file_path").alias("part"))
     # As the only element of an outer array, a text with anything after its array is malformed.
     parsed = F.from_json(F.concat(F.lit("["), "value", F.lit("]")), "array<array<string>>",
                          {"allowSingleQuotes": "false"})
-    arrays = text.select(F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0))).alias("items"))
-    if [r.ok for r in arrays.select(F.col("items").isNotNull().alias("ok")).take(2)] != [True]:
-        raise ValueError(f"{path} does not hold one JSON array")
-    return arrays.select(F.lit(path).alias("file"), F.lit(kind).alias("kind"),
-                         F.posexplode("items").alias("pos", "doc"))
+    arrays = text.select("part", F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0))).alias("items"))
+    size = F.when(F.col("items").isNotNull(), F.size("items"))
+    sizes = dict(sorted(tuple(r) for r in arrays.select("part", size).collect()))
+    # Spark lists empty files but reads no row from them.
+    if not sizes or None in sizes.values() or len(sizes) != len(text.inputFiles()):
+        raise ValueError(f"{path} does not hold one JSON array a file")
+    before = spark.createDataFrame(list(zip(sizes, accumulate(sizes.values(), initial=0))), "part string, before bigint")
+    return (arrays.join(F.broadcast(before), "part")
+            .select("before", F.posexplode("items").alias("at", "doc"))
+            .select(F.lit(path).alias("file"), F.lit(kind).alias("kind"),
+                    (F.col("before") + F.col("at")).cast("int").alias("pos"), "doc"))
 
 
 def load_two_files(spark: SparkSession, rooms_path: str, students_path: str, store: DormStore,

@@ -35,6 +35,16 @@ def test_files_without_one_array_are_refused(spark, tmp_path, text):
         read_array_file(spark, str(path), "rooms")
 
 
+def test_folder_of_array_files_is_read_in_order_of_names(spark, tmp_path):
+    for name, text in (("b", '[{"id": 3}]'), ("a", '[\n{"id": 1}\n,{"id": 2}\n]'), ("c", "[]")):
+        (tmp_path / name).write_text(text)
+    got = sorted((r.pos, json.loads(r.doc)["id"]) for r in read_array_file(spark, str(tmp_path), "rooms").collect())
+    assert got == [(0, 1), (1, 2), (2, 3)]
+    (tmp_path / "d").write_text("")
+    with pytest.raises(ValueError):
+        read_array_file(spark, str(tmp_path), "rooms")
+
+
 def test_missing_file_is_refused(spark, tmp_path):
     with pytest.raises(AnalysisException):
         read_array_file(spark, str(tmp_path / "none"), "rooms")
