@@ -10,15 +10,18 @@ from pyspark.sql import functions as F
 
 from roomreel.llm.decontamination import find_leaks
 from roomreel.llm.html_text import extract_pages
+from roomreel.llm.importance_sampling import draw_like_target
 from roomreel.llm.language_model import score_texts
 from roomreel.llm.length_histogram import context_limits, length_histogram
 from roomreel.llm.license_scan import scan_licences
 from roomreel.llm.line_dedup import drop_boilerplate
 from roomreel.llm.near_duplicates import near_duplicates
 from roomreel.llm.packing import pack_documents
+from roomreel.llm.personal_data import certain_spans, count_of, find_personal_data, spans_as_text
 from roomreel.llm.quality_rules import judge_quality
 from roomreel.llm.token_store import read_token_store, write_token_store
 from roomreel.llm.tokens import tokenizer_path
+from roomreel.llm.vector_codes import compress_vectors
 from roomreel.session import Staging, fresh_dir
 from roomreel.sources.tables import table_path
 
@@ -85,3 +88,29 @@ def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visible text of every web page."""
     return extract_pages(_table(spark, data_dir, "pages"))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding as four bytes, with its error and that of all rows of its label."""
+    found = compress_vectors(spark, _table(spark, data_dir, "embeddings"))
+    # The sums are written first: Spark then knows their size, and splits a frequent label's rows
+    # if it has to shuffle them.
+    errors = Staging(spark, "label-errors").table(
+        found.codes.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error")), "errors")
+    return found.codes.join(errors, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(found.fingerprint()).alias("codebooks_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw a quarter of the documents, those most like the benchmark texts being the likeliest."""
+    return draw_like_target(spark, _table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where documents hold personal data, with a digest of the spans that need no context."""
+    found = find_personal_data(_table(spark, data_dir, "documents"), ["doc_id"])
+    spans = F.col("personal_data")
+    return found.select(
+        "doc_id", *(count_of(spans, kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")),
+        F.sha2(spans_as_text(certain_spans(spans)), 256).alias("base_sha256"),
+        spans_as_text(spans).alias("spans"), F.transform(spans, lambda s: s["score"]).alias("scores"))
