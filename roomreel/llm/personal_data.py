@@ -152,7 +152,7 @@ def _spans(rank: int, kind: Kind) -> Column:
                         (start + F.length(value)).alias("end"),
                         F.when(kind.check(value), _scored(kind, context)).otherwise(0.0).alias("score"))
 
-    spans = _let(_running_totals(steps), lambda starts: F.transform(found, lambda m, i: span(m, i, starts)))
+    spans = _let(_let(steps, _running_totals), lambda starts: F.transform(found, lambda m, i: span(m, i, starts)))
     kept = F.filter(spans, lambda s: s["score"] >= THRESHOLD)
     return F.when(F.size(found) > 0, kept).otherwise(F.expr(
         "cast(array() as array<struct<start:int,rank:int,kind:string,end:int,score:double>>)"))
