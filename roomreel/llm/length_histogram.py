@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ def _count(tokenizer: str):
         encoder = text_encoder(tokenizer)
         for batch in batches:
             for part in text_slices(batch):
-                lengths = [len(ids) // 4 for ids in encoder.encode(part.column("text").to_pylist())]
+                lengths = np.diff(encoder.encode_array(part.column("text"))[1])
                 yield pa.RecordBatch.from_pydict({"n_tokens": pa.array(lengths, pa.int64())})
 
     return count

@@ -13,6 +13,8 @@ from __future__ import annotations
 import random
 import zlib
 from collections.abc import Iterator
+from dataclasses import dataclass, field
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -21,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomreel.llm.text import text_slices
-from roomreel.llm.tokens import END_ID, text_encoder
+from roomreel.llm.tokens import text_encoder
 from roomreel.session import Staging
 
 BLOCK_PIECES = 8192
@@ -30,14 +32,28 @@ ISLANDS, EPOCHS, GENERATIONS, POPULATION = 2, 3, 12, 4
 Bins = list[list[int]]  # each bin lists the positions of its pieces
 
 
-def best_fit(bins: Bins, pieces: list[int], sizes: list[int], capacity: int) -> Bins:
+@dataclass
+class Packing:
+    """One individual: the pieces of every bin, and how full each bin is."""
+
+    bins: Bins = field(default_factory=list)
+    loads: list[int] = field(default_factory=list)
+
+    def fitness(self) -> tuple[int, int]:
+        """Fewer bins first; then uneven ones, whose emptiest bin is easiest to dissolve."""
+        return -len(self.bins), sum(load * load for load in self.loads)
+
+
+def best_fit(packing: Packing, pieces: list[int], sizes: list[int], capacity: int) -> Packing:
     """Put ``pieces``, largest first, each into the fullest bin that still takes it."""
+    bins, loads = packing.bins, packing.loads
     by_room: list[list[int]] = [[] for _ in range(capacity + 1)]
     open_rooms = 0  # bit r is set if a bin has room r
-    for i, members in enumerate(bins):
-        room = capacity - sum(map(sizes.__getitem__, members))
-        by_room[room].append(i)
-        open_rooms |= 1 << room
+    for i, load in enumerate(loads):
+        by_room[capacity - load].append(i)
+    for room, waiting in enumerate(by_room):
+        if waiting:
+            open_rooms |= 1 << room
     for piece in sorted(pieces, key=sizes.__getitem__, reverse=True):
         size = sizes[piece]
         fitting = open_rooms >> size
@@ -47,54 +63,55 @@ def best_fit(bins: Bins, pieces: list[int], sizes: list[int], capacity: int) ->
             if not by_room[room]:
                 open_rooms ^= 1 << room
             bins[at].append(piece)
+            loads[at] += size
         else:
             room, at = capacity, len(bins)
             bins.append([piece])
+            loads.append(size)
         by_room[room - size].append(at)
         open_rooms |= 1 << (room - size)
-    return bins
+    return packing
 
 
-def cross(mother: Bins, father: Bins, sizes: list[int], capacity: int, rng: random.Random) -> Bins:
+def cross(mother: Packing, father: Packing, sizes: list[int], capacity: int, rng: random.Random) -> Packing:
     """A child with a random half of the father's well-filled bins, the rest from the mother."""
-    load = [sum(map(sizes.__getitem__, members)) for members in father]
-    middle = sorted(load)[len(load) // 2]
-    taken = [members for members, total in zip(father, load) if total >= middle and rng.random() < 0.5]
-    inside = {piece for members in taken for piece in members}
-    child, displaced = [list(members) for members in taken], []
-    for members in mother:
+    middle = sorted(father.loads)[len(father.loads) // 2]
+    taken = [i for i, load in enumerate(father.loads) if load >= middle and rng.random() < 0.5]
+    child = [(father.loads[i], father.bins[i]) for i in taken]
+    inside = set().union(*(members for _, members in child))
+    displaced = []
+    for load, members in zip(mother.loads, mother.bins):
         if inside.isdisjoint(members):
-            child.append(list(members))
+            child.append((load, members))
         else:
             displaced += [piece for piece in members if piece not in inside]
     # The emptiest bins are dissolved too, which is what may save a bin.
-    child.sort(key=lambda members: sum(map(sizes.__getitem__, members)))
-    for _ in range(min(len(child), 3)):
-        displaced += child.pop(0)
-    return best_fit(child, displaced, sizes, capacity)
-
-
-def fitness(bins: Bins, sizes: list[int]) -> tuple[int, int]:
-    """Fewer bins first; then uneven ones, whose emptiest bin is easiest to dissolve."""
-    return -len(bins), sum(sum(map(sizes.__getitem__, members)) ** 2 for members in bins)
+    child.sort(key=itemgetter(0))
+    for _, members in child[:3]:
+        displaced += members
+    return best_fit(Packing([list(members) for _, members in child[3:]], [load for load, _ in child[3:]]),
+                    displaced, sizes, capacity)
 
 
 def evolve(sizes: list[int], elites: list[Bins], capacity: int, seed: int) -> Bins:
     """The best individual after one epoch, starting from ``elites`` and shuffled best fits."""
     rng = random.Random(seed)
     fewest = -(-sum(sizes) // capacity)
-    population = elites or [best_fit([], list(range(len(sizes))), sizes, capacity)]
-    while len(population) < POPULATION and min(map(len, population)) > fewest:
+    population = [Packing(bins, [sum(map(sizes.__getitem__, members)) for members in bins]) for bins in elites]
+    population = population or [best_fit(Packing(), list(range(len(sizes))), sizes, capacity)]
+    while len(population) < POPULATION and min(len(p.bins) for p in population) > fewest:
         half = [p for p in range(len(sizes)) if rng.random() < 0.5]
         rest = set(range(len(sizes))).difference(half)
-        population.append(best_fit(best_fit([], half, sizes, capacity), list(rest), sizes, capacity))
+        population.append(best_fit(best_fit(Packing(), half, sizes, capacity), list(rest), sizes, capacity))
+    ranked = [(individual.fitness(), individual) for individual in population]
     for _ in range(GENERATIONS):
-        population.sort(key=lambda bins: fitness(bins, sizes), reverse=True)
-        if len(population[0]) <= fewest:
+        ranked.sort(key=itemgetter(0), reverse=True)
+        if len(ranked[0][1].bins) <= fewest:
             break
-        mother, father = rng.sample(population, 2)
-        population[-1] = cross(mother, father, sizes, capacity, rng)
-    return max(population, key=lambda bins: fitness(bins, sizes))
+        (_, mother), (_, father) = rng.sample(ranked, 2)
+        child = cross(mother, father, sizes, capacity, rng)
+        ranked[-1] = (child.fitness(), child)
+    return max(ranked, key=itemgetter(0))[1].bins
 
 
 def _as_groups(bins: Bins, n: int) -> bytes:
@@ -188,18 +205,16 @@ def pack_pieces(spark: SparkSession, pieces: DataFrame, capacity: int) -> DataFr
 
 def _cut(tokenizer: str, capacity: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = text_encoder(tokenizer), END_ID.to_bytes(4, "little")
+        encoder = text_encoder(tokenizer)
         for batch in batches:
             for part in text_slices(batch):
-                rows = []
-                for doc_id, ids in zip(part.column("doc_id").to_pylist(),
-                                       encoder.encode(part.column("text").to_pylist())):
-                    ids += end
-                    n = len(ids) // 4
-                    first = (n - 1) % capacity + 1
-                    starts = [0, *range(first, n, capacity)]
-                    for piece, (a, b) in enumerate(zip(starts, [*starts[1:], n])):
-                        rows.append((doc_id, piece, a, b - a, zlib.crc32(ids[4 * a:4 * b])))
+                ids, bounds = encoder.encode_documents(part.column("text"))
+                data, rows = memoryview(ids.astype("<u4").tobytes()), []
+                for doc_id, at, end in zip(part.column("doc_id").to_pylist(), bounds.tolist(), bounds[1:].tolist()):
+                    first = (end - at - 1) % capacity + 1
+                    cuts = [at, *range(at + first, end + 1, capacity)]
+                    for piece, (a, b) in enumerate(zip(cuts, cuts[1:])):
+                        rows.append((doc_id, piece, a - at, b - a, zlib.crc32(data[4 * a:4 * b])))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(column, kind) for column, kind in zip(
                         zip(*rows), [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()])],

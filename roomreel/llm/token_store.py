@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomreel.llm.text import text_slices
-from roomreel.llm.tokens import END_ID, text_encoder
+from roomreel.llm.tokens import text_encoder
 
 _SAMPLE = 256
 _READ_BYTES = 4 << 20
@@ -127,8 +127,7 @@ class TokenShard:
 def _write_shard(folder: str, tokenizer: str):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(tokenizer)
-        id_type = np.dtype("<u2" if len(encoder.after_space) <= 2**16 else "<u4")
-        end = np.array([END_ID], id_type).tobytes()
+        id_type = np.dtype("<u2" if encoder.vocabulary <= 2**16 else "<u4")
         task = TaskContext.get()
         uri = f"{folder}/ids-{task.partitionId():06d}.bin"
         files, path = pafs.FileSystem.from_uri(uri)
@@ -139,9 +138,9 @@ def _write_shard(folder: str, tokenizer: str):
                     files.create_dir(os.path.dirname(path), recursive=True)
                     # An attempt writes its own file and renames it when complete.
                     file = files.open_output_stream(f"{path}.{task.taskAttemptId()}")
-                for ids in encoder.encode(part.column("text").to_pylist()):
-                    file.write(np.frombuffer(ids, "<u4").astype(id_type).tobytes() + end)
-                    lengths.append(len(ids) // 4 + 1)
+                ids, bounds = encoder.encode_documents(part.column("text"))
+                file.write(ids.astype(id_type).tobytes())
+                lengths += np.diff(bounds).tolist()
                 doc_ids += part.column("doc_id").to_pylist()
         if file is None:
             return

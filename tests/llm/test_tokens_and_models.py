@@ -16,7 +16,7 @@ from roomreel.llm.html_text import extract_pages, page_text
 from roomreel.llm.language_model import Model, expected_counts, log_probabilities, score_texts
 from roomreel.llm.length_histogram import context_limits, length_histogram, length_quantile, tokens_under
 from roomreel.llm.license_scan import NOTICES, scan_licences
-from roomreel.llm.packing import best_fit, cross, evolve, pack_documents
+from roomreel.llm.packing import Packing, best_fit, cross, evolve, pack_documents
 from roomreel.llm.token_store import EliasFano, TokenShard, read_token_store, write_token_store
 from roomreel.llm.tokens import text_encoder, tokenizer_path
 from roomreel.session import fresh_dir
@@ -45,6 +45,18 @@ def test_encoding_by_pieces_gives_the_same_ids():
     assert [np.frombuffer(g, "<u4").tolist() for g in got] == [direct_ids(t) for t in texts]
 
 
+@needs_tokenizer
+def test_texts_of_words_marks_and_blanks_get_the_same_ids():
+    rng = random.Random(6)
+    parts = ["word", "It", "é", "naïve", "слово", "×", "3", "42", "'", "'s", ".", ",", "...", "(", "&&&", "\n", "\n\n", " ",
+             "  ", "\t", "\r\n", "\u00a0", "\u3000", "\u2003", "“", "—", "日本", "𝄞", "\0", "\x7f", "averyveryverylongwordindeed"]
+    encoder = text_encoder(tokenizer_path())
+    for _ in range(3):  # pieces met before come from the table
+        texts = ["".join(rng.choice(parts) + " " * (rng.random() < 0.4) for _ in range(rng.randint(0, 25)))
+                 for _ in range(3000)]
+        assert [np.frombuffer(g, "<u4").tolist() for g in encoder.encode(texts)] == [direct_ids(t) for t in texts]
+
+
 def test_elias_fano_round_trip():
     rng = random.Random(1)
     for values in ([], [0], [7], [0] * 1000, sorted(rng.choices(range(10**12), k=3000)), list(range(2000))):
@@ -95,12 +107,15 @@ def test_packing_places_every_token_once(spark):
 def test_crossing_keeps_every_piece():
     rng = random.Random(3)
     sizes = [rng.randint(1, 100) for _ in range(300)]
-    mother = best_fit([], list(range(300)), sizes, 100)
-    father = best_fit([], list(range(0, 300, 2)), sizes, 100) + best_fit([], list(range(1, 300, 2)), sizes, 100)
-    for child in (cross(mother, father, sizes, 100, rng), evolve(sizes, [father], 100, 1)):
+    mother = best_fit(Packing(), list(range(300)), sizes, 100)
+    even, odd = (best_fit(Packing(), list(range(k, 300, 2)), sizes, 100) for k in (0, 1))
+    father = Packing(even.bins + odd.bins, even.loads + odd.loads)
+    mixed = cross(mother, father, sizes, 100, rng)
+    assert mixed.loads == [sum(sizes[p] for p in members) for members in mixed.bins]
+    for child in (mixed.bins, evolve(sizes, [father.bins], 100, 1)):
         assert sorted(itertools.chain(*child)) == list(range(300))
         assert all(sum(sizes[p] for p in members) <= 100 for members in child)
-    assert len(evolve(sizes, [father], 100, 1)) <= len(father)
+    assert len(evolve(sizes, [father.bins], 100, 1)) <= len(father.bins)
 
 
 @needs_tokenizer
