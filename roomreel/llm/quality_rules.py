@@ -23,11 +23,6 @@ BLANKS = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
 WINDOW = 5
 
-# Frequent function words of English, German, French and Spanish.
-FUNCTION_WORDS = ["the", "of", "and", "to", "in", "is", "that", "for", "with", "der", "die", "und",
-                  "das", "ist", "mit", "für", "le", "la", "les", "des", "et", "que", "de", "un",
-                  "une", "est", "el", "los", "las", "y", "en", "por", "con", "se", "du", "a"]
-
 
 def _let(value: Column, body) -> Column:
     """``body(value)`` with ``value`` computed once, also where ``body`` uses it per element."""
@@ -83,8 +78,7 @@ def text_signals(docs: DataFrame) -> DataFrame:
         F.coalesce(F.when(has_repeats, _covered_words(F.col("_windows"))), F.lit(0))
         .cast("bigint").alias("n_repeat_words"),
         F.regexp_count("_text", F.lit(r"\p{Lu}{3,}")).cast("bigint").alias("n_capital_words"),
-        F.size(F.array_intersect("_words", F.array(*map(F.lit, FUNCTION_WORDS)))).cast("bigint")
-        .alias("n_function_words"))
+        F.regexp_count("_text", F.lit(SYMBOLS + r"(?=[\x20\x09-\x0D]|$)")).cast("bigint").alias("n_marked_words"))
     return parts.withColumn("signals", signals).drop("_text", "_words", "_lines", "_windows")
 
 
@@ -104,8 +98,8 @@ def _rules() -> list[Column]:
         _vote((length < 2.5) | (length > 12), length.between(3, 10)),
         _vote(capitals > 0.3, capitals < 0.1),
         _vote(copies > 0.3, copies < 0.1),
-        # Short texts may do without function words.
-        _vote((s("n_words") >= 40) & (s("n_function_words") < 2), s("n_function_words") >= 3),
+        # Words that end in a symbol, or are one; prose has few in any language.
+        _vote(s("n_marked_words") > 0.2 * words, s("n_marked_words") < 0.05 * words),
     ]
 
 

@@ -74,11 +74,12 @@ def test_share_of_pages_decides_on_sites_of_every_size(spark, pages, on_pages, g
     assert sum("Home" in text for text in got) == (0 if goes else on_pages)
 
 
-def test_slightly_edited_copies_of_a_page_keep_their_text(spark):
+@pytest.mark.parametrize("others", [270, 20, 3])
+def test_slightly_edited_copies_of_a_page_keep_their_text(spark, others):
     rng = random.Random(9)
     article = [sentence(rng, 12) for _ in range(20)]
     texts = [[*article[:i % 20], f"edited line {i}", *article[i % 20 + 1:]] for i in range(30)]
-    texts += [[sentence(rng, 12) for _ in range(3)] for _ in range(270)]
+    texts += [[sentence(rng, 12) for _ in range(3)] for _ in range(others)]
     rows = [(i, "\n".join(["Home | About", *lines]), "en", "a", None) for i, lines in enumerate(texts)]
     got = {r.doc_id: r.text for r in drop_boilerplate(spark, spark.createDataFrame(rows, SCHEMA)).collect()}
     assert got == {i: "\n".join(lines) for i, lines in enumerate(texts)}
@@ -144,6 +145,18 @@ def test_quality_signals_and_verdicts(spark):
     assert judge_quality(spark, frame(spark, [])).collect() == []
 
 
+@pytest.mark.parametrize("alphabet", ["абвгдежзиклмнопрстуя", "αβγδεηικλμνοπρστυως", "abdeghijklmnoprstuåäö"])
+def test_prose_of_a_rare_language_is_judged_like_the_rest(spark, alphabet):
+    rng = random.Random(12)
+    word = lambda: "".join(rng.choice(alphabet) for _ in range(rng.randint(1, 9)))
+    prose = [" ".join(word() for _ in range(90)) for _ in range(30)]
+    rows = [(i, sentence(rng, 80)) for i in range(300)] + list(enumerate(prose, 1000))
+    rows += [(2000 + i, "$$$ ".join(text.upper().split())) for i, text in enumerate(prose)]
+    rows += [(3000 + i, "### ".join(sentence(rng, 60).split())) for i in range(30)]
+    kept = {r.doc_id for r in judge_quality(spark, frame(spark, rows), ["doc_id"]).where("kept").collect()}
+    assert kept == {*range(300), *range(1000, 1030)}
+
+
 def test_votes_of_a_reliable_rule_weigh_more():
     # Rule 0 votes bad where others do; rule 5 votes bad at random.
     patterns = {"gggggg": 900, "gggggb": 100, "bbbggg": 80, "bbbggb": 9, "bbgggg": 20}
