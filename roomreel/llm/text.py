@@ -100,7 +100,7 @@ def batch_words(texts: pa.Array, with_ending: bool = False) -> tuple[np.ndarray,
 
 
 def text_slices(batch: pa.RecordBatch, column: str = "text",
-                max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+                max_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of whole rows with at most ``max_bytes`` of text (one row at least).
 
     Memory that Arrow keeps from earlier batches is given back first: workers live on between
