@@ -17,18 +17,23 @@ from roomreel.plans import approx as apx
 from roomreel.plans import catalog as cat
 from roomreel.plans import churn
 from roomreel.plans import costars as cs
+from roomreel.plans import demand
+from roomreel.plans import dorm_history as dh
 from roomreel.plans import dorm_load as dl
 from roomreel.plans import dorm_reports as dr
+from roomreel.plans import durations
+from roomreel.plans import recommendations
 from roomreel.plans import rental_activity as ra
 from roomreel.plans import rental_reports as rr
 from roomreel.plans import revenue as rv
 from roomreel.plans.dorm_load import DormStore, load_runs
 from roomreel.plans.export import export_reports, label_reports
 from roomreel.plans.integrity import integrity_report
-from roomreel.session import fresh_dir, lasting_dir, work_dir
+from roomreel.session import Staging, file_marks, fresh_dir, lasting_dir, work_dir
 from roomreel.sources.dorm_docs import element_violations, parse_elements
 from roomreel.sources.tables import RentalTables, read_table, table_path
 from roomreel.streaming import jobs as sj
+from roomreel.streaming.sessions import user_sessions
 
 
 # Film-rental reports -------------------------------------------------------------------
@@ -84,7 +89,8 @@ def rental_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
 REPORT_AS_OF = dt.datetime(2025, 2, 28)
 BIRTHDAY_RANGE = (dt.date(2000, 1, 1), dt.date(2000, 12, 31))
 
-_LOADED: dict[tuple[str, str], DormStore] = {}
+# The store of each input folder, and the input files it has loaded.
+_LOADED: dict[tuple[str, str], tuple[DormStore, tuple]] = {}
 
 
 def _dorm_docs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,12 +100,15 @@ def _dorm_docs(spark: SparkSession, data_dir: str) -> DataFrame:
 def loaded_dorm_store(spark: SparkSession, data_dir: str) -> DormStore:
     """A store holding every run of ``data_dir``'s dorm_docs; runs that came since the last
     call are loaded first."""
-    key, docs = (spark.sparkContext.applicationId, data_dir), _dorm_docs(spark, data_dir)
-    store = _LOADED.setdefault(key, DormStore(fresh_dir(spark, "dorm-store")))
-    dl.create_tables_if_absent(spark, store)
-    new = docs.select("run_id").join(dl.run_log(spark, store).select("run_id"), "run_id", "left_anti")
-    if not new.isEmpty():
-        load_runs(spark, docs, store, changed=new.distinct())
+    key, files = (spark.sparkContext.applicationId, data_dir), file_marks(spark, table_path(data_dir, "dorm_docs"))
+    store, seen = _LOADED.get(key) or (DormStore(fresh_dir(spark, "dorm-store")), None)
+    if files != seen:
+        docs = _dorm_docs(spark, data_dir)
+        dl.create_tables_if_absent(spark, store)
+        new = docs.select("run_id").join(dl.run_log(spark, store).select("run_id"), "run_id", "left_anti")
+        if not new.isEmpty():
+            load_runs(spark, docs, store, changed=new.distinct())
+        _LOADED[key] = store, files
     return store
 
 
@@ -110,10 +119,10 @@ def _stored(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 def dorm_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every run from empty tables; one row per run with what it inserted."""
-    store = DormStore(fresh_dir(spark, "dorm-store"))
+    store, files = DormStore(fresh_dir(spark, "dorm-store")), file_marks(spark, table_path(data_dir, "dorm_docs"))
     decisions = load_runs(spark, _dorm_docs(spark, data_dir), store)
     dl.lay_out_students(spark, store)
-    _LOADED[(spark.sparkContext.applicationId, data_dir)] = store
+    _LOADED[(spark.sparkContext.applicationId, data_dir)] = store, files
     return decisions
 
 
@@ -385,9 +394,9 @@ def revenue_by_category_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue per category name from payment read as a stream."""
     t = RentalTables(spark, data_dir)
     root = fresh_dir(spark, "category-revenue-stream")
-    return sj.daily_category_revenue(spark, table_path(data_dir, "payment"), t.rental, t.inventory,
-                                     t.film_category, t.category, f"{root}/table",
-                                     f"{root}/checkpoint")
+    return sj.daily_category_revenue(spark, table_path(data_dir, "payment"),
+                                     lambda: (t.rental, t.inventory, t.film_category, t.category),
+                                     f"{root}/table", f"{root}/checkpoint")
 
 
 def dorm_load_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -447,3 +456,49 @@ def rental_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
     (wide.withColumn("month", F.date_format("rental_date", "yyyy-MM"))
      .hint("rebalance", F.col("month")).write.mode("overwrite").partitionBy("month").parquet(out))
     return spark.read.schema(wide.schema).parquet(out).select(wide.columns)
+
+
+# Learned from history --------------------------------------------------------------------------
+
+# Rentals before this instant are known; later ones can only show how good a forecast was.
+LEARN_UNTIL = dt.datetime(2024, 7, 1)
+
+
+def film_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten films for every customer that suit their taste and that they haven't rented yet."""
+    t = RentalTables(spark, data_dir)
+    return recommendations.recommend_films(spark, t.rental, t.inventory, LEARN_UNTIL, 10)
+
+
+def film_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected rentals of every film in every store in each of the next eight weeks."""
+    t = RentalTables(spark, data_dir)
+    return demand.forecast_demand(spark, t.rental, t.inventory, LEARN_UNTIL, 8)
+
+
+def rental_return_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RentalTables(spark, data_dir)
+    return durations.rental_return_curve(t.rental, t.inventory, t.film_category, t.category, RENTAL_AS_OF)
+
+
+def store_revenue_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RentalTables(spark, data_dir)
+    return durations.store_revenue_levels(t.payment, t.rental, t.inventory)
+
+
+def actor_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RentalTables(spark, data_dir)
+    return cs.actor_centrality(spark, t.actor, t.film_actor)
+
+
+def dorm_record_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every version of the dorm's records and return the table as read back."""
+    store = loaded_dorm_store(spark, data_dir)
+    history = dh.record_history(parse_elements(_dorm_docs(spark, data_dir)), dl.run_log(spark, store))
+    return Staging(spark, "dorm-history").table(history, "history")
+
+
+def user_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions of all users, from events read as a stream."""
+    root, events = fresh_dir(spark, "user-sessions-stream"), table_path(data_dir, "events")
+    return user_sessions(spark, events, spark.read.parquet(events).schema, f"{root}/table", f"{root}/checkpoint")

@@ -32,7 +32,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from roomreel.operators.ranking import first_by
-from roomreel.session import Staging
+from roomreel.session import Staging, path_exists
 from roomreel.schemas import ROOMS, STUDENTS
 from roomreel.sources.dorm_docs import ROOMS as ROOMS_KIND
 from roomreel.sources.dorm_docs import STUDENTS as STUDENTS_KIND
@@ -125,12 +125,22 @@ def _rows_in_force(spark: SparkSession, store: DormStore, path: str, schema) ->
             .join(run_log(spark, store).select("run_id", "load"), ["run_id", "load"], "left_semi"))
 
 
+def _current(spark: SparkSession, store: DormStore, name: str, schema: StructType) -> DataFrame:
+    """A stored table as of the last complete load, written once a load for all who read it."""
+    last = spark.read.schema("load string").parquet(store.loads).agg(F.max("load")).first()[0]
+    path = f"{store.root}/current/{last or 'none'}/{name}"
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        rows = _rows_in_force(spark, store, f"{store.root}/{name}", _with_origin(schema))
+        rows.select(schema.fieldNames()).write.mode("overwrite").parquet(path)
+    return spark.read.schema(schema).parquet(path)
+
+
 def stored_rooms(spark: SparkSession, store: DormStore) -> DataFrame:
-    return _rows_in_force(spark, store, store.rooms, _with_origin(ROOMS)).select(ROOMS.fieldNames())
+    return _current(spark, store, "rooms", ROOMS)
 
 
 def stored_students(spark: SparkSession, store: DormStore) -> DataFrame:
-    return _rows_in_force(spark, store, store.students, _with_origin(STUDENTS)).select(STUDENTS.fieldNames())
+    return _current(spark, store, "students", STUDENTS)
 
 
 def quarantined(spark: SparkSession, store: DormStore) -> DataFrame:

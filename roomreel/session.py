@@ -90,6 +90,27 @@ def lasting_dir(spark: SparkSession, purpose: str, source: str) -> str:
     return f"{base.rstrip('/')}/{purpose}-{hashlib.sha1(source.encode()).hexdigest()[:12]}"
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    """A path and the file system it is in."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    found, files = _hadoop_path(spark, path)
+    return files.exists(found)
+
+
+def file_marks(spark: SparkSession, path: str) -> tuple:
+    """Name, size and time of change of every file under ``path``: equal as long as its data is."""
+    found, files = _hadoop_path(spark, path)
+    listed, marks = files.listFiles(found, True), []
+    while listed.hasNext():
+        file = listed.next()
+        marks.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return tuple(sorted(marks))
+
+
 class Staging:
     """Intermediate tables of one job run, written under one folder the run creates.
 
@@ -111,6 +132,5 @@ class Staging:
         return self.spark.read.schema(df.schema).parquet(path)
 
     def drop(self) -> None:
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        path, files = _hadoop_path(self.spark, self.root)
+        files.delete(path, True)

@@ -22,9 +22,9 @@ RULES = ("not_object", "missing_key", "null_id", "bad_id", "bad_room", "long_nam
          "bad_date")
 
 _FIELDS = "id string, name string, birthday string, room string, sex string"
-_INTEGER_TEXT = r"^-?[0-9]+$"
+_INTEGER_TEXT = r"^-?[0-9]+\z"
 # yyyy-MM-dd, optionally followed by a time part that is ignored.
-_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ].*)?$"
+_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(\z|[T ])"
 
 
 def is_int32(text: Column) -> Column:
@@ -150,7 +150,7 @@ r AS (
   UNION ALL SELECT run_id, kind, pos, 'bad_sex' FROM k WHERE is_obj AND kind = 'students' AND sex IS NOT NULL
     AND length(sex) > 1
   UNION ALL SELECT run_id, kind, pos, 'bad_date' FROM k WHERE is_obj AND kind = 'students' AND birthday IS NOT NULL
-    AND NOT (regexp_full_match(birthday, '[0-9]{4}-[0-9]{2}-[0-9]{2}([T ].*)?')
+    AND NOT (regexp_full_match(birthday, '[0-9]{4}-[0-9]{2}-[0-9]{2}([T ](.|\n)*)?')
              AND TRY_CAST(substr(birthday, 1, 10) AS DATE) IS NOT NULL))
 SELECT run_id, kind, pos, rule FROM r
 """

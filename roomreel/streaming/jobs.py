@@ -9,6 +9,8 @@ the running ``StreamingQuery``; the plain functions run to the end of what is av
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
@@ -19,7 +21,7 @@ from roomreel.schemas import DORM_DOCS, RENTAL_TABLES, TOTAL
 from roomreel.streaming.snapshots import SnapshotTable
 
 
-def _reader(spark: SparkSession, schema, source: str, files_per_trigger: int | None):
+def open_stream(spark: SparkSession, schema, source: str, files_per_trigger: int | None):
     """A file stream over ``source``: a folder of Parquet files, a single file, or
     ``folder/pattern`` to pick matching files from a folder holding other tables too."""
     reader = spark.readStream.schema(schema)
@@ -36,7 +38,8 @@ def _reader(spark: SparkSession, schema, source: str, files_per_trigger: int | N
 AVAILABLE_NOW = {"availableNow": True}
 
 
-def _run(query) -> None:
+def run_to_end(query: StreamingQuery) -> None:
+    """Wait until a query that stops by itself has done so."""
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -46,7 +49,7 @@ def start_hourly_rental_counts(spark: SparkSession, rental_source: str, out_dir:
                                checkpoint_dir: str, trigger: dict | None = None,
                                files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the hourly rental count stream; see ``hourly_rental_counts``."""
-    counts = (_reader(spark, RENTAL_TABLES["rental"], rental_source, files_per_trigger)
+    counts = (open_stream(spark, RENTAL_TABLES["rental"], rental_source, files_per_trigger)
               .groupBy(F.window("rental_date", "1 hour").alias("w"))
               .agg(F.count(F.lit(1)).alias("rentals"))
               .select(F.col("w.start").alias("window_start"), "rentals"))
@@ -63,54 +66,52 @@ def hourly_rental_counts(spark: SparkSession, rental_source: str, out_dir: str,
     state holds one counter per hour with rentals, so it grows with the covered time span,
     not with the number of rows.
     """
-    _run(start_hourly_rental_counts(spark, rental_source, out_dir, checkpoint_dir,
+    run_to_end(start_hourly_rental_counts(spark, rental_source, out_dir, checkpoint_dir,
                                     files_per_trigger=files_per_trigger))
     return SnapshotTable(out_dir).read(spark, "window_start timestamp_ntz, rentals bigint")
 
 
+References = tuple[DataFrame, DataFrame, DataFrame, DataFrame]
 REVENUE_SCHEMA = "day date, category_name string, revenue decimal(22,2)"
 
 
-def start_daily_category_revenue(spark: SparkSession, payment_source: str, rental: DataFrame,
-                                 inventory: DataFrame, film_category: DataFrame,
-                                 category: DataFrame, out_dir: str, checkpoint_dir: str,
+def start_daily_category_revenue(spark: SparkSession, payment_source: str,
+                                 references: Callable[[], References], out_dir: str, checkpoint_dir: str,
                                  trigger: dict | None = None,
                                  files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the daily category revenue stream; see ``daily_category_revenue``."""
     table = SnapshotTable(out_dir)
-    names = film_category_names(film_category, category)
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         # Each micro-batch is a batch plan, so adaptive execution sizes its joins: the
         # batch's per-rental totals are small and meet the reference tables without
-        # shuffling them.
+        # shuffling them.  The tables are opened anew, as they may have grown.
+        rental, inventory, film_category, category = references()
         paid = (batch.where(F.col("rental_id").isNotNull())
                 .groupBy("rental_id", F.col("payment_date").cast("date").alias("day"))
                 .agg(F.sum("amount").alias("amount")))
         credited = (paid.join(rental.select("rental_id", "inventory_id"), "rental_id")
                     .join(inventory.select("inventory_id", "film_id"), "inventory_id")
-                    .join(names, "film_id")
+                    .join(film_category_names(film_category, category), "film_id")
                     .select("day", "category_name", F.col("amount").alias("revenue")))
         merged = (table.read_before(spark, batch_id, REVENUE_SCHEMA).unionByName(credited)
                   .groupBy("day", "category_name")
                   .agg(F.sum("revenue").cast(TOTAL).alias("revenue")))
         table.write_batch(merged, batch_id)
 
-    payments = _reader(spark, RENTAL_TABLES["payment"], payment_source, files_per_trigger)
+    payments = open_stream(spark, RENTAL_TABLES["payment"], payment_source, files_per_trigger)
     return (payments.writeStream.option("checkpointLocation", checkpoint_dir)
             .foreachBatch(add_batch).trigger(**(trigger or AVAILABLE_NOW)).start())
 
 
-def daily_category_revenue(spark: SparkSession, payment_source: str, rental: DataFrame,
-                           inventory: DataFrame, film_category: DataFrame, category: DataFrame,
+def daily_category_revenue(spark: SparkSession, payment_source: str, references: Callable[[], References],
                            out_dir: str, checkpoint_dir: str,
                            files_per_trigger: int | None = None) -> DataFrame:
-    """(day, category_name, revenue) as payments stream in; rental, inventory and the
-    category tables are reference data read with each micro-batch, and each batch's
+    """(day, category_name, revenue) as payments stream in.  ``references`` opens the rental,
+    inventory, film_category and category tables; it is called for each micro-batch, whose
     totals are added to the previous version of the result."""
-    _run(start_daily_category_revenue(spark, payment_source, rental, inventory, film_category,
-                                      category, out_dir, checkpoint_dir,
-                                      files_per_trigger=files_per_trigger))
+    run_to_end(start_daily_category_revenue(spark, payment_source, references, out_dir, checkpoint_dir,
+                                            files_per_trigger=files_per_trigger))
     return SnapshotTable(out_dir).read(spark, REVENUE_SCHEMA)
 
 
@@ -118,7 +119,7 @@ def start_continuous_dorm_load(spark: SparkSession, docs_source: str, store: Dor
                                checkpoint_dir: str, trigger: dict | None = None,
                                files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the continuous dorm load; see ``continuous_dorm_load``."""
-    docs = _reader(spark, DORM_DOCS, docs_source, files_per_trigger)
+    docs = open_stream(spark, DORM_DOCS, docs_source, files_per_trigger)
 
     landed = f"{store.root}/landed"
 
@@ -142,7 +143,7 @@ def continuous_dorm_load(spark: SparkSession, docs_source: str, store: DormStore
     arrives, or a run lands late, it and the runs after it are decided again.  A replayed
     micro-batch changes nothing.
     """
-    _run(start_continuous_dorm_load(spark, docs_source, store, checkpoint_dir,
+    run_to_end(start_continuous_dorm_load(spark, docs_source, store, checkpoint_dir,
                                     files_per_trigger=files_per_trigger))
     create_tables_if_absent(spark, store)
     return stored_students(spark, store)

@@ -3,8 +3,10 @@
 import json
 import os
 
+from pyspark.sql import functions as F
+
 from roomreel.session import fresh_dir
-from roomreel.sources.dorm_docs import elements_from_files, parse_elements
+from roomreel.sources.dorm_docs import date_part, elements_from_files, is_int32, parse_elements
 
 
 def test_array_files_round_trip_to_elements(spark):
@@ -56,3 +58,11 @@ def test_landed_files_load_end_to_end(spark):
     import datetime as dt
     assert [tuple(r) for r in dl.stored_students(spark, store).collect()] == [
         (5, "Zoé", dt.date(2004, 2, 29), 1, "f")]
+
+
+def test_line_breaks_after_ids_and_dates(spark):
+    texts = ["7", "7\n", "-7", "7 ", "2000-01-01", "2000-01-01\n", "2000-01-01T00:00\n00", "2000-01-01 x", "2000-01-01x"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = {r.t: (r.i, r.d is not None) for r in df.select("t", is_int32(F.col("t")).alias("i"), date_part(F.col("t")).alias("d")).collect()}
+    assert [t for t in texts if got[t][0]] == ["7", "-7"]
+    assert [t for t in texts if got[t][1]] == ["2000-01-01", "2000-01-01T00:00\n00", "2000-01-01 x"]

@@ -62,8 +62,8 @@ def test_category_revenue_stream_counts_repeats(spark):
            (4, 1, 1, 77, Decimal("5.00"), day)]
     land(spark, src, "a", pay[:3], RENTAL_TABLES["payment"])
     land(spark, src, "b", pay[3:], RENTAL_TABLES["payment"])
-    got = sj.daily_category_revenue(spark, src, rental, inventory, film_category, category,
-                                    f"{root}/out", f"{root}/ckpt", files_per_trigger=1)
+    references = lambda: (rental, inventory, film_category, category)
+    got = sj.daily_category_revenue(spark, src, references, f"{root}/out", f"{root}/ckpt", files_per_trigger=1)
     assert {tuple(r) for r in got.collect()} == {(day.date(), "Drama", Decimal("5.50")),
                                                  (day.date(), None, Decimal("1.50"))}
 
