@@ -32,7 +32,7 @@ def test_recommendations_are_new_films_in_stock_and_hit_often_enough(spark, sf00
     hits = con.execute("SELECT count(*) FROM got JOIN rented USING (customer_id, film_id) WHERE NOT before").fetchone()[0]
     popular = con.execute("""
         WITH film AS (SELECT film_id, count(*) AS renters FROM rented WHERE before GROUP BY film_id),
-        best AS (SELECT customer_id, film_id FROM (SELECT DISTINCT customer_id FROM rented WHERE before), film
+        best AS (SELECT customer_id, film_id FROM (SELECT DISTINCT customer_id FROM rented WHERE before) CROSS JOIN film
                  ANTI JOIN (FROM rented WHERE before) USING (customer_id, film_id)
                  QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY renters DESC, film_id) <= 10)
         SELECT count(*) FROM best JOIN rented USING (customer_id, film_id) WHERE NOT before""").fetchone()[0]
