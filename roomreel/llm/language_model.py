@@ -30,7 +30,7 @@ CLASSES = 256       # classes of all other words
 END = -1            # stands for the end of a text among words; its low byte is no class of words
 STATES, ROUNDS = 8, 4
 WINDOW = 256        # training reads long texts in windows of so many words
-SEED_TEXTS = 200    # texts from which the states' first word distributions are taken
+GROUPS = 24         # groups of training texts from which the states' first word distributions are taken
 
 
 @dataclass
@@ -178,24 +178,47 @@ def _expect(shared):
     return expect
 
 
-def _first_model(seeds: list[np.ndarray], unigram: np.ndarray, states: int) -> Model:
-    """States that each lean towards the words of one seed text, chosen far from one another."""
-    n = len(unigram)
-    counts = np.zeros((max(1, len(seeds)), n), np.float32)
-    for row, symbols in zip(counts, seeds):
-        row += np.bincount(symbols, minlength=n)
+def _count_by_group(frequent_words: np.ndarray, usual: np.ndarray):
+    """One partition's symbols by group of texts.  A text belongs to the frequent word that it holds
+    most often for how ``usual`` the word is, which tells languages and kinds of text apart."""
+    symbols_in_all = len(usual)
+    group_of = np.full(symbols_in_all, -1)
+    group_of[frequent_words] = np.arange(len(frequent_words))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(GROUPS * symbols_in_all, np.int64)
+        for batch in batches:
+            for part in text_slices(batch, "symbols", max_bytes=4 << 20):
+                symbols, bounds = _sequences(part)
+                text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+                told = np.flatnonzero(group_of[symbols] >= 0)
+                held = np.bincount(text[told] * GROUPS + group_of[symbols[told]], 1 / usual[symbols[told]],
+                                   (len(bounds) - 1) * GROUPS).reshape(-1, GROUPS)
+                total += np.bincount(held.argmax(axis=1)[text] * symbols_in_all + symbols, minlength=len(total))
+        total = total.reshape(GROUPS, symbols_in_all)
+        seen = np.flatnonzero(total.any(axis=0))
+        yield pa.RecordBatch.from_arrays([pa.array(seen), *(pa.array(row[seen]) for row in total)],
+                                         ["row", *(f"g{g}" for g in range(GROUPS))])
+
+    return count
+
+
+def _first_model(counts: np.ndarray, unigram: np.ndarray, states: int) -> Model:
+    """States that each lean towards the words of one group of texts, chosen far from one another.
+
+    ``counts`` has a row of symbol counts for each group."""
     likes = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
     np.sqrt(likes, out=likes)
     chosen = [int(np.argmax((counts > 0).sum(axis=1)))]
     while len(chosen) < min(states, len(likes)):
-        # Add up each text's likeness to the chosen ones; long texts say more about their kind.
+        # Large groups say more about their kind.
         near = (likes @ likes[chosen].T).max(axis=1) - 0.02 * np.log1p((counts > 0).sum(axis=1))
         near[chosen] = np.inf
         chosen.append(int(np.argmin(near)))
     emit = np.tile(unigram, (states, 1))
-    for s, text in enumerate(chosen):
-        # Texts like the seed join in, so that a state starts from more than a few words.
-        weight = (likes @ likes[text]) ** 4
+    for s, group in enumerate(chosen):
+        # Groups like the chosen one join in, so that a state starts from more than a few words.
+        weight = (likes @ likes[group]) ** 4
         blend = weight @ counts
         emit[s] = 0.3 * unigram + 0.7 * blend / max(blend.sum(), 1e-9)
     emit /= emit.sum(axis=1, keepdims=True)
@@ -204,10 +227,19 @@ def _first_model(seeds: list[np.ndarray], unigram: np.ndarray, states: int) -> M
     return Model(even, move, np.ascontiguousarray(emit.T), even)
 
 
-def _train(spark: SparkSession, encoded: DataFrame, unigram: np.ndarray, states: int, rounds: int) -> Model:
+def _train(spark: SparkSession, encoded: DataFrame, unigram: np.ndarray, end: int, states: int,
+           rounds: int) -> Model:
+    """A model of the texts that aren't held out; ``end`` is the symbol that ends a text."""
     training = encoded.where(~F.col("held_out")).select("symbols")
-    seeds = [np.frombuffer(r.symbols, np.uint16)[:5000] for r in training.limit(SEED_TEXTS).collect()]
-    model, n = _first_model(seeds, unigram, states), len(unigram)
+    n = len(unigram)
+    words = np.argsort(-unigram[:n - CLASSES], kind="stable")
+    words = words[words != end][:GROUPS]
+    groups = [f"g{g}" for g in range(GROUPS)]
+    summed = (training.mapInArrow(_count_by_group(words, unigram), "row bigint, " + ", ".join(f"{g} bigint" for g in groups))
+              .groupBy("row").agg(*(F.sum(g).alias(g) for g in groups))).toArrow()
+    counts = np.zeros((GROUPS, n), np.float32)
+    counts[:, summed.column("row").to_numpy()] = np.stack([summed.column(g).to_numpy() for g in groups])
+    model = _first_model(counts[counts.any(axis=1)] if counts.any() else counts[:1], unigram, states)
     columns = [f"s{s}" for s in range(states)]
     for _ in range(rounds):
         shared = spark.sparkContext.broadcast(model)
@@ -277,7 +309,7 @@ def score_texts(spark: SparkSession, docs: DataFrame, held_out: Column, states:
                          "doc_id bigint, held_out boolean, n_tokens bigint, base double, symbols binary, "
                          "rare array<bigint>").withColumn("row", F.monotonically_increasing_id()), "encoded")
     unigram = np.concatenate([known + 0.5, class_norm])
-    model = _train(spark, encoded, unigram / unigram.sum(), states, rounds)
+    model = _train(spark, encoded, unigram / unigram.sum(), int(np.searchsorted(frequent, END)), states, rounds)
 
     scored = encoded.drop("rare").mapInArrow(
         _score(spark.sparkContext.broadcast(model)),

@@ -215,3 +215,24 @@ def test_pages_keep_their_rows(spark):
                                   "page_id bigint, url string, html string")
     got = sorted(map(str, extract_pages(pages.withColumn("text", F.lit(1))).collect()))
     assert len(got) == 4 and sum("text='a'" in r for r in got) == 2 and any("text='x'" in r for r in got)
+
+
+def test_model_scores_follow_the_contents_not_the_order_of_rows(spark):
+    rng = random.Random(9)
+    kinds = [[f"{k}{i}" for i in range(50)] for k in "abcd"]
+    rows = [(i, " ".join(rng.choices(kinds[i * 4 // 400], k=rng.randint(0, 60)))) for i in range(400)]
+    rows += [(1000, None), (1001, "never seen before a1")]
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    found = []
+    for _ in range(2):
+        found.append({r.doc_id: r for r in score_texts(spark, frame(spark, rows).repartition(3), held_out).collect()})
+        rng.shuffle(rows)
+    training = [w for i, t in rows if zlib.crc32(str(i).encode()) % 5 != 1 for w in [*(t or "").split(), None]]
+    counts = {w: training.count(w) for w in set(training)}
+    norm = len(training) + 0.5 * (len(counts) + 1)
+    for i, text in rows:
+        tokens, r = [*(text or "").split(), None], found[0][i]
+        assert (r.held_out, r.n_tokens, r.train_tokens) == (zlib.crc32(str(i).encode()) % 5 == 1, len(tokens), len(training))
+        assert r.n_known == sum(w in counts for w in tokens)
+        assert math.isclose(r.base_score, sum(math.log10((counts.get(w, 0) + 0.5) / norm) for w in tokens), rel_tol=1e-9)
+        assert math.isclose(r.score, found[1][i].score, rel_tol=1e-4)
