@@ -8,8 +8,10 @@ stand apart, list items get their mark and indent, and the cells of a table line
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -39,7 +41,12 @@ _ENDS_PARAGRAPH = set(BLOCKS) - {"tr", "caption", "option", "legend", "summary",
 _PARAGRAPH_SCOPE = {"table", "td", "th", "caption", "li", "button", "object"}
 
 _SPACE = re.compile(r"[ \t\n\r\f]+")
-_NOT_SHOWN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
+_NOT_SHOWN = re.compile(r"display\s*:\s*none", re.I)
+_VISIBILITY = re.compile(r"visibility\s*:\s*(hidden|collapse|visible)", re.I)
+_MOST_COLUMNS, _MOST_ROWS = 1000, 65534  # that one cell may span
+
+
+Cell = tuple[int, int, str]  # first column, number of columns, text
 
 
 class _Flow:
@@ -72,47 +79,62 @@ class _Flow:
 
 
 class _Element:
-    __slots__ = ("tag", "hidden", "exact", "flow", "count", "rows")
+    __slots__ = ("tag", "hidden", "unseen", "exact", "flow", "count", "rows", "spans", "taken")
 
-    def __init__(self, tag: str, parent: _Element | None, hidden: bool):
+    def __init__(self, tag: str, parent: _Element | None, hidden: bool, unseen: bool | None = None):
         self.tag = tag
         self.hidden = hidden or (parent is not None and parent.hidden)
+        # Unlike hidden ones, elements inside an unseen one may be visible again.
+        self.unseen = (parent is not None and parent.unseen) if unseen is None else unseen
         self.exact = tag in ("pre", "textarea") or (parent is not None and parent.exact)
         # List items, cells and quotes are laid out on their own, then placed as a whole.
         own = parent is None or tag in ("li", "td", "th", "blockquote", "table")
         self.flow = _Flow() if own else parent.flow
         self.count = 0
-        self.rows: list[list[str]] = []
+        self.rows: list[list[Cell]] = []  # of a table
+        self.spans = (1, 1)  # columns and rows of a cell
+        self.taken: dict[int, int] = {}  # the last row that cells from above fill, by column
 
 
 def _indent(text: str, mark: str) -> str:
     return mark + re.sub(r"\n(?=[^\n])", "\n" + " " * len(mark), text)
 
 
-def _table(rows: list[list[str]]) -> str:
-    """Rows of cells in columns of equal width; a cell may hold several lines."""
-    cells = [[cell.split("\n") for cell in row] for row in rows]
-    widths: list[int] = []
-    for row in cells:
-        widths += [0] * (len(row) - len(widths))
-        for i, lines in enumerate(row):
-            widths[i] = max(widths[i], *map(len, lines))
+def _table(rows: list[list[Cell]]) -> str:
+    """Rows of cells in aligned columns; a cell may hold several lines and span columns."""
+    cells = [(at, span, text.split("\n")) for row in rows for at, span, text in row]
+    widths = [0] * max((at + span for at, span, _ in cells), default=0)
+    for at, span, lines in sorted(cells, key=lambda cell: cell[1]):
+        wide = max(map(len, lines)) - 2 * (span - 1) - sum(widths[at:at + span])
+        widths[at + span - 1] += max(0, wide)
+    begins = [0, *accumulate(w + 2 for w in widths)]
     out = []
-    for row in cells:
-        for k in range(max(map(len, row), default=0)):
-            line = "  ".join((lines[k] if k < len(lines) else "").ljust(w) for lines, w in zip(row, widths))
+    for row in rows:
+        lines = [(begins[at], text.split("\n")) for at, _, text in row]
+        for k in range(max((len(text) for _, text in lines), default=0)):
+            line = ""
+            for begin, text in lines:
+                line = line.ljust(begin) + (text[k] if k < len(text) else "")
             out.append(line.rstrip())
     return "\n".join(out)
 
 
+def _number(value: str | None, most: int, otherwise: int) -> int:
+    found = re.match(r"\s*\+?([0-9]{1,9})", value or "")
+    return min(int(found[1]), most) if found else otherwise
+
+
 class PageText(HTMLParser):
     """Feed a page, then read ``text()``."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open = [_Element("", None, False)]
+        self.tags: Counter[str] = Counter()  # of open elements
 
     def _close_to(self, tags: set[str], scope: set[str]) -> None:
+        if not any(self.tags[tag] for tag in tags):
+            return  # nothing to look for, however deep the page is
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i].tag in tags:
                 while len(self.open) > i:
@@ -123,12 +145,13 @@ class PageText(HTMLParser):
 
     def _breaks(self, tag: str) -> int:
         """Line breaks around a block; a list inside a list keeps close to its item."""
-        if tag in ("ul", "ol") and any(e.tag == "li" for e in self.open):
+        if tag in ("ul", "ol") and self.tags["li"]:
             return 1
         return BLOCKS.get(tag, 0)
 
     def _pop(self) -> None:
         e = self.open.pop()
+        self.tags[e.tag] -= 1
         parent = self.open[-1]
         if e.hidden:
             return
@@ -142,7 +165,13 @@ class PageText(HTMLParser):
                 if not table.rows or (parent.tag == "tr" and parent.count == 0):
                     table.rows.append([])
                 parent.count += 1
-                table.rows[-1].append(text)
+                row, number, (columns, down) = table.rows[-1], len(table.rows), e.spans
+                at = row[-1][0] + row[-1][1] if row else 0
+                while table.taken.get(at, 0) >= number:
+                    at += 1
+                row.append((at, columns, text))
+                if down > 1:
+                    table.taken.update(dict.fromkeys(range(at, at + columns), number + down - 1))
                 return
         if e.tag == "table":
             text = "\n".join(filter(None, [text, _table(e.rows)]))
@@ -167,19 +196,26 @@ class PageText(HTMLParser):
             self._close_to({"p"}, _PARAGRAPH_SCOPE)
         top = self.open[-1]
         if tag in VOID:
-            if tag == "br" and not top.hidden:
+            if tag == "br" and not (top.hidden or top.unseen):
                 top.flow.add("", exact=True)
                 top.flow.breaks = 1
-            elif tag == "hr" and not top.hidden:
+            elif tag == "hr" and not (top.hidden or top.unseen):
                 top.flow.part(2)
             return
-        hidden = tag in HIDDEN
-        for name, value in attrs:
-            hidden |= name == "hidden" or name == "style" and bool(_NOT_SHOWN.search(value or ""))
-        element = _Element(tag, top, hidden)
+        given = dict(reversed(attrs))  # the first of repeated attributes counts
+        style = given.get("style") or ""
+        seen = _VISIBILITY.findall(style)
+        element = _Element(tag, top, tag in HIDDEN or "hidden" in given or bool(_NOT_SHOWN.search(style)),
+                           seen[-1].lower() != "visible" if seen else None)
+        if tag in _CELL:
+            element.spans = (max(1, _number(given.get("colspan"), _MOST_COLUMNS, 1)),
+                             max(1, _number(given.get("rowspan"), _MOST_ROWS, 1)))
+        elif tag == "ol":
+            element.count = _number(given.get("start"), 10**9, 1) - 1
         if element.flow is top.flow and not element.hidden:
             top.flow.part(self._breaks(tag))
         self.open.append(element)
+        self.tags[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs) -> None:
         self.handle_starttag(tag, attrs)  # HTML reads <div/> as <div>
@@ -190,9 +226,28 @@ class PageText(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         top = self.open[-1]
-        if not top.hidden:
+        if not (top.hidden or top.unseen):
             top.flow.add(data, exact=top.exact)
 
+    def _rest_if_open(self, end: int) -> int:
+        """As in browsers, a tag or comment that is never closed takes in the rest of the page."""
+        return len(self.rawdata) if end < 0 else end
+
+    def parse_starttag(self, i: int) -> int:
+        return self._rest_if_open(super().parse_starttag(i))
+
+    def parse_endtag(self, i: int) -> int:
+        return self._rest_if_open(super().parse_endtag(i))
+
+    def parse_comment(self, i: int, report: int = 1) -> int:
+        return self._rest_if_open(super().parse_comment(i, report))
+
+    def parse_pi(self, i: int) -> int:
+        return self._rest_if_open(super().parse_pi(i))
+
+    def parse_html_declaration(self, i: int) -> int:
+        return self._rest_if_open(super().parse_html_declaration(i))
+
     def text(self) -> str:
         self.close()
         while len(self.open) > 1:

@@ -5,6 +5,7 @@ import math
 import os
 import random
 import textwrap
+import time
 import zlib
 from functools import lru_cache
 
@@ -236,3 +237,27 @@ def test_model_scores_follow_the_contents_not_the_order_of_rows(spark):
         assert r.n_known == sum(w in counts for w in tokens)
         assert math.isclose(r.base_score, sum(math.log10((counts.get(w, 0) + 0.5) / norm) for w in tokens), rel_tol=1e-9)
         assert math.isclose(r.score, found[1][i].score, rel_tol=1e-4)
+
+
+def test_cells_that_span_rows_and_columns_line_up():
+    page = """<table><tr><th rowspan=2>Name<th colspan="2">Both halves of a year<th>Sum</tr>
+        <tr><td>first<td>second<td>all</tr><tr><td>Ann<td>1<td>2<td>3<tr><td colspan=3>total<td>3</table>"""
+    assert page_text(page).split("\n") == ["Name  Both halves of a year  Sum",
+                                           "      first  second          all",
+                                           "Ann   1      2               3",
+                                           "total                        3"]
+
+
+def test_visible_parts_of_unseen_elements_and_list_starts():
+    page = """<div style="visibility:hidden">no <b style="visibility: visible">yes</b> no</div>
+        <div style="display:none">no <b style="visibility:visible">no</b></div><ol start=3><li>c<li>d</ol>"""
+    assert page_text(page) == "yes\n\n3. c\n4. d"
+    assert page_text("seen <!-- never closed <p>no") == "seen" and page_text("a < b <i>c</i>") == "a < b c"
+    assert page_text("<script><!-- x </script>after") == "after"
+
+
+@pytest.mark.parametrize("part", ["<!--", "<a ", "<div>", "<p>", "</b>", "<li>", "<?", "<!x", "<b", "<td>", "<", "&", "<ul><li>", "<a b='"])
+def test_broken_pages_take_time_in_proportion_to_length(part):
+    start = time.process_time()
+    page_text("text" + part * 100_000)
+    assert time.process_time() - start < 10
