@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roomreel.operators.nearest import nearest_neighbours
 from roomreel.plans import approx as apx
 from roomreel.plans import catalog as cat
 from roomreel.plans import churn
@@ -22,6 +23,7 @@ from roomreel.plans import dorm_history as dh
 from roomreel.plans import dorm_load as dl
 from roomreel.plans import dorm_reports as dr
 from roomreel.plans import durations
+from roomreel.plans import film_sets
 from roomreel.plans import recommendations
 from roomreel.plans import rental_activity as ra
 from roomreel.plans import rental_reports as rr
@@ -502,3 +504,14 @@ def user_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions of all users, from events read as a stream."""
     root, events = fresh_dir(spark, "user-sessions-stream"), table_path(data_dir, "events")
     return user_sessions(spark, events, spark.read.parquet(events).schema, f"{root}/table", f"{root}/checkpoint")
+
+
+def films_rented_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sets of films that at least 10 customers, and a fifth of each film's customers, rented as a whole."""
+    t = RentalTables(spark, data_dir)
+    return film_sets.films_rented_together(spark, t.rental, t.inventory)
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most similar other vectors of every vector, to suggest look-alikes."""
+    return nearest_neighbours(spark, read_table(spark, data_dir, "embeddings"), 10)

@@ -58,4 +58,6 @@ RENTAL_TABLES: dict[str, T.StructType] = {
     "city": _struct(("city_id", _L), ("city", _S), ("country_id", _I), ("last_update", _TS)),
 }
 
-TABLE_SCHEMAS: dict[str, T.StructType] = {"dorm_docs": DORM_DOCS, **RENTAL_TABLES}
+EMBEDDINGS = _struct(("vec_id", _L), ("embedding", T.ArrayType(T.FloatType())), ("label", _I))
+
+TABLE_SCHEMAS: dict[str, T.StructType] = {"dorm_docs": DORM_DOCS, "embeddings": EMBEDDINGS, **RENTAL_TABLES}
