@@ -1,59 +1,61 @@
-"""Key and reference checks that return their violations as DataFrames.
+"""Key and reference checks that read each table once.
 
-Parquet tables declare no keys, so uniqueness, non-null keys and references are checked
-by set operations: a grouped count for duplicates, a filter for nulls and an anti-join for
-orphans.  Each check yields (check, weight, row) rows, where ``weight`` is what the row
-adds to the check's violation count and ``row`` is the offending row as JSON.
+Parquet tables declare no keys, so the values of every key are counted first.  These counts tell
+both which keys are repeated and which references lead nowhere, so one pass over a table's rows
+can then decide all of its checks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _as_json(cols: Sequence[str]) -> Column:
-    return F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"})
-
-
-def duplicate_keys(df: DataFrame, keys: Sequence[str], check: str) -> DataFrame:
-    """The rows of every non-null key held by more than one row; each key counts once."""
-    present = df
-    for k in keys:
-        present = present.where(F.col(k).isNotNull())
-    dups = present.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)
-    rows = present.join(dups.select(*keys), list(keys)).select(*keys, _as_json(df.columns).alias("row"))
-    first = F.row_number().over(Window.partitionBy(*keys).orderBy("row")) == 1
-    return rows.select(F.lit(check).alias("check"), first.cast("bigint").alias("weight"), "row")
-
-
-def null_keys(df: DataFrame, key: str, check: str) -> DataFrame:
-    """Rows whose key is null."""
-    return df.where(F.col(key).isNull()).select(
-        F.lit(check).alias("check"), F.lit(1).cast("bigint").alias("weight"),
-        _as_json(df.columns).alias("row"))
-
-
-def orphans(child: DataFrame, fk: str, parent: DataFrame, pk: str, check: str) -> DataFrame:
-    """Child rows whose non-null ``fk`` matches no parent ``pk``."""
-    keys = parent.select(F.col(pk).alias(fk)).where(F.col(fk).isNotNull()).distinct()
-    return (child.where(F.col(fk).isNotNull()).join(keys, fk, "left_anti")
-            .select(F.lit(check).alias("check"), F.lit(1).cast("bigint").alias("weight"),
-                    _as_json(child.columns).alias("row")))
-
-
-def repeated_rows(df: DataFrame, check: str) -> DataFrame:
-    """One row per group of identical rows, weighted by the copies beyond the first."""
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies")).where(
-        F.col("_copies") > 1)
-    return groups.select(F.lit(check).alias("check"),
-                         (F.col("_copies") - 1).cast("bigint").alias("weight"),
-                         _as_json(df.columns).alias("row"))
-
-
-def rows_where(df: DataFrame, cond: Column, check: str) -> DataFrame:
-    """Rows meeting ``cond``."""
-    return df.where(cond).select(F.lit(check).alias("check"), F.lit(1).cast("bigint").alias("weight"),
-                                 _as_json(df.columns).alias("row"))
+@dataclass(frozen=True)
+class KeyCheck:
+    """``keys`` of a row, looked up among the counted values of a key."""
+    name: str
+    keys: Sequence[str]
+    counts: DataFrame  # from key_counts
+    orphans: bool  # report values that aren't there; otherwise those that several rows hold
+
+
+def key_counts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """(key_1, key_2, copies): rows that hold each value of one or two whole-number columns, nulls left out."""
+    named = [F.col(k).cast("bigint").alias(f"key_{i}") for i, k in enumerate(keys, 1)]
+    counts = df.select(*named).dropna().groupBy([f"key_{i}" for i in range(1, len(keys) + 1)]).agg(
+        F.count(F.lit(1)).alias("copies"))
+    return counts.select("key_1", "key_2" if len(keys) > 1 else F.lit(None).cast("bigint").alias("key_2"), "copies")
+
+
+def failing_rows(df: DataFrame, conditions: Mapping[str, Column], lookups: Sequence[KeyCheck]) -> DataFrame:
+    """(check, row): every row of ``df``, as JSON, once for each check it fails.
+
+    A row fails a condition that is true for it, and a lookup as the KeyCheck says; a null key
+    fails no lookup.
+    """
+    row = F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"})
+    failed = [F.when(condition, F.lit(name)) for name, condition in conditions.items()]
+    marked = df
+    for i, check in enumerate(lookups):
+        found = f"_found_{i}"
+        counts = check.counts if check.orphans else check.counts.where(F.col("copies") > 1)
+        counts = counts.select(*[F.col(f"key_{j}").alias(f"_{i}_{j}") for j in range(1, len(check.keys) + 1)],
+                               F.lit(True).alias(found))
+        same, present = F.lit(True), F.lit(True)
+        for j, key in enumerate(check.keys, 1):
+            same, present = same & (F.col(key) == F.col(f"_{i}_{j}")), present & F.col(key).isNotNull()
+        marked = marked.join(counts, same, "left")
+        failed.append(F.when(present & (F.col(found).isNull() if check.orphans else F.col(found)), F.lit(check.name)))
+    checks = F.array_compact(F.array(*failed))
+    return marked.where(F.size(checks) > 0).select(F.explode(checks).alias("check"), row.alias("row"))
+
+
+def repeated_rows(df: DataFrame) -> DataFrame:
+    """(row, copies): one row, as JSON, for each group of identical rows."""
+    row = F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"})
+    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies")).where(F.col("_copies") > 1)
+    return groups.select(row.alias("row"), F.col("_copies").alias("copies"))

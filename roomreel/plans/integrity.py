@@ -1,16 +1,19 @@
 """Integrity report over the film-rental tables.
 
-Runs every key and reference check, writes the violating rows of each check to a
-quarantine folder (partitioned by check) in one job, and counts violations per check from
-what was written.  Every check gets a row, zero when clean.
+Counts the values of every key, then runs all checks of a table in one pass over its rows, and
+writes the violating rows of each check to a quarantine folder (partitioned by check).  Every
+check gets a row, zero when clean.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomreel.operators import constraints as c
+from roomreel.session import fresh_dir
 from roomreel.sources.tables import RentalTables
 
 # Single-column keys checked for duplicates and nulls, as (table, column).
@@ -42,35 +45,51 @@ def check_names() -> list[str]:
     return names
 
 
-def violations(t: RentalTables) -> DataFrame:
-    """(check, weight, row) for every violation of every check."""
-    parts = []
-    for table, key in SINGLE_KEYS:
-        df = getattr(t, table)
-        parts.append(c.duplicate_keys(df, [key], f"duplicate_key:{table}.{key}"))
-        parts.append(c.null_keys(df, key, f"null_key:{table}.{key}"))
-    for table, keys in PAIR_KEYS:
-        parts.append(c.duplicate_keys(getattr(t, table), list(keys),
-                                      f"duplicate_key:{table}.{'+'.join(keys)}"))
-    for child, fk, parent, pk in REFERENCES:
-        parts.append(c.orphans(getattr(t, child), fk, getattr(t, parent), pk,
-                               f"orphan:{child}.{fk}"))
-    parts.append(c.repeated_rows(t.payment, "repeated_row:payment"))
-    rental = t.rental
-    parts.append(c.rows_where(rental, F.col("return_date") < F.col("rental_date"),
-                              "return_before_rental:rental"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def _count_keys(spark: SparkSession, t: RentalTables) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The values of all keys: as one table with their check's name, and by table and column."""
+    keys = [(table, (key,)) for table, key in SINGLE_KEYS] + PAIR_KEYS
+    names = {f"{table}.{'+'.join(columns)}": (table, columns) for table, columns in keys}
+    counts = reduce(DataFrame.unionByName, (
+        c.key_counts(getattr(t, table), columns).withColumn("key", F.lit(name))
+        for name, (table, columns) in names.items()))
+    folder = f"{fresh_dir(spark, 'key-counts')}/counts"
+    counts.write.partitionBy("key").parquet(folder)
+    counts = spark.read.schema("key_1 bigint, key_2 bigint, copies bigint, key string").parquet(folder)
+    return counts, {name: counts.where(F.col("key") == name) for name in names}
+
+
+def violations(t: RentalTables, counts: dict[str, DataFrame]) -> DataFrame:
+    """(check, row, copies) for every row that fails a check; each table's rows are read once, and
+    payments once more to find repeated rows."""
+    tables = dict.fromkeys([table for table, _ in SINGLE_KEYS + PAIR_KEYS] + [child for child, *_ in REFERENCES])
+    parts = [c.repeated_rows(t.payment).withColumn("check", F.lit("repeated_row:payment"))]
+    for table in tables:
+        conditions = {f"null_key:{table}.{key}": F.col(key).isNull() for of, key in SINGLE_KEYS if of == table}
+        if table == "rental":
+            conditions["return_before_rental:rental"] = F.col("return_date") < F.col("rental_date")
+        own = [(key,) for of, key in SINGLE_KEYS if of == table] + [keys for of, keys in PAIR_KEYS if of == table]
+        lookups = [c.KeyCheck(f"duplicate_key:{table}.{'+'.join(keys)}", keys, counts[f"{table}.{'+'.join(keys)}"], False)
+                   for keys in own]
+        lookups += [c.KeyCheck(f"orphan:{table}.{key}", [key], counts[f"{parent}.{parent_key}"], True)
+                    for child, key, parent, parent_key in REFERENCES if child == table]
+        parts.append(c.failing_rows(getattr(t, table), conditions, lookups).withColumn("copies", F.lit(1).cast("bigint")))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def integrity_report(spark: SparkSession, tables: RentalTables, quarantine_dir: str) -> DataFrame:
-    """(check, violations) for every check; violating rows land in ``quarantine_dir``."""
-    violations(tables).write.mode("overwrite").partitionBy("check").parquet(quarantine_dir)
+    """(check, violations) for every check; violating rows land in ``quarantine_dir``.
+
+    A repeated key counts once and a repeated row once for each copy beyond the first.
+    """
+    keys, by_name = _count_keys(spark, tables)
+    violations(tables, by_name).write.mode("overwrite").partitionBy("check").parquet(quarantine_dir)
     # Clean tables leave an empty folder, which has no schema of its own.
-    written = spark.read.schema("weight bigint, row string, check string").parquet(quarantine_dir)
-    counts = written.groupBy("check").agg(F.sum("weight").alias("violations"))
+    written = spark.read.schema("row string, copies bigint, check string").parquet(quarantine_dir)
+    weight = F.when(F.col("check").startswith("repeated_row:"), F.col("copies") - 1).otherwise(1)
+    rows = written.where(~F.col("check").startswith("duplicate_key:")).select("check", weight.alias("n"))
+    repeated = keys.where(F.col("copies") > 1).select(
+        F.concat(F.lit("duplicate_key:"), "key").alias("check"), F.lit(1).alias("n"))
+    counts = rows.unionByName(repeated).groupBy("check").agg(F.sum("n").alias("violations"))
     checks = spark.createDataFrame([(n,) for n in check_names()], "check string")
     return (checks.join(counts, "check", "left")
             .select("check", F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations")))

@@ -56,3 +56,33 @@ def test_churn_model_separates_held_out_customers(spark):
     correct = sum((r.churn_score > 0.5) == (r.active == 0) for r in scored)
     assert correct / len(scored) > 0.95
     assert all(0.0 <= r.churn_score <= 1.0 for r in scored)
+
+
+def test_each_check_counts_and_keeps_its_rows(spark, sf001):
+    """Built tables in which every row's faults are known."""
+    class Built(RentalTables):
+        @property
+        def film(self):
+            return spark.createDataFrame([(1,), (1,), (1,), (2,), (None,), (None,)], "film_id bigint")
+
+        @property
+        def inventory(self):
+            return spark.createDataFrame([(1, 1), (2, 9), (3, None), (3, 9)], "inventory_id bigint, film_id bigint")
+
+        @property
+        def film_category(self):
+            return spark.createDataFrame([(1, 1), (1, 1), (1, None), (1, None), (2, 1)], "film_id bigint, category_id bigint")
+
+        @property
+        def payment(self):
+            return spark.createDataFrame([(1, None, None)] * 4 + [(2, None, -5)] * 2 + [(3, None, -5)],
+                                         "payment_id bigint, customer_id bigint, rental_id bigint")
+
+    folder = fresh_dir(spark, "q")
+    got = {r.check: r.violations for r in integrity_report(spark, Built(spark, sf001), folder).collect()}
+    kept = {r.check: r["count"] for r in spark.read.parquet(folder).groupBy("check").count().collect()}
+    expected = {"duplicate_key:film.film_id": (1, 3), "null_key:film.film_id": (2, 2),
+                "orphan:inventory.film_id": (2, 2), "duplicate_key:inventory.inventory_id": (1, 2),
+                "duplicate_key:film_category.film_id+category_id": (1, 2), "orphan:film_category.film_id": (0, 0),
+                "repeated_row:payment": (4, 2), "orphan:payment.rental_id": (3, 3), "orphan:payment.customer_id": (0, 0)}
+    assert {check: (got[check], kept.get(check, 0)) for check in expected} == expected
