@@ -25,33 +25,59 @@ NOTICES = {
     "Apache": ["Licensed under the Apache License, Version 2.0.",
                "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file "
                "except in compliance with the License.",
-               "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"],
+               "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+               "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+               "SPDX-License-Identifier: Apache-2.0"],
     "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted "
             "provided that the following conditions are met:",
             "Use of this source code is governed by a BSD-style license.",
-            "Released under the BSD 3-Clause License."],
+            "Released under the BSD 3-Clause License.",
+            "Licensed under the BSD 2-Clause License.",
+            "SPDX-License-Identifier: BSD-2-Clause", "SPDX-License-Identifier: BSD-3-Clause"],
     "CC0": ["To the extent possible under law, the author has waived all copyright and related rights to this work.",
-            "This work is released under CC0 1.0 Universal."],
+            "This work is released under CC0 1.0 Universal.",
+            "SPDX-License-Identifier: CC0-1.0"],
     "CC-BY": ["This work is licensed under a Creative Commons Attribution 4.0 International License.",
-              "Licensed under CC BY 4.0."],
+              "Licensed under CC BY 4.0.",
+              "This work is licensed under a Creative Commons Attribution 3.0 Unported License.",
+              "SPDX-License-Identifier: CC-BY-4.0"],
     "CC-BY-NC": ["This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
-                 "Licensed under CC BY-NC 4.0."],
+                 "Licensed under CC BY-NC 4.0.",
+                 "This work is licensed under a Creative Commons Attribution-NonCommercial 3.0 Unported License.",
+                 "SPDX-License-Identifier: CC-BY-NC-4.0"],
     "CC-BY-SA": ["This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
                  "Text is available under the Creative Commons Attribution-ShareAlike License.",
-                 "Licensed under CC BY-SA 4.0."],
+                 "Licensed under CC BY-SA 4.0.",
+                 "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.",
+                 "SPDX-License-Identifier: CC-BY-SA-4.0"],
     "GPL": ["This work is licensed under the GNU General Public License, version 3.",
             "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
             "General Public License as published by the Free Software Foundation, either version 3 of the License, "
             "or (at your option) any later version.",
-            "Released under the GNU GPL v3."],
+            "Released under the GNU GPL v3.",
+            "This program is free software; you can redistribute it and/or modify it under the terms of the GNU "
+            "General Public License as published by the Free Software Foundation; either version 2 of the License, "
+            "or (at your option) any later version.",
+            "GNU GENERAL PUBLIC LICENSE Version 2, June 1991", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+            "SPDX-License-Identifier: GPL-2.0-only", "SPDX-License-Identifier: GPL-2.0-or-later",
+            "SPDX-License-Identifier: GPL-3.0-only", "SPDX-License-Identifier: GPL-3.0-or-later"],
+    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+            "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+            "Released under the ISC License.", "SPDX-License-Identifier: ISC"],
     "LGPL": ["This library is free software; you can redistribute it and/or modify it under the terms of the GNU "
              "Lesser General Public License as published by the Free Software Foundation.",
-             "Licensed under the GNU Lesser General Public License, version 2.1."],
+             "Licensed under the GNU Lesser General Public License, version 2.1.",
+             "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+             "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+             "SPDX-License-Identifier: LGPL-2.1-only", "SPDX-License-Identifier: LGPL-2.1-or-later",
+             "SPDX-License-Identifier: LGPL-3.0-only", "SPDX-License-Identifier: LGPL-3.0-or-later"],
     "MIT": ["Released under the MIT License.", "Licensed under the MIT License.",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-            "associated documentation files (the \"Software\"), to deal in the Software without restriction"],
+            "associated documentation files (the \"Software\"), to deal in the Software without restriction",
+            "SPDX-License-Identifier: MIT"],
     "MPL": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-            "Licensed under the Mozilla Public License 2.0."],
+            "Licensed under the Mozilla Public License 2.0.",
+            "Mozilla Public License Version 2.0", "SPDX-License-Identifier: MPL-2.0"],
     "reserved": ["All rights reserved.", "Copyright. All rights reserved. No part of this work may be reproduced "
                  "without written permission."],
 }
@@ -142,9 +168,10 @@ def joined_lines(words: np.ndarray, bounds: np.ndarray, text: np.ndarray) -> tup
 
 
 def notices_in_paragraphs(model: LicenceModel, words: np.ndarray, line: np.ndarray,
-                          paragraph: np.ndarray) -> Iterator[tuple[int, int, float, float]]:
-    """(first line, family, probability, share) of each family's best notice in each paragraph,
-    wherever its lines break and whatever stands around it."""
+                          paragraph: np.ndarray) -> Iterator[tuple[int, int, int, float, float]]:
+    """(first line, last line, family, probability, share) of each family's best notice in each
+    paragraph, wherever its lines break and whatever stands around it.  Where notices of several
+    families fit the same words, as related licences do, the one that fits best counts."""
     if len(words) < 2:
         return
     pairs = mix(words[:-1] * _U64(3) + words[1:])
@@ -173,10 +200,16 @@ def notices_in_paragraphs(model: LicenceModel, words: np.ndarray, line: np.ndarr
             continue
         chances = model.probabilities(stretch, np.array([0, len(stretch)]))[0]
         if 1 - chances[UNKNOWN] >= model.least and chances[:UNKNOWN].argmax() == family:
-            key, row = (int(inside[found[first]]), family), (int(line[found[first]]), family, float(chances[family]), share)
-            if key not in best or share > best[key][3]:
-                best[key] = row
-    yield from best.values()
+            begin, end = int(found[first]), int(found[ends[first] - 1]) + 1
+            fits = best.setdefault(int(inside[begin]), {})
+            if family not in fits or share > fits[family][0]:
+                fits[family] = share, begin, end, float(chances[family])
+    for fits in best.values():
+        taken = []
+        for family, (share, begin, end, chance) in sorted(fits.items(), key=lambda f: -f[1][0]):
+            if all(end < a or b < begin for a, b in taken):
+                taken.append((begin, end))
+                yield int(line[begin]), int(line[end]), family, chance, share
 
 
 def train_licence_model(ordinary: list[str]) -> LicenceModel:
@@ -219,13 +252,18 @@ def _scan(shared):
                 sure = (1 - chances[:, UNKNOWN] >= model.least) & (np.diff(bounds) > 0)
                 ids, rows, named = part.column("doc_id").to_pylist(), [], set()
                 joined, line, paragraph = joined_lines(words, bounds, owner)
+                found = list(notices_in_paragraphs(model, joined, line, paragraph))
+                fits = {}  # the best share of a notice on each line
+                for begin, end, _, _, share in found:
+                    for i in range(begin, end + 1):
+                        fits[i] = max(share, fits.get(i, 0))
                 for i in np.flatnonzero(sure).tolist():
                     share = model.notice_share(words[bounds[i]:bounds[i + 1]], family[i])
-                    if share >= MIN_SHARE:
+                    if share >= MIN_SHARE and share >= fits.get(i, 0):
                         rows.append((ids[owner[i]], i - int(first[owner[i]]), FAMILIES[family[i]],
                                      float(chances[i, family[i]]), share))
                         named.add((int(paragraph[i]), int(family[i])))
-                for i, kind, chance, share in notices_in_paragraphs(model, joined, line, paragraph):
+                for i, _, kind, chance, share in found:
                     if (int(paragraph[i]), kind) not in named:
                         rows.append((ids[owner[i]], i - int(first[owner[i]]), FAMILIES[kind], chance, share))
                 columns = list(zip(*rows)) or [[]] * 5

@@ -199,6 +199,25 @@ def test_wrapped_notices_of_every_family_are_named(spark):
     assert {(r.doc_id, r.family) for r in got} == expected
 
 
+def test_related_licences_and_short_forms_are_told_apart(spark):
+    rng = random.Random(12)
+    header = ("This {} is free software; you can redistribute it and/or modify\nit under the terms of the GNU {}General "
+              "Public License as published by\nthe Free Software Foundation; either version {} of the License, or\n"
+              "(at your option) any later version.")
+    notices = [("GPL", header.format("program", "", "2")), ("GPL", header.format("file", "", "3")),
+               ("LGPL", header.format("library", "Lesser ", "2.1")), ("MIT", "// SPDX-License-Identifier: MIT"),
+               ("GPL", "/* SPDX-License-Identifier: GPL-2.0-or-later */"), ("BSD", "Licensed under the BSD 2-Clause License"),
+               ("LGPL", "      GNU LESSER GENERAL PUBLIC LICENSE\n        Version 3, 29 June 2007\n"),
+               ("Apache", "     Apache License\n   Version 2.0, January 2004\n http://www.apache.org/licenses/\n"),
+               ("ISC", "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without "
+                       "fee is hereby granted, provided that the above\ncopyright notice and this permission notice appear")]
+    notices += [(family, text.replace("\n", " ")) for family, text in notices]
+    rows = [(i, "\n".join(sentence(rng, 20) for _ in range(5))) for i in range(60)]
+    rows += [(100 + i, "intro\n\n" + text) for i, (_, text) in enumerate(notices)]
+    got = scan_licences(spark, frame(spark, rows)).collect()
+    assert sorted((r.doc_id, r.family) for r in got) == [(100 + i, family) for i, (family, _) in enumerate(notices)]
+
+
 @pytest.mark.parametrize("html, text", [
     (None, None), ("", ""), ("a &amp; b<br>c", "a & b\nc"), ("<p>one<p>two", "one\n\ntwo"),
     ("<head><title>t</title><body>x", "x"), ("x<script>no</script><div hidden>no</div>y", "xy"),
