@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from roomreel.functions.temporal import MICROS_PER_DAY, MICROS_PER_HOUR, as_of_column, elapsed_micros
 
-FEATURES = ["rentals", "open_rentals", "days_since_last_rental", "tenure_days",
+FEATURES = ["never_rented", "rentals", "open_rentals", "days_since_last_rental", "tenure_days",
             "avg_rental_hours", "recent_rentals", "payments", "total_paid", "refunds",
             "avg_payment"]
 
@@ -48,6 +48,8 @@ def customer_features(customer: DataFrame, rental: DataFrame, payment: DataFrame
         F.when(F.col("active") == 0, 1.0).when(F.col("active") == 1, 0.0).alias("label"),
         F.datediff(now.cast("date"), F.col("create_date")).alias("tenure_days"))
     out = base.join(r, "customer_id", "left").join(p, "customer_id", "left")
+    # Sets those without a last rental apart from those who rented today.
+    out = out.withColumn("never_rented", F.col("rentals").isNull())
     return out.select("customer_id", "active", "label",
                       *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in FEATURES])
 

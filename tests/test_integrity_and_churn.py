@@ -4,6 +4,8 @@ accuracy on built customers (all rows made up)."""
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from roomreel.plans.churn import customer_features, fit_churn_model, score_customers
 from roomreel.plans.integrity import check_names, integrity_report
 from roomreel.session import fresh_dir
@@ -58,6 +60,20 @@ def test_churn_model_separates_held_out_customers(spark):
     assert all(0.0 <= r.churn_score <= 1.0 for r in scored)
 
 
+def test_churn_tells_customers_who_never_rented_from_recent_ones(spark):
+    now = dt.datetime(2025, 2, 28)
+    # Every other customer rented today and is active; the rest never rented and left.
+    customer = spark.createDataFrame([(i, i % 2, dt.date(2020, 1, 1)) for i in range(200)],
+                                     "customer_id bigint, active int, create_date date")
+    rental = spark.createDataFrame([(i, now, i, None) for i in range(1, 200, 2)],
+                                   "rental_id bigint, rental_date timestamp_ntz, customer_id bigint, return_date timestamp_ntz")
+    payment = spark.createDataFrame([], "customer_id bigint, amount decimal(12,2)")
+    features = customer_features(customer, rental, payment, now).drop("rentals").selectExpr(
+        "*", "0D AS rentals").withColumns({"open_rentals": F.lit(0.0), "recent_rentals": F.lit(0.0)})
+    scored = score_customers(fit_churn_model(features), features).collect()
+    assert all((r.churn_score > 0.5) == (r.active == 0) for r in scored)
+
+
 def test_each_check_counts_and_keeps_its_rows(spark, sf001):
     """Built tables in which every row's faults are known."""
     class Built(RentalTables):
