@@ -3,11 +3,14 @@
 import datetime as dt
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import functions as F
 
 from roomreel.plans.demand import forecast_demand
-from roomreel.plans.recommendations import recommend_films
+from roomreel.plans.recommendations import _best_new_films, recommend_films
 from roomreel.plans.record_linkage import linked_records
 from tests.helpers import duckdb_over
 
@@ -50,6 +53,32 @@ def test_recommendations_for_a_customer_who_rented_nearly_everything(spark):
     assert recommend_films(spark, rental.limit(0), inventory, AS_OF, 5).collect() == []
 
 
+def test_best_new_films_are_those_of_every_score():
+    rng = np.random.default_rng(4)
+    tastes, films = rng.normal(size=(700, 8)).astype(np.float32), rng.normal(size=(20_000, 8)).astype(np.float32)
+    films *= rng.pareto(1, size=(20_000, 1)).astype(np.float32)
+    scores = tastes @ films.T
+    seen = [np.argsort(-row)[:n % 40].tolist() + [10**9] for n, row in enumerate(scores)]  # their favourites, and an unknown film
+    seen[5] = list(range(19_997))
+    got = _best_new_films(5)(pa.table({"customer_id": range(700), "taste": list(tastes), "seen": seen}),
+                             pa.table({"film_id": range(20_000), "features": list(films)})).to_pandas()
+    for n, row in enumerate(scores):
+        row[[f for f in seen[n] if f < 20_000]] = -np.inf
+        best = [f for f in np.argsort(-row)[:5] if row[f] > -np.inf]
+        assert set(got[got["customer_id"] == n]["film_id"]) == set(best)
+
+
+def test_recommendations_stay_short_for_customers_with_long_histories(spark, monkeypatch):
+    """Lists as long as a customer's history filled the executors on large tables."""
+    monkeypatch.setattr(ALSModel, "recommendForUserSubset", None)
+    when = dt.datetime(2024, 1, 1)
+    inventory = spark.range(1, 1201).selectExpr("id AS inventory_id", "id AS film_id")
+    rental = spark.createDataFrame([(1, i, when) for i in range(1, 1191)] + [(2, i, when) for i in range(1100, 1201)],
+                                   "customer_id bigint, inventory_id bigint, rental_date timestamp_ntz")
+    got = recommend_films(spark, rental, inventory, AS_OF, 5).collect()
+    assert {r.film_id for r in got if r.customer_id == 1} <= set(range(1191, 1201)) and len(got) == 10
+
+
 def test_forecast_beats_recent_mean_and_last_year(spark, sf001):
     read = lambda name: spark.read.parquet(f"{sf001}/{name}.parquet")
     got = forecast_demand(spark, read("rental"), read("inventory"), AS_OF, 8).toPandas()
