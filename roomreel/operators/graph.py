@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from roomreel.session import work_dir
 
+LARGE_GROUP = 100  # nodes; smaller groups have few pairs for each of their nodes
+
 
 def _edges(memberships: DataFrame, node: str, group: str) -> DataFrame:
     return memberships.select(F.col(node).alias("node"), F.col(group).alias("grp"))
@@ -93,19 +95,30 @@ def min_label_components(spark: SparkSession, memberships: DataFrame, node: str,
 def shared_group_pairs(memberships: DataFrame, node: str, group: str, min_shared: int) -> DataFrame:
     """(a, b, shared) for node pairs a < b in at least ``min_shared`` common groups.
 
-    Groups are ordered by size, and every node leaves out its ``min_shared - 1`` largest when
-    candidate pairs are looked for.  A pair that shares ``min_shared`` groups has that many
-    minus one above the smallest of them, so both nodes keep at least that one.  Candidates are
-    then counted over all groups.
+    Pairs are counted group by group.  As a large group has very many, every node first leaves out
+    its ``min_shared - 1`` largest groups of more than ``LARGE_GROUP`` nodes.  A pair that shares
+    ``min_shared`` groups still meets in the smallest of them; the groups that either node left
+    out are looked up afterwards, for pairs that they can bring to ``min_shared``.
     """
-    m = memberships.select(F.col(node).alias("n"), F.col(group).alias("g")).distinct()
-    sizes = m.groupBy("g").agg(F.count(F.lit(1)).alias("size"))
+    m = memberships.select(F.col(node).alias("n"), F.col(group).alias("g")).dropna().distinct()
+    large = m.groupBy("g").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > LARGE_GROUP)
     largest_first = Window.partitionBy("n").orderBy(F.desc("size"), F.desc("g"))
-    kept = (m.join(sizes, "g").withColumn("rank", F.row_number().over(largest_first))
-            .where(F.col("rank") >= min_shared).select("n", "g"))
-    pairs = (kept.select("g", F.col("n").alias("a")).join(kept.select("g", F.col("n").alias("b")), "g")
-             .where(F.col("a") < F.col("b")).select("a", "b").distinct())
-    return (pairs.join(m.select(F.col("n").alias("a"), "g"), "a")
-            .join(m.select(F.col("n").alias("b"), "g"), ["b", "g"])
-            .groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"))
+    left_out = (m.join(large, "g").withColumn("rank", F.row_number().over(largest_first))
+                .where(F.col("rank") < min_shared).select("n", "g"))
+    lists = left_out.groupBy("n").agg(F.collect_list("g").alias("groups"))
+    kept = (m.join(left_out, ["n", "g"], "left_anti")
+            .join(lists.select("n", F.size("groups").alias("out")), "n", "left").select("g", "n", F.coalesce("out", F.lit(0)).alias("out")))
+    pairs = (kept.select("g", F.col("n").alias("a"), F.col("out").alias("out_a"))
+             .join(kept.select("g", F.col("n").alias("b"), F.col("out").alias("out_b")), "g").where(F.col("a") < F.col("b"))
+             .groupBy("a", "b").agg(F.count(F.lit(1)).alias("met"), F.max(F.col("out_a") + F.col("out_b")).alias("out"))
+             .where(F.col("met") + F.col("out") >= min_shared))
+    missing = (pairs.where(F.col("out") > 0)
+               .join(lists.select(F.col("n").alias("a"), F.col("groups").alias("of_a")), "a", "left")
+               .join(lists.select(F.col("n").alias("b"), F.col("groups").alias("of_b")), "b", "left")
+               .select("a", "b", F.explode(F.array_union(F.coalesce("of_a", F.array()), F.coalesce("of_b", F.array()))).alias("g")))
+    in_large = m.join(large, "g", "left_semi")
+    found = (missing.join(in_large.select(F.col("n").alias("a"), "g"), ["a", "g"], "left_semi")
+             .join(in_large.select(F.col("n").alias("b"), "g"), ["b", "g"], "left_semi")
+             .select("a", "b", F.lit(1).cast("bigint").alias("met")))
+    return (pairs.select("a", "b", "met").unionByName(found).groupBy("a", "b").agg(F.sum("met").alias("shared"))
             .where(F.col("shared") >= min_shared))

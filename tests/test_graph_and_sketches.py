@@ -83,8 +83,30 @@ def _brute_pairs(pairs, k):
     return {(a, b, c) for (a, b), c in count.items() if c >= k}
 
 
-def test_pairs_exact_with_large_casts(spark):
+def test_pairs_of_actors_in_very_many_films_are_counted_in_small_casts(spark):
+    """Neither all films of an actor are joined to each co-star, nor are pairs of a large cast listed for nothing."""
+    import re
+    busy = [(1, f) for f in range(3000)] + [(f % 1000 + 2, f) for f in range(3000)]
+    large = [(a, 9000 + f) for a in range(5000, 5600) for f in range(2)]  # shares two films only
+    result = costars.actor_costar_pairs(edges(spark, busy + large), 3)
+    assert {tuple(r) for r in result.collect()} == {(1, a, 3) for a in range(2, 1002)}
+    plan = result._jdf.queryExecution().executedPlan()
+    rows, todo = [], [plan]
+    while todo:
+        node = todo.pop()
+        if re.match("AdaptiveSparkPlan", node.nodeName()):
+            todo.append(node.executedPlan())
+        elif "QueryStage" in node.nodeName():
+            todo.append(node.plan())
+        if node.metrics().contains("numOutputRows"):
+            rows.append(node.metrics().apply("numOutputRows").value())
+        todo += [node.children().apply(i) for i in range(node.children().size())]
+    assert 1000 < max(rows) < 20_000
+
+
+def test_pairs_exact_with_large_casts(spark, monkeypatch):
     import random
+    from roomreel.operators import graph
     from roomreel.operators.graph import shared_group_pairs
     rnd = random.Random(5)
     pairs = set()
@@ -96,7 +118,8 @@ def test_pairs_exact_with_large_casts(spark):
             if film == 100 or actor % (film - 99) == 0:
                 pairs.add((actor, film))
     df = spark.createDataFrame(sorted(pairs), "actor_id bigint, film_id bigint")
-    for ansi in ("true", "false"):
+    for ansi, large in (("true", 100), ("false", 100), ("true", 3)):
         spark.conf.set("spark.sql.ansi.enabled", ansi)
+        monkeypatch.setattr(graph, "LARGE_GROUP", large)
         got = {tuple(r) for r in shared_group_pairs(df, "actor_id", "film_id", 3).collect()}
         assert got == _brute_pairs(pairs, 3)
