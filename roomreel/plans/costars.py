@@ -47,12 +47,13 @@ def actor_centrality(spark: SparkSession, actor: DataFrame, film_actor: DataFram
     Everyone starts with ``1 - damping`` and passes ``damping`` of their centrality on, split among
     co-stars by the number of shared films; actors without co-stars split theirs among all.  What
     actors pass on is added up per film, so co-star pairs are never listed.  Rounds go on until
-    every value is surely within ``precision`` of the exact one.
+    every value is surely within ``precision`` of the exact one.  No round broadcasts a table:
+    over all rounds that would send many times their size through the driver.
     """
     staging = Staging(spark, "centrality")
-    cast = film_actor.select("actor_id", "film_id").distinct().join(actor, "actor_id", "left_semi")
+    cast = film_actor.select("actor_id", "film_id").distinct().join(actor.hint("merge"), "actor_id", "left_semi")
     sizes = cast.groupBy("film_id").agg((F.count(F.lit(1)) - 1).alias("others")).where("others > 0")
-    links = staging.table(cast.join(sizes, "film_id"), "links")
+    links = staging.table(cast.join(sizes.hint("merge"), "film_id"), "links").hint("merge")
     linked = staging.table(links.groupBy("actor_id").agg(
         F.sum("others").alias("strength"), F.count(F.lit(1)).alias("films")), "linked")
     everyone = actor.count()
@@ -67,11 +68,11 @@ def actor_centrality(spark: SparkSession, actor: DataFrame, film_actor: DataFram
             films = links.join(share, "actor_id").groupBy("film_id").agg(F.sum("share").alias("passed"))
             received = links.join(films, "film_id").groupBy("actor_id").agg(F.sum("passed").alias("received"))
             own = F.col("films") * F.col("centrality") / F.col("strength")
-            now = now.join(received, "actor_id").select(
+            now = now.join(received.hint("merge"), "actor_id").select(
                 "actor_id", "strength", "films", (alone + damping * (F.col("received") - own)).alias("centrality"))
         now = staging.table(now, "round")
         # Changes for an actor's strength shrink by ``damping`` a round at least.
-        moved = now.join(before.select("actor_id", F.col("centrality").alias("old")), "actor_id").agg(
+        moved = now.join(before.select("actor_id", F.col("centrality").alias("old")).hint("merge"), "actor_id").agg(
             F.max(F.abs(F.col("centrality") - F.col("old")) / F.col("strength")).alias("most"),
             F.min(F.col("centrality") / F.col("strength")).alias("least")).first()
         if moved.most is None or moved.most * damping**3 / (1 - damping**3) <= precision * moved.least:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from roomreel.plans import costars
 from roomreel.plans.costars import actor_centrality
 from roomreel.plans.dorm_history import record_history, records_as_of
 from roomreel.plans.durations import RENTAL_RETURN_CURVE_SQL, rental_return_curve, steady_periods, store_revenue_levels
@@ -90,6 +91,20 @@ def test_centrality_solves_its_equation(spark, seed):
     assert np.allclose([got[a] for a in actors], exact, rtol=1e-3, atol=0) and abs(exact.mean() - 1) < 1e-9
 
 
+def test_centrality_rounds_send_no_table_through_the_driver(spark, monkeypatch):
+    plans = []
+
+    class Watched(costars.Staging):
+        def table(self, df, name):
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+            return super().table(df, name)
+
+    monkeypatch.setattr(costars, "Staging", Watched)
+    actor_centrality(spark, spark.createDataFrame([(1,), (2,), (3,)], "actor_id bigint"),
+                     spark.createDataFrame([(1, 1), (2, 1), (2, 2), (3, 2)], "actor_id bigint, film_id bigint"))
+    assert len(plans) > 2 and not any("Broadcast" in plan for plan in plans)
+
+
 def test_dorm_history_reads_as_of_any_date(spark):
     day = lambda d: dt.datetime(2024, 1, d)
     element = lambda run, pos, i, name, room=None: (run, "students", pos, i, name, None, room, "F")
