@@ -1,7 +1,7 @@
 """Integrity report over the film-rental tables.
 
-Counts the values of every key, then runs all checks of a table in one pass over its rows, and
-writes the violating rows of each check to a quarantine folder (partitioned by check).  Every
+Counts the values of every key, finds those that break a check, then runs all checks of a table in
+one pass over its rows, and writes the violating rows of each check to a quarantine folder (partitioned by check).  Every
 check gets a row, zero when clean.
 """
 
@@ -58,21 +58,39 @@ def _count_keys(spark: SparkSession, t: RentalTables) -> tuple[DataFrame, dict[s
     return counts, {name: counts.where(F.col("key") == name) for name in names}
 
 
-def violations(t: RentalTables, counts: dict[str, DataFrame]) -> DataFrame:
-    """(check, row, copies) for every row that fails a check; each table's rows are read once, and
-    payments once more to find repeated rows."""
-    tables = dict.fromkeys([table for table, _ in SINGLE_KEYS + PAIR_KEYS] + [child for child, *_ in REFERENCES])
+def _failing_values(spark: SparkSession, t: RentalTables, counts: dict[str, DataFrame]) -> dict[str, list[c.KeyCheck]]:
+    """For each table the checks that some of its keys fail, with the failing values."""
+    checks = []  # (table, name, columns, values)
+    for table, columns in [(table, (key,)) for table, key in SINGLE_KEYS] + PAIR_KEYS:
+        name = f"{table}.{'+'.join(columns)}"
+        checks.append((table, f"duplicate_key:{name}", columns, c.repeated_values(counts[name])))
+    for child, key, parent, parent_key in REFERENCES:
+        values = c.orphan_values(getattr(t, child), key, counts[f"{parent}.{parent_key}"])
+        checks.append((child, f"orphan:{child}.{key}", (key,), values))
+    folder = f"{fresh_dir(spark, 'failing-values')}/values"
+    reduce(DataFrame.unionByName, (values.withColumn("number", F.lit(i)) for i, (*_, values) in enumerate(checks))
+           ).write.partitionBy("number").parquet(folder)
+    schema = "key_1 bigint, key_2 bigint"
+    found = spark.read.schema(f"{schema}, number int").parquet(folder).select("number").distinct().collect()
+    failed: dict[str, list[c.KeyCheck]] = {}
+    for i in sorted(r.number for r in found):
+        table, name, columns, _ = checks[i]
+        # Read on its own, so that Spark knows how small it is when it plans the join.
+        values = spark.read.schema(schema).parquet(f"{folder}/number={i}")
+        failed.setdefault(table, []).append(c.KeyCheck(name, columns, values))
+    return failed
+
+
+def violations(spark: SparkSession, t: RentalTables, counts: dict[str, DataFrame]) -> DataFrame:
+    """(check, row, copies) for every row that fails a check."""
+    failed = _failing_values(spark, t, counts)
     parts = [c.repeated_rows(t.payment).withColumn("check", F.lit("repeated_row:payment"))]
-    for table in tables:
+    for table in dict.fromkeys([table for table, _ in SINGLE_KEYS] + list(failed)):
         conditions = {f"null_key:{table}.{key}": F.col(key).isNull() for of, key in SINGLE_KEYS if of == table}
         if table == "rental":
             conditions["return_before_rental:rental"] = F.col("return_date") < F.col("rental_date")
-        own = [(key,) for of, key in SINGLE_KEYS if of == table] + [keys for of, keys in PAIR_KEYS if of == table]
-        lookups = [c.KeyCheck(f"duplicate_key:{table}.{'+'.join(keys)}", keys, counts[f"{table}.{'+'.join(keys)}"], False)
-                   for keys in own]
-        lookups += [c.KeyCheck(f"orphan:{table}.{key}", [key], counts[f"{parent}.{parent_key}"], True)
-                    for child, key, parent, parent_key in REFERENCES if child == table]
-        parts.append(c.failing_rows(getattr(t, table), conditions, lookups).withColumn("copies", F.lit(1).cast("bigint")))
+        rows = c.failing_rows(getattr(t, table), conditions, failed.get(table, []))
+        parts.append(rows.withColumn("copies", F.lit(1).cast("bigint")))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -82,7 +100,7 @@ def integrity_report(spark: SparkSession, tables: RentalTables, quarantine_dir:
     A repeated key counts once and a repeated row once for each copy beyond the first.
     """
     keys, by_name = _count_keys(spark, tables)
-    violations(tables, by_name).write.mode("overwrite").partitionBy("check").parquet(quarantine_dir)
+    violations(spark, tables, by_name).write.mode("overwrite").partitionBy("check").parquet(quarantine_dir)
     # Clean tables leave an empty folder, which has no schema of its own.
     written = spark.read.schema("row string, copies bigint, check string").parquet(quarantine_dir)
     weight = F.when(F.col("check").startswith("repeated_row:"), F.col("copies") - 1).otherwise(1)

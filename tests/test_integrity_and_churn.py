@@ -7,6 +7,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from roomreel.plans.churn import customer_features, fit_churn_model, score_customers
+from roomreel.plans import integrity
 from roomreel.plans.integrity import check_names, integrity_report
 from roomreel.session import fresh_dir
 from roomreel.sources.tables import RentalTables, read_table
@@ -102,3 +103,16 @@ def test_each_check_counts_and_keeps_its_rows(spark, sf001):
                 "duplicate_key:film_category.film_id+category_id": (1, 2), "orphan:film_category.film_id": (0, 0),
                 "repeated_row:payment": (4, 2), "orphan:payment.rental_id": (3, 3), "orphan:payment.customer_id": (0, 0)}
     assert {check: (got[check], kept.get(check, 0)) for check in expected} == expected
+
+
+def test_whole_rows_are_not_shuffled_to_check_their_keys(spark, sf001):
+    tables = RentalTables(spark, sf001)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")  # the tables count as large, their failing keys don't
+        _, counts = integrity._count_keys(spark, tables)
+        rows = integrity.violations(spark, tables, counts).where("check NOT LIKE 'repeated_row%'")
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" not in plan and "hashpartitioning(rental_id" not in plan and "hashpartitioning(inventory_id" not in plan
