@@ -191,14 +191,11 @@ def decide_runs(spark: SparkSession, elements: DataFrame, prior_room_ids: DataFr
         .join(same_run_rooms, ["run_id", "room"], "left_anti")
         .join(prior_student_ids, "id", "left_anti")
         .join(prior_room_ids.select(F.col("id").alias("room")), "room", "left_anti")
-        .select("run_id", "ord", F.col("id").alias("sid"), "room"), "dorm-room-checks")
+        .select("run_id", "ord", "pos", F.col("id").alias("sid"), "room"), "dorm-room-checks")
     accepted, failing = clean, needs
     if not needs.isEmpty():
         accepted, failing = _settle_room_checks(staging, clean, needs, rooms_in, first_in_run)
 
-    fk_failures = (failing.select("run_id", "sid")
-                   .join(first_in_run.select("run_id", F.col("id").alias("sid"), "pos"),
-                         ["run_id", "sid"]))
     acc_ids = accepted.select("run_id")
     new_rooms = first_by(
         with_ord.where(F.col("kind") == ROOMS_KIND).join(acc_ids, "run_id", "left_semi"),
@@ -209,11 +206,11 @@ def decide_runs(spark: SparkSession, elements: DataFrame, prior_room_ids: DataFr
     ).join(prior_student_ids, "id", "left_anti")
 
     fk_rule = (elements.where(F.col("kind") == STUDENTS_KIND)
-               .join(fk_failures.select("run_id", "pos"), ["run_id", "pos"], "left_semi")
+               .join(failing.select("run_id", "pos"), ["run_id", "pos"], "left_semi")
                .select("run_id", "kind", "pos", F.lit(UNKNOWN_ROOM).alias("rule"), "doc"))
     rule_rows = elements.select("run_id", "kind", "pos", F.explode("rules").alias("rule"), "doc")
     quarantine = rule_rows.unionByName(fk_rule)
-    fk_runs = fk_failures.select("run_id").distinct().withColumn("fk", F.lit(True))
+    fk_runs = failing.select("run_id").distinct().withColumn("fk", F.lit(True))
     rules = F.when(F.col("fk"), F.array_sort(F.array_union("rules", F.array(F.lit(UNKNOWN_ROOM))))
                    ).otherwise(F.col("rules"))
     decided = (runs.join(accepted.select("run_id", F.lit(True).alias("accepted")), "run_id", "left")

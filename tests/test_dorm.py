@@ -14,7 +14,7 @@ from roomreel.plans import dorm_load as dl
 from roomreel.plans import dorm_reports as dr
 from roomreel.plans.export import export_reports, label_reports
 from roomreel.schemas import DORM_DOCS
-from roomreel.session import fresh_dir
+from roomreel.session import Staging, fresh_dir
 from roomreel.sources.dorm_docs import element_violations, parse_elements
 from roomreel.sources.tables import read_table
 from tests import dorm_oracle
@@ -192,6 +192,21 @@ def test_a_stopped_load_leaves_nothing_behind(spark, monkeypatch, writes):
     assert [tuple(r)[:4] for r in dl.quarantined(spark, store).collect()] == [(2, "students", 0, "unknown_room")]
 
 
+def decided(spark, rows):
+    """Decisions about ``rows`` on an empty store, and the folder of intermediate tables."""
+    staging, none = Staging(spark, "dorm-decisions"), spark.createDataFrame([], "id int")
+    elements = parse_elements(spark.createDataFrame(rows, DORM_DOCS))
+    return dl.decide_runs(spark, elements, none, none, staging), staging.root
+
+
+def test_failed_room_checks_name_their_element_without_another_lookup(spark):
+    student = {"id": 1, "name": "S", "birthday": None, "room": 1, "sex": None}
+    rows = docs_rows(1, [{"id": 1, "name": "A"}], [student, student | {"id": 2, "room": 9}, student | {"id": 2}])
+    quarantine = decided(spark, rows)[0]["quarantine"]
+    assert [tuple(r)[:4] for r in quarantine.collect()] == [(1, "students", 1, dl.UNKNOWN_ROOM)]
+    assert not [f for f in quarantine.inputFiles() if "first-students" in f]
+
+
 def test_outdated_records(spark):
     rows = (docs_rows(1, ROOMS, STUDENTS)
             + docs_rows(2, [{"id": 2, "name": "e"}, {"id": 2, "name": "later copy"}, {"id": 4, "name": "Full"}],
