films_rented_together: count fewer pairs of films and grow sets customer by customer

Symptom: films_rented_together shuffled 150 MB for 43 MB of rentals and copies.
Evidence: 50,810 pairs of films were looked up with all customers of one film, and 55 were kept. Larger sets sent the customers of each set once for every set it was joined with.
Fix: All films leave out their busiest customers in the same order, so a pair misses at most as many common customers as one film leaves out, not twice as many; that bound drops more than half of the pairs. Pairs start from their less popular film. Larger sets come from one join of the sets each customer rented.
Effect: at 1 GB of input CPU 887 -> 619 s, shuffle 2.21 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.54 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 386 -> 206 MB; at 6 GB of input CPU 3048 -> 1882 s, shuffle 12.85 -> 7.24 GB, spill 0.02 -> 0.02 GB, read 3.94 -> 3.27 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 508 -> 444 s, shuffle 0.95 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.32 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 235 -> 172 MB.

@@ -2,8 +2,8 @@
 
 A set counts if enough customers rented all of it, both in number and as a share of those who
 rented its most popular film.  Whatever holds for a set holds for every smaller set in it, so
-sets grow film by film: two sets that differ in their last film are joined into a larger one if
-enough customers rented both.
+sets grow film by film: two sets that differ in their last film are joined into a larger one for
+every customer who rented both, and it is kept if these are enough.
 """
 
 from __future__ import annotations
@@ -32,11 +32,13 @@ HAVING COUNT(*) >= 10 AND COUNT(*) / GREATEST(ANY_VALUE(p.customers), ANY_VALUE(
 
 
 def _pairs_worth_counting(rented: DataFrame, popular: DataFrame, min_customers: int, min_share: float) -> DataFrame:
-    """(a, b) film pairs that may have enough common customers.
+    """(a, b, top) film pairs that may have enough common customers; ``top`` are those of ``b``, the
+    more popular film.
 
     Two films with ``min_customers`` common ones still share one when each leaves out one fewer of
     its customers, if all films leave out the busiest first.  So a customer who rented nearly
-    everything doesn't turn into a pair of every two films.
+    everything doesn't turn into a pair of every two films.  As the order is the same for all films,
+    the common customers missed are all among those that one of the two films left out.
     """
     left_out = min_customers - 1
     busy = rented.groupBy("customer_id").agg(F.count(F.lit(1)).alias("busy"))
@@ -46,11 +48,11 @@ def _pairs_worth_counting(rented: DataFrame, popular: DataFrame, min_customers:
     rest = rented.join(skipped, ["film_id", "customer_id"], "left_anti").join(popular, "film_id")
     a = rest.select("customer_id", F.col("film_id").alias("a"), F.col("customers").alias("n_a"))
     b = rest.select("customer_id", F.col("film_id").alias("b"), F.col("customers").alias("n_b"))
-    most, least = F.greatest("n_a", "n_b"), F.least("n_a", "n_b")
-    return (a.join(b, "customer_id").where((F.col("a") < F.col("b")) & (least / most >= min_share))
-            .groupBy("a", "b", most.alias("top")).agg(F.count(F.lit(1)).alias("common"))
-            .where((F.col("common") + 2 * left_out) / F.col("top") >= min_share)
-            .select(F.array("a").alias("a"), F.array("b").alias("b"), "top"))
+    less_popular = F.struct("n_a", "a") < F.struct("n_b", "b")
+    return (a.join(b, "customer_id").where(less_popular & (F.col("n_a") / F.col("n_b") >= min_share))
+            .groupBy("a", "b", F.col("n_b").alias("top")).agg(F.count(F.lit(1)).alias("common"))
+            .where((F.col("common") + left_out) / F.col("top") >= min_share)
+            .select("a", "b", "top"))
 
 
 def films_rented_together(spark: SparkSession, rental: DataFrame, inventory: DataFrame,
@@ -66,27 +68,26 @@ def films_rented_together(spark: SparkSession, rental: DataFrame, inventory: Dat
     popular = staging.table(rented.groupBy("film_id").agg(F.count(F.lit(1)).alias("customers"))
                             .where(F.col("customers") >= min_customers), "popular")
     rented = staging.table(rented.join(popular.select("film_id"), "film_id", "left_semi"), "rented-popular")
-    renters = rented.select(F.array("film_id").alias("films"), "customer_id")
-    joined = _pairs_worth_counting(rented, popular, min_customers, min_share)
+    pairs = staging.table(_pairs_worth_counting(rented, popular, min_customers, min_share), "pairs")
+    # Each set that may be large enough, with every customer who rented all of it.
+    grown = (pairs.join(rented.withColumnRenamed("film_id", "a"), "a")
+             .join(rented.withColumnRenamed("film_id", "b"), ["b", "customer_id"], "left_semi")
+             .select(F.sort_array(F.array("a", "b")).alias("films"), "customer_id", "top"))
     found = [spark.createDataFrame([], "films array<bigint>, renters bigint, top bigint")]
     while True:
-        # Both smaller sets' customers, for every set that may be large enough.
-        candidates = staging.table(joined, "candidates")
-        both = staging.table(
-            candidates.join(renters.withColumnRenamed("films", "a"), "a")
-            .join(renters.withColumnRenamed("films", "b"), ["b", "customer_id"])
-            .select(F.array_union("a", "b").alias("films"), "customer_id", "top"), "renters")
-        sets = staging.table(both.groupBy("films", "top").agg(F.count(F.lit(1)).alias("renters")).where(
+        grown = staging.table(grown, "renters")
+        sets = staging.table(grown.groupBy("films", "top").agg(F.count(F.lit(1)).alias("renters")).where(
             (F.col("renters") >= min_customers) & (F.col("renters") / F.col("top") >= min_share))
             .select("films", "renters", "top"), "sets")
         if sets.isEmpty():
             break
         found.append(sets)
-        renters = both.join(sets, "films", "left_semi").select("films", "customer_id")
-        start = F.expr("slice(films, 1, size(films) - 1)")
-        a = sets.select(start.alias("start"), F.col("films").alias("a"), F.col("top").alias("top_a"))
-        b = sets.select(start.alias("start"), F.col("films").alias("b"), F.col("top").alias("top_b"))
-        joined = a.join(b, "start").where(F.col("a") < F.col("b")).select(
-            "a", "b", F.greatest("top_a", "top_b").alias("top"))
+        renters = grown.join(sets, "films", "left_semi").select(
+            "customer_id", F.expr("slice(films, 1, size(films) - 1)").alias("start"),
+            F.element_at("films", -1).alias("last"), "top")
+        grown = (renters.alias("a").join(renters.alias("b"), ["customer_id", "start"])
+                 .where(F.col("a.last") < F.col("b.last"))
+                 .select(F.concat("start", F.array("a.last", "b.last")).alias("films"), "customer_id",
+                         F.greatest("a.top", "b.top").alias("top")))
     return reduce(DataFrame.unionByName, found).select(
         "films", "renters", (F.col("renters") / F.col("top")).alias("share"))

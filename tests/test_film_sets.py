@@ -4,9 +4,10 @@ import random
 from itertools import combinations
 
 import duckdb
+from pyspark.sql import functions as F
 
 from roomreel.jobs import films_rented_together as job
-from roomreel.plans.film_sets import FILM_PAIRS_RENTED_TOGETHER_SQL, films_rented_together
+from roomreel.plans.film_sets import FILM_PAIRS_RENTED_TOGETHER_SQL, _pairs_worth_counting, films_rented_together
 
 
 def _plain(baskets, min_customers, min_share):
@@ -51,6 +52,15 @@ def test_limits_are_inclusive_and_nothing_is_no_error(spark):
     assert _rows(spark, baskets, 3, 0.2) == {}
 
 
+def test_pairs_that_cannot_reach_the_share_are_not_counted(spark):
+    # Films 1 and 2 have 20 customers each and share customer 7, who isn't among the busiest three of either.
+    baskets = {c: {1 if c <= 3 else 2, 11, 12} for c in range(1, 7)} | {7: {1, 2}}
+    baskets |= {c: {1 + c % 2} for c in range(10, 42)}
+    rented = spark.createDataFrame([(c, f) for c, b in baskets.items() for f in b], "customer_id bigint, film_id bigint")
+    popular = rented.groupBy("film_id").agg(F.count("*").alias("customers"))
+    assert [tuple(r) for r in _pairs_worth_counting(rented, popular, 4, 0.3).collect()] == [(11, 12, 6)]
+
+
 def test_pairs_match_sql_and_smaller_sets_are_listed(spark, sf001):
     found = {tuple(r.films): (r.renters, round(r.share, 9)) for r in job(spark, sf001).collect()}
     con = duckdb.connect()
