@@ -234,8 +234,10 @@ def _settle_room_checks(staging: Staging, clean: DataFrame, needs: DataFrame,
     room_sources = staging.table(
         rooms_in.join(needs.select(F.col("room").alias("id")).distinct(), "id", "left_semi")
         .select("run_id", "ord", "id"), "dorm-room-sources")
+    # A student can only have been stored by a delivery that comes before its last check.
+    last_checks = needs.groupBy(F.col("sid").alias("id")).agg(F.max("ord").alias("last"))
     student_sources = staging.table(
-        first_in_run.join(needs.select(F.col("sid").alias("id")).distinct(), "id", "left_semi")
+        first_in_run.join(last_checks, "id").where(F.col("ord") < F.col("last"))
         .select("run_id", "ord", "id"), "dorm-student-sources")
     # Each pass depends on the previous pass's accepted set; staging it as a table keeps
     # that lineage from growing with the number of passes.

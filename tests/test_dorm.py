@@ -207,6 +207,17 @@ def test_failed_room_checks_name_their_element_without_another_lookup(spark):
     assert not [f for f in quarantine.inputFiles() if "first-students" in f]
 
 
+def test_room_checks_compare_only_deliveries_before_the_last_check(spark):
+    # Student 1 names an unknown room in its second and third run, which the first run's delivery excuses.
+    student = {"id": 1, "name": "S", "birthday": None, "room": None, "sex": None}
+    rows = [r for run, s in enumerate([student, student | {"room": 9}, student | {"room": 9}, student | {"id": 2, "room": 8}], 1)
+            for r in docs_rows(run, [], [s])]
+    decisions, folder = decided(spark, rows)
+    assert {r.run_id: r.accepted for r in decisions["runs"].collect()} == {1: True, 2: True, 3: True, 4: False}
+    sources = spark.read.parquet(f"{folder}/*-dorm-student-sources")
+    assert sorted((r.run_id, r.id) for r in sources.collect()) == [(1, 1), (2, 1)]
+
+
 def test_outdated_records(spark):
     rows = (docs_rows(1, ROOMS, STUDENTS)
             + docs_rows(2, [{"id": 2, "name": "e"}, {"id": 2, "name": "later copy"}, {"id": 4, "name": "Full"}],
